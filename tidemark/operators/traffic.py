@@ -155,18 +155,18 @@ def unique_visitors_running(behavior: DataFrame, size: str = "1 hour",
     firsts = (rows.groupBy("window_end", "bit")
               .agg(F.min(F.struct("ts", "seq")).alias("k"))
               .select("window_end", F.col("k.ts").alias("ts"), F.col("k.seq").alias("seq")))
-    per_second = firsts.groupBy("window_end", "ts").agg(F.count(F.lit(1)).alias("n"))
+    marks = firsts.select("window_end", "ts", "seq", F.lit(1).alias("is_first"))
+    events = rows.select("window_end", "ts", "seq", F.lit(0).alias("is_first"))
+    marked = marks.unionByName(events)
+    per_second = marked.groupBy("window_end", "ts").agg(F.sum("is_first").alias("n"))
     offsets = per_second.select(
         "window_end", "ts",
         F.coalesce(F.sum("n").over(Window.partitionBy("window_end").orderBy("ts").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
-    marks = firsts.select("window_end", "ts", "seq", F.lit(1).alias("is_first"))
-    events = rows.select("window_end", "ts", "seq", F.lit(0).alias("is_first"))
     within = Window.partitionBy("window_end", "ts").orderBy(
         F.col("seq"), F.col("is_first").desc()).rowsBetween(Window.unboundedPreceding,
                                                             Window.currentRow)
-    counted = (marks.unionByName(events)
-               .withColumn("n_here", F.sum("is_first").over(within))
+    counted = (marked.withColumn("n_here", F.sum("is_first").over(within))
                .where(F.col("is_first") == 0))
     return (counted.join(offsets, ["window_end", "ts"])
             .select("seq", "window_end",

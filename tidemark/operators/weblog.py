@@ -5,9 +5,9 @@ Inputs are parsed requests (see ``sources.parse_access_log``) with ``seq``,
 ``'GET'``; the URL is grouped by its exact text.
 
 Lateness follows a watermark that trails the latest event time seen by
-``delay`` and lets a window accept rows for ``lateness`` more. With whole-second
-times a line is refused by the window ending at e when a line that arrived
-before it (smaller seq, any method) has ts >= e + delay + lateness + 1 s.
+``delay`` and lets a window accept rows for ``lateness`` more. A line is refused
+by the window ending at e when a line that arrived before it (smaller seq, any
+method) has ts >= e + delay + lateness; with the defaults, e + 61 s.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ from tidemark.operators.ordering import with_latest_before
 from tidemark.operators.ranking import leaderboard_text, top_n
 from tidemark.operators.windows import range_count, sliding_count, window_positions
 
-_SECOND = 1_000_000
-
-
 def is_get(method: str = "method"):
     return F.coalesce(F.col(method) == F.lit("GET"), F.lit(False))
 
@@ -50,7 +47,7 @@ def url_leaderboard(hot: DataFrame) -> DataFrame:
 
 
 def _refusal_margin(delay: str, lateness: str) -> int:
-    return to_micros(delay) + to_micros(lateness) + _SECOND
+    return to_micros(delay) + to_micros(lateness)
 
 
 def url_counts_with_lateness(requests: DataFrame, size: str = "10 minutes",

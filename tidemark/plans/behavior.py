@@ -76,3 +76,115 @@ def visitor_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_bit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's bitmap bit and how many other users share it."""
     return traffic.visitor_bit_positions(behavior_events(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over the
+# feeds registered as views under their own names. Tests compare the reports
+# with these on small data.
+
+_TS = "make_timestamp({0} * 1000000)"
+# Polynomial hash of the decimal text of user_id, mod 2^32, then mod 2^29.
+_BIT = ("list_reduce(list_transform(str_split(CAST(user_id AS VARCHAR), ''), "
+        "lambda c: ascii(c)::BIGINT), lambda h, c: (h * 31 + c) % 4294967296) % 536870912")
+
+ITEM_VIEW_COUNTS_SQL = """
+SELECT item_id, make_timestamp((epoch_s // 300 + k) * 300 * 1000000) AS window_end,
+       count(*) AS cnt
+FROM behavior_log CROSS JOIN range(1, 13) AS r(k)
+WHERE behavior = 'pv'
+GROUP BY ALL
+"""
+
+HOT_ITEMS_SQL = f"""
+SELECT window_end, rank, item_id, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank
+  FROM ({ITEM_VIEW_COUNTS_SQL}))
+WHERE rank <= 5
+"""
+
+LEADERBOARD_REPORT_SQL = f"""
+SELECT window_end,
+       'window end: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || chr(10) ||
+       string_agg(rank || '. item ' || item_id || ': ' || cnt, chr(10) ORDER BY rank) AS report
+FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
+"""
+
+HOT_ITEM_APPEARANCES_SQL = f"""
+SELECT item_id, count(*) AS windows, min(rank)::INTEGER AS best_rank,
+       min(window_end) AS first_end, max(window_end) AS last_end, max(cnt) AS views
+FROM ({HOT_ITEMS_SQL}) GROUP BY item_id
+"""
+
+PAGE_VIEWS_SQL = f"""
+SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end, count(*) AS pv
+FROM behavior_log WHERE behavior = 'pv' GROUP BY ALL
+"""
+
+PAGE_VIEWS_PER_VISITOR_SQL = f"""
+SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end, count(*) AS pv,
+       count(DISTINCT user_id) AS visitors, count(*) / count(DISTINCT user_id) AS views_per_visitor
+FROM behavior_log WHERE behavior = 'pv' GROUP BY ALL
+"""
+
+BEHAVIOR_COUNTS_HOURLY_SQL = f"""
+SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end, behavior, count(*) AS cnt
+FROM behavior_log GROUP BY ALL
+"""
+
+UNIQUE_VISITORS_SQL = f"""
+SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end,
+       count(DISTINCT user_id) AS uv
+FROM behavior_log GROUP BY ALL
+"""
+
+UNIQUE_VISITORS_HASHED_SQL = f"""
+SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end,
+       count(DISTINCT {_BIT}) AS uv
+FROM behavior_log GROUP BY ALL
+"""
+
+VISITOR_ESTIMATE_ERROR_SQL = f"""
+SELECT window_end, exact_uv, hashed_uv, exact_uv - hashed_uv AS missed FROM (
+  SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end,
+         count(DISTINCT user_id) AS exact_uv, count(DISTINCT {_BIT}) AS hashed_uv
+  FROM behavior_log GROUP BY ALL)
+"""
+
+VISITOR_BIT_POSITIONS_SQL = f"""
+SELECT user_id, bit, count(*) OVER (PARTITION BY bit) - 1 AS collisions FROM (
+  SELECT user_id, {_BIT} AS bit FROM (SELECT DISTINCT user_id FROM behavior_log))
+"""
+
+UNIQUE_VISITORS_RUNNING_SQL = f"""
+WITH r AS (
+  SELECT seq, epoch_s, epoch_s // 3600 AS hr, {_BIT} AS bit FROM behavior_log),
+firsts AS (
+  SELECT hr, epoch_s, seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY hr, bit ORDER BY epoch_s, seq) AS n FROM r)
+  WHERE n = 1),
+marked AS (
+  SELECT hr, epoch_s, seq, 0 AS is_first FROM r
+  UNION ALL SELECT hr, epoch_s, seq, 1 FROM firsts)
+SELECT seq, window_end, uv_so_far FROM (
+  SELECT seq, is_first, {_TS.format("(hr + 1) * 3600")} AS window_end,
+         sum(is_first) OVER (PARTITION BY hr ORDER BY epoch_s, seq, is_first DESC
+                             ROWS UNBOUNDED PRECEDING)::BIGINT AS uv_so_far
+  FROM marked)
+WHERE is_first = 0
+"""
+
+REFERENCE_SQL = {
+    "item_view_counts": ITEM_VIEW_COUNTS_SQL,
+    "hot_items": HOT_ITEMS_SQL,
+    "leaderboard_report": LEADERBOARD_REPORT_SQL,
+    "hot_item_appearances": HOT_ITEM_APPEARANCES_SQL,
+    "page_views": PAGE_VIEWS_SQL,
+    "page_views_salted": PAGE_VIEWS_SQL,
+    "page_views_per_visitor": PAGE_VIEWS_PER_VISITOR_SQL,
+    "behavior_counts_hourly": BEHAVIOR_COUNTS_HOURLY_SQL,
+    "unique_visitors": UNIQUE_VISITORS_SQL,
+    "unique_visitors_hashed": UNIQUE_VISITORS_HASHED_SQL,
+    "visitor_estimate_error": VISITOR_ESTIMATE_ERROR_SQL,
+    "visitor_bit_positions": VISITOR_BIT_POSITIONS_SQL,
+    "unique_visitors_running": UNIQUE_VISITORS_RUNNING_SQL,
+}

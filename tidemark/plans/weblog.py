@@ -47,3 +47,75 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_share_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per URL, how many GET lines were too late for all their windows."""
     return weblog.late_share_by_url(requests(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the feeds registered as views under their
+# own names. Tests compare the reports with these on small data.
+
+REQUESTS_SQL = """
+SELECT seq, f[1] AS ip, f[2] AS user_id, ts, f[6] AS method, f[7] AS url,
+       epoch(ts)::BIGINT AS es
+FROM (
+  SELECT seq, f, try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS ts
+  FROM (SELECT seq, string_split(line, ' ') AS f FROM access_log)
+  WHERE len(f) >= 7
+    AND regexp_full_match(f[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}'))
+WHERE ts IS NOT NULL
+"""
+
+INGEST_ACCESS_LOG_SQL = f"SELECT seq, ip, user_id, ts, method, url FROM ({REQUESTS_SQL})"
+
+URL_VIEW_COUNTS_SQL = f"""
+SELECT url, make_timestamp((es // 5 + k) * 5 * 1000000) AS window_end, count(*) AS cnt
+FROM ({REQUESTS_SQL}) CROSS JOIN range(1, 121) AS r(k)
+WHERE method = 'GET' GROUP BY ALL
+"""
+
+HOT_URLS_SQL = f"""
+SELECT window_end, rank, url, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, url) AS rank
+  FROM ({URL_VIEW_COUNTS_SQL}))
+WHERE rank <= 5
+"""
+
+HOT_URL_REPORT_SQL = f"""
+SELECT window_end,
+       'window end: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || chr(10) ||
+       string_agg(rank || '. ' || url || ': ' || cnt, chr(10) ORDER BY rank) AS report
+FROM ({HOT_URLS_SQL}) GROUP BY window_end
+"""
+
+_JUDGED_SQL = f"""
+SELECT *, max(es) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+FROM ({REQUESTS_SQL})
+"""
+
+URL_COUNTS_WITH_LATENESS_SQL = f"""
+SELECT url, make_timestamp(e * 5 * 1000000) AS window_end, count(*) AS cnt FROM (
+  SELECT url, es // 5 + k AS e, m FROM ({_JUDGED_SQL}) CROSS JOIN range(1, 121) AS r(k)
+  WHERE method = 'GET')
+WHERE m IS NULL OR m < e * 5 + 61
+GROUP BY ALL
+"""
+
+LATE_EVENTS_SQL = f"""
+SELECT seq, ts, url, make_timestamp(m * 1000000) AS latest_before FROM ({_JUDGED_SQL})
+WHERE method = 'GET' AND m >= (es // 5) * 5 + 600 + 61
+"""
+
+LATE_SHARE_BY_URL_SQL = f"""
+SELECT url, count(*) AS get_lines,
+       count(*) FILTER (WHERE m >= (es // 5) * 5 + 600 + 61) AS late_lines,
+       count(*) FILTER (WHERE m >= (es // 5) * 5 + 600 + 61) / count(*) AS late_share
+FROM ({_JUDGED_SQL}) WHERE method = 'GET' GROUP BY url
+"""
+
+REFERENCE_SQL = {
+    "ingest_access_log": INGEST_ACCESS_LOG_SQL,
+    "url_view_counts": URL_VIEW_COUNTS_SQL,
+    "hot_urls": HOT_URLS_SQL,
+    "hot_url_report": HOT_URL_REPORT_SQL,
+    "url_counts_with_lateness": URL_COUNTS_WITH_LATENESS_SQL,
+    "late_events": LATE_EVENTS_SQL,
+    "late_share_by_url": LATE_SHARE_BY_URL_SQL,
+}
