@@ -41,3 +41,72 @@ def channel_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest (channel, behaviour) pairs in every window."""
     return marketing.top_channels(market_events(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the feeds registered as views under their
+# own names. Tests compare the reports with these on small data.
+
+_NUMBERED_SQL = """
+SELECT *, make_timestamp((epoch_s + 28800) * 1000000)::DATE AS day,
+       make_timestamp(epoch_s * 1000000) AS ts,
+       row_number() OVER (PARTITION BY user_id, ad_id, (epoch_s + 28800) // 86400
+                          ORDER BY epoch_s, seq) AS n
+FROM ad_clicks
+"""
+
+FILTER_CLICK_FRAUD_SQL = f"""
+SELECT seq, user_id, ad_id, province, city, ts FROM ({_NUMBERED_SQL}) WHERE n <= 99
+"""
+
+CLICK_BLACKLIST_SQL = f"""
+SELECT user_id, ad_id, day, ts,
+       printf('user %d clicked ad %d more than %d times in one day and is blacklisted for it',
+              user_id, ad_id, 99) AS message
+FROM ({_NUMBERED_SQL}) WHERE n = 100
+"""
+
+FRAUD_CLICK_SHARE_SQL = f"""
+SELECT ad_id, day, count(*) AS clicks, count(*) FILTER (WHERE n <= 99) AS passed,
+       count(*) FILTER (WHERE n > 99) AS dropped,
+       count(DISTINCT user_id) FILTER (WHERE n = 100) AS warned_users
+FROM ({_NUMBERED_SQL}) GROUP BY ad_id, day
+"""
+
+AD_CLICKS_BY_PROVINCE_SQL = f"""
+SELECT province, make_timestamp((epoch_s // 5 + k) * 5 * 1000000) AS window_end,
+       count(*) AS cnt
+FROM ({_NUMBERED_SQL}) CROSS JOIN range(1, 721) AS r(k)
+WHERE n <= 99 GROUP BY ALL
+"""
+
+TOP_PROVINCES_SQL = f"""
+SELECT window_end, rank, province, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, province) AS rank
+  FROM ({AD_CLICKS_BY_PROVINCE_SQL}))
+WHERE rank <= 5
+"""
+
+CHANNEL_BEHAVIOR_COUNTS_SQL = """
+SELECT channel, behavior, make_timestamp((epoch_ms // 5000 + k) * 5000 * 1000) AS window_end,
+       count(*) AS cnt
+FROM market_events CROSS JOIN range(1, 721) AS r(k)
+WHERE behavior IS DISTINCT FROM 'UNINSTALL' GROUP BY ALL
+"""
+
+TOP_CHANNELS_SQL = f"""
+SELECT window_end, rank, channel, behavior, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end
+                               ORDER BY cnt DESC, channel, behavior NULLS LAST) AS rank
+  FROM ({CHANNEL_BEHAVIOR_COUNTS_SQL}))
+WHERE rank <= 5
+"""
+
+REFERENCE_SQL = {
+    "filter_click_fraud": FILTER_CLICK_FRAUD_SQL,
+    "click_blacklist": CLICK_BLACKLIST_SQL,
+    "fraud_click_share": FRAUD_CLICK_SHARE_SQL,
+    "ad_clicks_by_province": AD_CLICKS_BY_PROVINCE_SQL,
+    "top_provinces": TOP_PROVINCES_SQL,
+    "channel_behavior_counts": CHANNEL_BEHAVIOR_COUNTS_SQL,
+    "top_channels": TOP_CHANNELS_SQL,
+}

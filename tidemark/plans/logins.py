@@ -31,3 +31,41 @@ def consecutive_failures_tight(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_alert_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, how many alerts each rule raises."""
     return rules.login_alert_comparison(logins(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the feeds registered as views under their
+# own names. Tests compare the reports with these on small data. Bursts depend
+# on a fold over each account's history and are tested against a direct
+# implementation of the rule instead.
+
+_ADJACENT_SQL = """
+SELECT user_id, seq, epoch_s, event_type,
+       lag(seq) OVER w AS p_seq, lag(epoch_s) OVER w AS p_es, lag(event_type) OVER w AS p_type
+FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)
+"""
+
+LOGIN_FAILURE_PAIRS_SQL = f"""
+SELECT user_id, p_seq AS first_seq, make_timestamp(p_es * 1000000) AS first_ts,
+       seq AS last_seq, make_timestamp(epoch_s * 1000000) AS last_ts
+FROM ({_ADJACENT_SQL})
+WHERE event_type = 'fail' AND p_type = 'fail' AND epoch_s - p_es <= 2
+"""
+
+
+def _consecutive_sql(within_s: int) -> str:
+    return f"""
+SELECT user_id, make_timestamp(p_es * 1000000) AS first_ts,
+       make_timestamp(epoch_s * 1000000) AS last_ts, 2::BIGINT AS failures
+FROM ({_ADJACENT_SQL})
+WHERE event_type = 'fail' AND p_type = 'fail' AND epoch_s - p_es < {within_s}
+"""
+
+
+CONSECUTIVE_FAILURES_SQL = _consecutive_sql(5)
+CONSECUTIVE_FAILURES_TIGHT_SQL = _consecutive_sql(2)
+
+REFERENCE_SQL = {
+    "login_failure_pairs": LOGIN_FAILURE_PAIRS_SQL,
+    "consecutive_failures": CONSECUTIVE_FAILURES_SQL,
+    "consecutive_failures_tight": CONSECUTIVE_FAILURES_TIGHT_SQL,
+}

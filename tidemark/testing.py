@@ -21,21 +21,24 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _cell(value) -> str:
+    if value is None or (not isinstance(value, str) and pd.isna(value)):
+        return "<null>"
+    if isinstance(value, pd.Timestamp):
+        if value.tzinfo is not None:
+            value = value.tz_convert("UTC").tz_localize(None)
+        return value.isoformat()
+    if isinstance(value, float):
+        return str(int(value)) if value.is_integer() else f"{value:.9g}"
+    if hasattr(value, "item"):
+        return _cell(value.item())
+    if hasattr(value, "isoformat"):
+        return value.isoformat()
+    return str(value)
+
+
 def _normal(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
-    out = frame[columns].copy()
-    for col in columns:
-        series = out[col]
-        if pd.api.types.is_datetime64_any_dtype(series):
-            if getattr(series.dt, "tz", None) is not None:
-                series = series.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[col] = series.astype("datetime64[us]").astype(str)
-        elif pd.api.types.is_float_dtype(series):
-            out[col] = series.round(9)
-        else:
-            out[col] = series.map(lambda v: None if pd.isna(v) else str(v)
-                                  if not isinstance(v, (int, float)) else v)
-            out[col] = out[col].astype(object).where(out[col].notna(), None).map(
-                lambda v: "<null>" if v is None else str(v))
+    out = pd.DataFrame({col: [_cell(v) for v in frame[col].astype(object)] for col in columns})
     return out.sort_values(columns).reset_index(drop=True)
 
 
