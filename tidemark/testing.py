@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
@@ -46,6 +47,9 @@ def differences(spark_df: DataFrame, sql: str, data_dir: str) -> str | None:
     """None when the Spark rows equal the SQL rows as multisets, else a summary."""
     ours = spark_df.toPandas()
     theirs = duckdb_frame(sql, data_dir)
+    for field in spark_df.schema.fields:
+        if isinstance(field.dataType, DateType) and field.name in theirs.columns:
+            theirs[field.name] = pd.to_datetime(theirs[field.name]).dt.date
     columns = list(ours.columns)
     if sorted(columns) != sorted(theirs.columns):
         return f"columns differ: {columns} vs {list(theirs.columns)}"
