@@ -86,6 +86,10 @@ class Step:
               high_before: int | None, high_after: int | None) -> None:
         raise NotImplementedError
 
+    def event_times(self, batch: DataFrame) -> DataFrame:
+        """The rows whose ``ts`` raise the event-time high mark."""
+        return batch
+
     def finish(self, tables: JobTables, batch_id: int, prev_id: int | None,
                high_before: int | None) -> None:
         """Called once after the input is exhausted, as batch ``batch_id``."""
@@ -106,7 +110,7 @@ def run_step(tables: JobTables, step: Step, ts: str = "ts") -> Callable[[DataFra
         prev_id, high_before = tables.last_done(before=batch_id)
         batch = batch.persist()
         try:
-            batch_high = _high_of(batch, ts)
+            batch_high = _high_of(step.event_times(batch), ts)
             highs = [h for h in (high_before, batch_high) if h is not None]
             high_after = max(highs) if highs else None
             step.apply(tables, batch, batch_id, prev_id, high_before, high_after)

@@ -135,6 +135,9 @@ class HotUrlsStep(Step):
         self.late_schema = _schema(("seq", LongType), ("ts", TimestampType), ("url", StringType),
                                    ("latest_before", TimestampType))
 
+    def event_times(self, batch):
+        return parse_access_log(batch, on_error="drop")
+
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
         tables.write("quarantine", batch_id, rejected_lines(batch, "access_log", "line"))
         parsed = parse_access_log(batch, on_error="drop")
