@@ -9,6 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.plans.logins import CONSECUTIVE_FAILURES_SQL, LOGIN_FAILURE_PAIRS_SQL
+from tidemark.plans.orders import (
+    MATCH_RECEIPTS_SQL,
+    ORDER_PAYMENT_STATUS_SQL,
+    ORDER_TIMEOUTS_SQL,
+    RECONCILE_PAYMENTS_SQL,
+)
 from tidemark.session import new_work_dir
 from tidemark.streaming import jobs
 
@@ -165,3 +172,58 @@ REFERENCE_SQL = {
     "channel_behavior_job": CHANNEL_BEHAVIOR_JOB_SQL,
     "ad_click_province_job": AD_CLICK_PROVINCE_JOB_SQL,
 }
+
+
+def _keyed(spark: SparkSession, data_dir: str, feed: str, step, name: str) -> DataFrame:
+    return jobs.run_job(spark, data_dir, feed, step, new_work_dir(spark, name))[1]
+
+
+def login_fail_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed-login bursts per account, kept exact as late attempts arrive."""
+    return _keyed(spark, data_dir, "login_events", jobs.login_bursts_step(), "login-bursts")
+
+
+def login_fail_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close pairs of failed logins per account."""
+    return _keyed(spark, data_dir, "login_events", jobs.login_pairs_step(), "login-pairs")
+
+
+def login_fail_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two successive failures of an account within five seconds."""
+    return _keyed(spark, data_dir, "login_events", jobs.login_pattern_step(), "login-pattern")
+
+
+def order_timeout_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each created order as paid within fifteen minutes or timed out."""
+    return _keyed(spark, data_dir, "order_events", jobs.order_timeout_pattern_step(),
+                  "order-timeouts")
+
+
+def order_timeout_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payment outcome, with unexpected payments."""
+    return _keyed(spark, data_dir, "order_events", jobs.order_timeout_state_step(),
+                  "order-status")
+
+
+def order_receipt_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments paired with receipts from 3 s before to 5 s after, as streams."""
+    stream = jobs.payments_and_receipts(spark, data_dir)
+    return jobs.run_stream(spark, stream, jobs.receipt_join_step(),
+                           new_work_dir(spark, "receipt-join"))[1]
+
+
+def order_receipt_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction settled once from the payment and receipt streams."""
+    stream = jobs.payments_and_receipts(spark, data_dir)
+    return jobs.run_stream(spark, stream, jobs.receipt_reconcile_step(),
+                           new_work_dir(spark, "receipt-reconcile"))[1]
+
+
+REFERENCE_SQL.update({
+    "login_fail_pairs_job": LOGIN_FAILURE_PAIRS_SQL,
+    "login_fail_pattern_job": CONSECUTIVE_FAILURES_SQL,
+    "order_timeout_pattern_job": ORDER_TIMEOUTS_SQL,
+    "order_timeout_state_job": ORDER_PAYMENT_STATUS_SQL,
+    "order_receipt_join_job": MATCH_RECEIPTS_SQL,
+    "order_receipt_reconcile_job": RECONCILE_PAYMENTS_SQL,
+})

@@ -292,3 +292,107 @@ def run_job(spark: SparkSession, data_dir: str, feed: str, step: Step, work_dir:
     tables = JobTables(spark, work_dir)
     result = run_to_end(feed_stream(spark, data_dir, feed), tables, step, trigger=trigger)
     return tables, result
+
+
+# Logins, orders and receipts -----------------------------------------------
+
+_LOGIN_ROWS = _schema(("seq", LongType), ("user_id", LongType), ("ip", StringType),
+                      ("event_type", StringType), ("epoch_s", LongType), ("ts", TimestampType))
+_ORDER_ROWS = _schema(("seq", LongType), ("order_id", LongType), ("event_type", StringType),
+                      ("tx_id", StringType), ("epoch_s", LongType), ("ts", TimestampType))
+_PAYMENT_ROWS = _schema(("side", StringType), ("seq", LongType), ("tx_id", StringType),
+                        ("order_id", LongType), ("event_type", StringType),
+                        ("pay_channel", StringType), ("ts", TimestampType))
+_ALERT = _schema(("user_id", LongType), ("first_ts", TimestampType), ("last_ts", TimestampType),
+                 ("failures", LongType))
+
+
+def login_bursts_step(span: str = "2 seconds", min_failures: int = 2):
+    from tidemark.operators.logins import login_failure_bursts
+    from tidemark.streaming.keyed import KeyedRecompute
+
+    return KeyedRecompute(["user_id"], _LOGIN_ROWS, _ALERT,
+                          lambda rows: login_failure_bursts(rows, span, min_failures))
+
+
+def login_pairs_step(max_gap: str = "2 seconds"):
+    from tidemark.operators.logins import login_failure_pairs
+    from tidemark.streaming.keyed import KeyedRecompute
+
+    result = _schema(("user_id", LongType), ("first_seq", LongType), ("first_ts", TimestampType),
+                     ("last_seq", LongType), ("last_ts", TimestampType))
+    return KeyedRecompute(["user_id"], _LOGIN_ROWS, result,
+                          lambda rows: login_failure_pairs(rows, max_gap))
+
+
+def login_pattern_step(times: int = 2, within: str = "5 seconds"):
+    from tidemark.operators.logins import consecutive_failures
+    from tidemark.streaming.keyed import KeyedRecompute
+
+    return KeyedRecompute(["user_id"], _LOGIN_ROWS, _ALERT,
+                          lambda rows: consecutive_failures(rows, times, within))
+
+
+def order_timeout_pattern_step(within: str = "15 minutes"):
+    from tidemark.operators.orders import order_timeouts
+    from tidemark.streaming.keyed import KeyedRecompute
+
+    result = _schema(("order_id", LongType), ("create_ts", TimestampType), ("status", StringType),
+                     ("ts", TimestampType))
+    return KeyedRecompute(["order_id"], _ORDER_ROWS, result,
+                          lambda rows: order_timeouts(rows, within))
+
+
+def order_timeout_state_step(within: str = "15 minutes"):
+    from tidemark.operators.orders import order_payment_status
+    from tidemark.streaming.keyed import KeyedRecompute
+
+    result = _schema(("order_id", LongType), ("status", StringType), ("ts", TimestampType))
+    return KeyedRecompute(["order_id"], _ORDER_ROWS, result,
+                          lambda rows: order_payment_status(rows, within))
+
+
+def payments_and_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments (order events with a transaction id) and receipts as one stream."""
+    pays = feed_stream(spark, data_dir, "order_events").where(F.col("tx_id") != F.lit(""))
+    recs = feed_stream(spark, data_dir, "receipts")
+    return pays.select(
+        F.lit("pay").alias("side"), "seq", "tx_id", "order_id", "event_type",
+        F.lit(None).cast("string").alias("pay_channel"), "ts").unionByName(recs.select(
+            F.lit("receipt").alias("side"), "seq", "tx_id",
+            F.lit(None).cast("long").alias("order_id"),
+            F.lit(None).cast("string").alias("event_type"), "pay_channel", "ts"))
+
+
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    pays = rows.where(F.col("side") == "pay").select("seq", "tx_id", "order_id", "event_type", "ts")
+    recs = rows.where(F.col("side") == "receipt").select("seq", "tx_id", "pay_channel", "ts")
+    return pays, recs
+
+
+def receipt_join_step(before: str = "3 seconds", after: str = "5 seconds"):
+    from tidemark.operators.orders import match_receipts
+    from tidemark.streaming.keyed import KeyedRecompute
+
+    result = _schema(("tx_id", StringType), ("order_id", LongType), ("pay_ts", TimestampType),
+                     ("pay_channel", StringType), ("receipt_ts", TimestampType))
+    return KeyedRecompute(["tx_id"], _PAYMENT_ROWS, result,
+                          lambda rows: match_receipts(*_sides(rows), before, after))
+
+
+def receipt_reconcile_step(before: str = "3 seconds", after: str = "5 seconds"):
+    from tidemark.operators.orders import reconcile_payments
+    from tidemark.streaming.keyed import KeyedRecompute
+
+    result = _schema(("tx_id", StringType), ("order_id", LongType), ("pay_ts", TimestampType),
+                     ("pay_channel", StringType), ("receipt_ts", TimestampType),
+                     ("status", StringType))
+    return KeyedRecompute(["tx_id"], _PAYMENT_ROWS, result,
+                          lambda rows: reconcile_payments(*_sides(rows), before, after))
+
+
+def run_stream(spark: SparkSession, stream: DataFrame, step: Step, work_dir: str,
+               trigger: dict | None = None) -> tuple[JobTables, DataFrame]:
+    """Run ``step`` over any stream to the end of its current input."""
+    tables = JobTables(spark, work_dir)
+    return tables, run_to_end(stream, tables, step, trigger=trigger)
