@@ -124,8 +124,13 @@ def run_step(tables: JobTables, step: Step, ts: str = "ts") -> Callable[[DataFra
 def run_to_end(stream: DataFrame, tables: JobTables, step: Step, ts: str = "ts",
                trigger: dict | None = None, name: str | None = None) -> DataFrame:
     """Run ``step`` over everything ``stream`` holds now, close all windows,
-    and return the job's result. Restarting with the same tables resumes from
-    the checkpoint."""
+    and return the job's result.
+
+    The end-of-input close is written as the batch id the stream would use
+    next. Restarting with the same tables resumes from the checkpoint: if more
+    input has arrived, its first batch takes that id and replaces the
+    provisional close, so the job continues as if it had never stopped.
+    """
     writer = (stream.writeStream.foreachBatch(run_step(tables, step, ts))
               .option("checkpointLocation", tables.path("checkpoint"))
               .trigger(**(trigger or {"availableNow": True})))

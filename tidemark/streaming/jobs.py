@@ -45,7 +45,8 @@ from tidemark.streaming.windowed import (
 _TS = StructField("window_end", TimestampType())
 
 
-def feed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def feed_stream(spark: SparkSession, data_dir: str, name: str,
+                options: dict[str, str] | None = None) -> DataFrame:
     """A feed read as a stream with its fixed schema, plus ``ts``.
 
     A feed is a folder of Parquet files (new files are new input) or a single
@@ -54,7 +55,7 @@ def feed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = feed_path(data_dir, name)
     files = spark.read.schema(FEED_SCHEMAS[name]).parquet(path).inputFiles()
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
+    reader = spark.readStream.schema(FEED_SCHEMAS[name]).options(**(options or {}))
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
         path = data_dir
@@ -287,10 +288,15 @@ class AdClickProvinceStep(Step):
 
 
 def run_job(spark: SparkSession, data_dir: str, feed: str, step: Step, work_dir: str,
-            trigger: dict | None = None) -> tuple[JobTables, DataFrame]:
-    """Run ``step`` over ``feed`` as a stream to the end of its current input."""
+            trigger: dict | None = None,
+            options: dict[str, str] | None = None) -> tuple[JobTables, DataFrame]:
+    """Run ``step`` over ``feed`` as a stream to the end of its current input.
+
+    ``options`` go to the stream reader (for example ``maxFilesPerTrigger``).
+    """
     tables = JobTables(spark, work_dir)
-    result = run_to_end(feed_stream(spark, data_dir, feed), tables, step, trigger=trigger)
+    result = run_to_end(feed_stream(spark, data_dir, feed, options), tables, step,
+                        trigger=trigger)
     return tables, result
 
 
