@@ -18,7 +18,9 @@ from tidemark.operators.windows import sliding_count, tumbling_count
 
 
 def is_page_view(behavior: str = "behavior") -> Column:
-    return F.coalesce(F.col(behavior) == F.lit("pv"), F.lit(False))
+    """Filter for page views. A plain equality (null for a null behaviour, so
+    the row is dropped) that Spark pushes down to the Parquet scan."""
+    return F.col(behavior) == F.lit("pv")
 
 
 def item_view_counts(behavior: DataFrame, size: str = "1 hour",

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.durations import to_micros
 from tidemark.functions.timecols import epoch_micros, floor_div
 
-EXPAND_LIMIT = 24
+EXPAND_LIMIT = 4
 
 
 def _cols(keys: Sequence[str]) -> list[Column]:
