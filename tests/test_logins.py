@@ -91,3 +91,26 @@ def test_alert_comparison_counts_each_rule(spark):
     rows = [(1, 1, "ip", "fail", 100), (2, 1, "ip", "fail", 101), (3, 1, "ip", "fail", 102)]
     got = login_alert_comparison(frame(spark, rows, LOGIN_COLS)).collect()
     assert [(r.user_id, r.bursts, r.pairs, r.matches) for r in got] == [(1, 1, 2, 2)]
+
+
+def test_rules_do_not_depend_on_chunking(spark):
+    # Chunks of a few seconds put many neighbours across chunk edges, with empty chunks between.
+    rnd = random.Random(13)
+    rows, seq = [], 0
+    for user in range(1, 12):
+        t = 5_000
+        for _ in range(rnd.randint(5, 60)):
+            t += rnd.choice([0, 1, 1, 2, 3, 4, 7, 20])
+            seq += 1
+            rows.append((seq, user, "ip", rnd.choice(["fail"] * 5 + ["success", None]), t))
+    feed = frame(spark, rows, LOGIN_COLS)
+    assert _bursts(spark, rows) == bursts_by_rule(rows)
+    for chunk in ("1 second", "3 seconds", "7 seconds"):
+        got = login_failure_bursts(feed, chunk=chunk)
+        assert sorted((r.user_id, int(r.first_ts.timestamp()), int(r.last_ts.timestamp()),
+                       r.failures) for r in got.collect()) == bursts_by_rule(rows)
+        for times in (2, 3):
+            assert sorted(map(tuple, consecutive_failures(feed, times, chunk=chunk).collect())) == \
+                sorted(map(tuple, consecutive_failures(feed, times, chunk="1 day").collect()))
+        assert sorted(map(tuple, login_failure_pairs(feed, chunk=chunk).collect())) == \
+            sorted(map(tuple, login_failure_pairs(feed, chunk="1 day").collect()))

@@ -4,7 +4,9 @@ Rows of one account are taken in (ts, seq) order. A failure is an event type of
 exactly ``'fail'``; anything else ('success', 'FAIL', null) is a non-failure and
 breaks a run of failures. All three rules are window functions over each
 account's ordered rows; nothing is filtered before ordering, because a
-non-failure between two failures matters.
+non-failure between two failures matters. Windows run per account and hour of
+event time, with neighbouring rows carried across hour edges, so an account
+under attack is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.durations import to_micros
+from tidemark.operators.sequences import CARRIED, CHUNK, next_in_key, with_carry
 
 _BURST = "struct<f:bigint,l:bigint,n:int>"
 
@@ -25,14 +28,21 @@ def _by_account(key: str = "user_id") -> Window:
     return Window.partitionBy(key).orderBy("ts", "seq")
 
 
-def login_failure_pairs(logins: DataFrame, max_gap: str = "2 seconds") -> DataFrame:
+def _by_chunk(key: str = "user_id") -> Window:
+    """An account's rows within one chunk of event time (see operators.sequences)."""
+    return Window.partitionBy(key, CHUNK).orderBy("ts", "seq")
+
+
+def login_failure_pairs(logins: DataFrame, max_gap: str = "2 seconds",
+                        chunk: str = "1 hour") -> DataFrame:
     """Every two adjacent failures of an account at most ``max_gap`` apart:
     user_id, first_seq, first_ts, last_seq, last_ts."""
-    order = _by_account()
-    rows = logins.select("user_id", "seq", "ts", is_failure().alias("fail"))
+    rows = with_carry(logins.select("user_id", "seq", "ts", is_failure().alias("fail")),
+                      "user_id", 1, chunk)
+    order = _by_chunk()
     prev = rows.select(
         "*", F.lag("fail").over(order).alias("p_fail"), F.lag("seq").over(order).alias("p_seq"),
-        F.lag("ts").over(order).alias("p_ts"))
+        F.lag("ts").over(order).alias("p_ts")).where(~F.col(CARRIED))
     gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("p_ts"))
     return (prev.where(F.col("fail") & F.coalesce(F.col("p_fail"), F.lit(False))
                        & (gap <= F.lit(to_micros(max_gap))))
@@ -40,20 +50,26 @@ def login_failure_pairs(logins: DataFrame, max_gap: str = "2 seconds") -> DataFr
                     F.col("seq").alias("last_seq"), F.col("ts").alias("last_ts")))
 
 
-def consecutive_failures(logins: DataFrame, times: int = 2, within: str = "5 seconds") -> DataFrame:
+def consecutive_failures(logins: DataFrame, times: int = 2, within: str = "5 seconds",
+                         chunk: str = "1 hour") -> DataFrame:
     """Every run of ``times`` adjacent failures of an account whose last minus
     first time is strictly below ``within``: user_id, first_ts, last_ts, failures.
     Runs overlap."""
     if times < 1:
         raise ValueError("times must be at least 1")
-    order = _by_account()
-    frame = order.rowsBetween(1 - times, 0)
     rows = logins.select("user_id", "seq", "ts", is_failure().alias("fail"))
+    if times > 1:
+        rows = with_carry(rows, "user_id", times - 1, chunk)
+        order = _by_chunk()
+    else:
+        rows = rows.withColumn(CARRIED, F.lit(False))
+        order = _by_account()
+    frame = order.rowsBetween(1 - times, 0)
     tagged = rows.select(
-        "user_id", "ts",
+        "user_id", "ts", CARRIED,
         F.sum(F.col("fail").cast("int")).over(frame).alias("fails"),
         F.lag("ts", times - 1).over(order).alias("first_ts") if times > 1
-        else F.col("ts").alias("first_ts"))
+        else F.col("ts").alias("first_ts")).where(~F.col(CARRIED))
     span = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("first_ts"))
     return (tagged.where((F.col("fails") == times) & F.col("first_ts").isNotNull()
                          & (span < F.lit(to_micros(within))))
@@ -62,7 +78,7 @@ def consecutive_failures(logins: DataFrame, times: int = 2, within: str = "5 sec
 
 
 def login_failure_bursts(logins: DataFrame, span: str = "2 seconds",
-                         min_failures: int = 2) -> DataFrame:
+                         min_failures: int = 2, chunk: str = "1 hour") -> DataFrame:
     """Bursts of failures not cancelled before their deadline:
     user_id, first_ts, last_ts, failures.
 
@@ -78,19 +94,34 @@ def login_failure_bursts(logins: DataFrame, span: str = "2 seconds",
     cancelled, by the row that follows the segment.
     """
     span_us = to_micros(span)
-    order = _by_account()
-    us = F.unix_micros(F.col("ts"))
-    rows = logins.select("user_id", "seq", "ts", us.alias("us"), is_failure().alias("fail"))
-    rows = rows.select(
+    base = logins.select("user_id", "seq", "ts", F.unix_micros(F.col("ts")).alias("us"),
+                         is_failure().alias("fail"))
+    rows = with_carry(base, "user_id", 1, chunk)
+    order = _by_chunk()
+    nxt = next_in_key(rows.where(~F.col(CARRIED)), "user_id", ["us", "fail"])
+    rows = (rows.select(
         "*",
         F.lag("us").over(order).alias("p_us"), F.lag("fail").over(order).alias("p_fail"),
         F.lead("us").over(order).alias("n_us"), F.lead("fail").over(order).alias("n_fail"))
+        .where(~F.col(CARRIED))
+        .join(nxt, ["user_id", CHUNK], "left")
+        .withColumn("n_fail", F.when(F.col("n_us").isNull(), F.col("_next.fail"))
+                    .otherwise(F.col("n_fail")))
+        .withColumn("n_us", F.coalesce(F.col("n_us"), F.col("_next.us"))))
     starts = (F.col("fail") & (F.col("p_us").isNull() | ~F.col("p_fail")
                                 | (F.col("us") - F.col("p_us") > F.lit(span_us))))
-    rows = rows.withColumn("segment", F.sum(starts.cast("int")).over(
+    # A failure's segment is named by the (ts, seq) of the start at or before
+    # it: the latest start in its chunk, else the latest start of earlier chunks.
+    start_key = F.when(starts, F.struct("us", "seq"))
+    rows = rows.withColumn("_start", F.last(start_key, ignorenulls=True).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    segments = (rows.where(F.col("fail"))
-                .groupBy("user_id", "segment")
+    chunk_starts = (rows.groupBy("user_id", CHUNK).agg(F.max(start_key).alias("_last_start"))
+                    .select("user_id", CHUNK, F.last("_last_start", ignorenulls=True).over(
+                        Window.partitionBy("user_id").orderBy(CHUNK).rowsBetween(
+                            Window.unboundedPreceding, -1)).alias("_carried_start")))
+    rows = (rows.where(F.col("fail")).join(chunk_starts, ["user_id", CHUNK], "left")
+            .withColumn("segment", F.coalesce(F.col("_start"), F.col("_carried_start"))))
+    segments = (rows.groupBy("user_id", "segment")
                 .agg(F.array_sort(F.collect_list("us")).alias("times"),
                      F.max_by(F.struct("n_us", "n_fail"), F.struct("us", "seq")).alias("after")))
 
