@@ -73,3 +73,15 @@ def test_reconcile_keeps_earliest_per_side_and_one_side_empty(spark):
     assert [r.status for r in reconcile_payments(orders, none).collect()] == [
         "pay_without_receipt"]
     assert match_receipts(orders, none).count() == 0
+
+
+def test_next_pay_across_a_chunk_edge(spark):
+    # BASE is a multiple of 900 s, so 900 is where the next 15-minute chunk starts.
+    rows = [(1, 1, "create", "", 600), (2, 1, "pay", "a", 1499),
+            (3, 2, "create", "", 890), (4, 2, "modify", "", 895), (5, 2, "pay", "b", 1000),
+            (6, 3, "create", "", 100), (7, 3, "pay", "c", 2000),
+            (8, 4, "create", "", 899), (9, 4, "create", "", 1700), (10, 4, "pay", "d", 1790)]
+    got = sorted((r.order_id, _rel(r.create_ts), r.status, _rel(r.ts))
+                 for r in order_timeouts(_orders(spark, rows)).collect())
+    assert got == [(1, 600, "paid", 1499), (2, 890, "paid", 1000), (3, 100, "timeout", 1000),
+                   (4, 899, "timeout", 1799), (4, 1700, "paid", 1790)]

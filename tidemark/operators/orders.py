@@ -2,8 +2,8 @@
 
 Order events carry ``order_id``, ``event_type`` ('create', 'pay', 'modify'),
 ``tx_id`` (the payment transaction on 'pay', the empty string otherwise), ``ts``
-and ``seq``. Rows of one order are taken in (ts, seq) order. Groups are single
-orders, which hold a handful of rows, so per-order windows are small.
+and ``seq``. Rows of one order are taken in (ts, seq) order. No rule needs all
+of an order's rows in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.durations import to_micros
+from tidemark.functions.timecols import floor_div
 
 
 def _is(event_type: str):
@@ -21,15 +22,28 @@ def _is(event_type: str):
 def order_timeouts(orders: DataFrame, within: str = "15 minutes") -> DataFrame:
     """Each 'create' paired with the first 'pay' after it: order_id, create_ts,
     status ('paid' when strictly within ``within``, else 'timeout'), ts (the pay
-    time, or create time + within)."""
+    time, or create time + within).
+
+    Only a pay less than ``within`` after the create matters, so rows are cut
+    into chunks of ``within`` per order: the next pay is looked up in the
+    create's own chunk (a window per order and chunk) and otherwise is the
+    first pay of the following chunk (an aggregate joined back). A busy order
+    is spread over its chunks.
+    """
     within_us = to_micros(within)
+    rows = orders.select("order_id", "seq", "ts", "event_type").withColumn(
+        "chunk", floor_div(F.unix_micros(F.col("ts")), within_us))
     # Reverse order: the growing frame ends just before the current row, so the
     # last pay seen is the nearest pay after it in forward order.
-    after = Window.partitionBy("order_id").orderBy(F.col("ts").desc(), F.col("seq").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    rows = orders.select("order_id", "seq", "ts", "event_type").withColumn(
+    after = Window.partitionBy("order_id", "chunk").orderBy(
+        F.col("ts").desc(), F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn(
         "next_pay", F.last(F.when(_is("pay"), F.col("ts")), ignorenulls=True).over(after))
-    creates = rows.where(_is("create"))
+    next_chunk = (rows.where(_is("pay")).groupBy("order_id", "chunk")
+                  .agg(F.min("ts").alias("first_pay"))
+                  .select("order_id", (F.col("chunk") - 1).alias("chunk"), "first_pay"))
+    creates = (rows.where(_is("create")).join(next_chunk, ["order_id", "chunk"], "left")
+               .withColumn("next_pay", F.coalesce(F.col("next_pay"), F.col("first_pay"))))
     gap = F.unix_micros(F.col("next_pay")) - F.unix_micros(F.col("ts"))
     paid = F.col("next_pay").isNotNull() & (gap < F.lit(within_us))
     deadline = F.timestamp_micros(F.unix_micros(F.col("ts")) + F.lit(within_us))
@@ -41,32 +55,43 @@ def order_timeouts(orders: DataFrame, within: str = "15 minutes") -> DataFrame:
 
 def payment_outcomes(orders: DataFrame, within: str = "15 minutes") -> DataFrame:
     """order_payment_status with the paying row's details kept:
-    order_id, status, ts, tx_id, seq (tx_id and seq are null on 'timeout')."""
+    order_id, status, ts, tx_id, seq (tx_id and seq are null on 'timeout').
+
+    Aggregates and joins only: the first create per order, then the first
+    eligible pay per order, are ``min(struct)`` aggregates (combined before the
+    shuffle), and pays are labelled by joining those one-row-per-order tables
+    back, which adaptive execution can split when one order is huge. Copies of
+    the paying row become one 'paid' row and 'unexpected_pay' for the rest.
+    """
     within_us = to_micros(within)
-    whole = Window.partitionBy("order_id")
-    rows = orders.select("order_id", "seq", "ts", "event_type", "tx_id").withColumn(
-        "opened", F.min(F.when(_is("create"), F.struct("ts", "seq"))).over(whole))
+    rows = orders.select("order_id", "seq", "ts", "event_type", "tx_id")
+    opened = (rows.where(_is("create")).groupBy("order_id")
+              .agg(F.min(F.struct("ts", "seq")).alias("opened")))
+    pays = rows.where(_is("pay")).join(opened, "order_id", "left")
     deadline_us = F.unix_micros(F.col("opened.ts")) + F.lit(within_us)
-    eligible = (_is("pay") & F.col("opened").isNotNull()
-                & (F.struct("ts", "seq") > F.col("opened"))
+    eligible = (F.col("opened").isNotNull() & (F.struct("ts", "seq") > F.col("opened"))
                 & (F.unix_micros(F.col("ts")) <= deadline_us))
-    rows = rows.withColumn("eligible", eligible)
-    first = Window.partitionBy("order_id").orderBy(F.col("eligible").desc(), "ts", "seq")
-    rows = rows.withColumn("paying", F.col("eligible") & (F.row_number().over(first) == 1))
-    pays = rows.where(_is("pay")).select(
+    paying = (pays.where(eligible).groupBy("order_id")
+              .agg(F.min(F.struct("ts", "seq", "tx_id")).alias("k")))
+    labelled = pays.join(paying, "order_id", "left")
+    is_paying = F.coalesce((F.col("ts") == F.col("k.ts")) & (F.col("seq") == F.col("k.seq")),
+                           F.lit(False))
+    others = labelled.where(~is_paying).select(
+        "order_id", F.lit("unexpected_pay").alias("status"), "ts", "tx_id", "seq")
+    copies = (labelled.where(is_paying).groupBy("order_id", "k")
+              .agg(F.count(F.lit(1)).alias("n")))
+    settled = copies.select(
+        "order_id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i"), "k").select(
         "order_id",
-        F.when(F.col("paying"), F.lit("paid")).otherwise(F.lit("unexpected_pay")).alias("status"),
-        "ts", "tx_id", "seq")
-    timeouts = (rows.groupBy("order_id")
-                .agg(F.first("opened", ignorenulls=True).alias("opened"),
-                     F.max(F.col("paying").cast("int")).alias("settled"))
-                .where(F.col("opened").isNotNull() & (F.col("settled") == 0))
+        F.when(F.col("i") == 1, F.lit("paid")).otherwise(F.lit("unexpected_pay")).alias("status"),
+        F.col("k.ts").alias("ts"), F.col("k.tx_id").alias("tx_id"), F.col("k.seq").alias("seq"))
+    timeouts = (opened.join(paying, "order_id", "left_anti")
                 .select("order_id", F.lit("timeout").alias("status"),
                         F.timestamp_micros(F.unix_micros(F.col("opened.ts")) + F.lit(within_us))
                         .alias("ts"),
                         F.lit(None).cast("string").alias("tx_id"),
                         F.lit(None).cast("long").alias("seq")))
-    return pays.unionByName(timeouts)
+    return others.unionByName(settled).unionByName(timeouts)
 
 
 def order_payment_status(orders: DataFrame, within: str = "15 minutes") -> DataFrame:
