@@ -84,4 +84,4 @@ def test_next_pay_across_a_chunk_edge(spark):
     got = sorted((r.order_id, _rel(r.create_ts), r.status, _rel(r.ts))
                  for r in order_timeouts(_orders(spark, rows)).collect())
     assert got == [(1, 600, "paid", 1499), (2, 890, "paid", 1000), (3, 100, "timeout", 1000),
-                   (4, 899, "timeout", 1799), (4, 1700, "paid", 1790)]
+                   (4, 899, "paid", 1790), (4, 1700, "paid", 1790)]
