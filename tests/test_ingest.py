@@ -50,3 +50,26 @@ def test_access_log_lines(spark):
     assert [(r.seq, r.user_id, r.method, r.url) for r in rows] == [
         (0, "-", "GET", "/item/3"), (1, "-", "GET", "/item/3"), (2, "42", "get", "/a?q=%E4\r")]
     assert rows[0].ts.isoformat() == "2024-01-02T10:05:03"
+
+
+def test_load_and_stream_lines_quarantine_malformed(spark, scratch):
+    import os
+
+    from tidemark.sources.loading import load_lines, stream_lines
+
+    # Made-up receipt lines: two good, one with a non-numeric time.
+    texts = ["abc,wechat,100", "def,,101", "ghi,alipay,soon"]
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "part.txt"), "w") as fh:
+        fh.write("\n".join(texts) + "\n")
+    lines = spark.read.text(src)
+    load_lines(lines, "receipts", os.path.join(scratch, "t"), os.path.join(scratch, "q"),
+               on_error="drop")
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == 2
+    assert [r.value for r in spark.read.parquet(os.path.join(scratch, "q")).collect()] == [texts[2]]
+    query = stream_lines(spark.readStream.text(src), "receipts", os.path.join(scratch, "st"),
+                         os.path.join(scratch, "sq"), os.path.join(scratch, "ck"))
+    query.awaitTermination()
+    assert spark.read.parquet(os.path.join(scratch, "st")).count() == 2
+    assert spark.read.parquet(os.path.join(scratch, "sq")).count() == 1

@@ -133,8 +133,8 @@ def visitor_estimate_error(behavior: DataFrame, size: str = "1 hour",
 def visitor_bit_positions(behavior: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     """Every distinct user with its bitmap bit and how many other users share it."""
     users = behavior.select("user_id").distinct().withColumn("bit", visitor_bit("user_id", bits))
-    return users.withColumn(
-        "collisions", F.count(F.lit(1)).over(Window.partitionBy("bit")) - F.lit(1))
+    shared = users.groupBy("bit").agg((F.count(F.lit(1)) - F.lit(1)).alias("collisions"))
+    return users.join(shared, "bit").select("user_id", "bit", "collisions")
 
 
 def unique_visitors_running(behavior: DataFrame, size: str = "1 hour",
