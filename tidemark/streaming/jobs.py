@@ -146,7 +146,8 @@ class HotUrlsStep(Step):
         try:
             gets = judged.where(is_get())
             partial = accepted_counts(gets, ["url"], self.size, self.slide, self.margin_us)
-            previous = tables.read_batch("open", prev_id, self.state_schema)
+            previous = None if prev_id is None else tables.read_batch("open", prev_id,
+                                                                        self.state_schema)
             merged = merge_counts(previous, partial, ["url"]).persist()
             us = epoch_micros("ts")
             last_end = us - F.pmod(us, F.lit(to_micros(self.slide))) + F.lit(to_micros(self.size))
@@ -210,7 +211,7 @@ class ProcessingTimeChannelCounts(Step):
         partial = spread.select("channel", "behavior",
                                 F.timestamp_micros(F.col("e") * F.lit(self.slide_us))
                                 .alias("window_end"), "cnt")
-        previous = tables.read_batch("counts", prev_id, self.schema)
+        previous = None if prev_id is None else tables.read_batch("counts", prev_id, self.schema)
         tables.write("counts", batch_id, merge_counts(previous, partial, ["channel", "behavior"]))
 
     def finish(self, tables, batch_id, prev_id, high_before):

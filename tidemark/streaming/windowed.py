@@ -45,7 +45,10 @@ def accepted_counts(rows: DataFrame, keys: Sequence[str], size: str, slide: str,
     return range_count(rows, keys, first, last, slide_us)
 
 
-def merge_counts(previous: DataFrame, partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_counts(previous: DataFrame | None, partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a batch's counts to the open-window state (none on a job's first batch)."""
+    if previous is None:
+        return partial.select(*keys, "window_end", F.col("cnt").cast("long").alias("cnt"))
     return (previous.unionByName(partial).groupBy(*keys, "window_end")
             .agg(F.sum("cnt").cast("long").alias("cnt")))
 
@@ -98,7 +101,8 @@ class ClosingWindowCounts(Step):
         """Count an already judged batch (it carries latest_before)."""
         counted = self.rows(judged)
         partial = accepted_counts(counted, self.keys, self.size, self.slide, self.margin_us)
-        previous = tables.read_batch("open", prev_id, self.state_schema)
+        previous = None if prev_id is None else tables.read_batch("open", prev_id,
+                                                                    self.state_schema)
         self._close(tables, merge_counts(previous, partial, self.keys), batch_id,
                     is_closed(self.margin_us, high_after))
 
