@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 
-# Microseconds per unit name, singular and plural spellings.
+# Microseconds per unit name; a plural 's' is accepted too.
 _UNIT_MICROS = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
     "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000,
     "week": 604_800_000_000,
 }
 
+
 def to_micros(duration: str | int) -> int:
     """'1 hour' -> 3600000000; '1 minute 30 seconds' also works; ints pass through."""
     if isinstance(duration, int):

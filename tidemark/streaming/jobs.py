@@ -9,7 +9,7 @@ work folder they resume from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -24,13 +24,25 @@ from pyspark.sql.types import (
 from tidemark.functions.durations import to_micros
 from tidemark.functions.hashing import visitor_bit
 from tidemark.functions.timecols import epoch_micros, local_day
+from tidemark.operators.logins import (
+    consecutive_failures,
+    login_failure_bursts,
+    login_failure_pairs,
+)
 from tidemark.operators.marketing import not_uninstall, passing_limit, warning_number
+from tidemark.operators.orders import (
+    match_receipts,
+    order_payment_status,
+    order_timeouts,
+    reconcile_payments,
+)
 from tidemark.operators.ranking import top_n
 from tidemark.operators.traffic import is_page_view
 from tidemark.operators.weblog import is_get
 from tidemark.sources.ingest import parse_access_log, rejected_lines
 from tidemark.sources.tables import FEED_SCHEMAS, feed_path
 from tidemark.streaming.engine import JobTables, Step, run_to_end
+from tidemark.streaming.keyed import KeyedRecompute
 from tidemark.streaming.windowed import (
     ClosingWindowCounts,
     DistinctPerWindow,
@@ -245,8 +257,6 @@ class AdClickProvinceStep(Step):
                                ("cnt", LongType)))
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
-        from pyspark.sql import Window
-
         keys = ["user_id", "ad_id", "day"]
         judged = judge(batch, high_before).withColumn("day", local_day("ts", self.tz)).persist()
         try:
@@ -315,16 +325,14 @@ _ALERT = _schema(("user_id", LongType), ("first_ts", TimestampType), ("last_ts",
 
 
 def login_bursts_step(span: str = "2 seconds", min_failures: int = 2):
-    from tidemark.operators.logins import login_failure_bursts
-    from tidemark.streaming.keyed import KeyedRecompute
+    """Failed-login bursts per account, re-run for accounts a batch touches."""
 
     return KeyedRecompute(["user_id"], _LOGIN_ROWS, _ALERT,
                           lambda rows: login_failure_bursts(rows, span, min_failures))
 
 
 def login_pairs_step(max_gap: str = "2 seconds"):
-    from tidemark.operators.logins import login_failure_pairs
-    from tidemark.streaming.keyed import KeyedRecompute
+    """Close pairs of failed logins per account."""
 
     result = _schema(("user_id", LongType), ("first_seq", LongType), ("first_ts", TimestampType),
                      ("last_seq", LongType), ("last_ts", TimestampType))
@@ -333,16 +341,14 @@ def login_pairs_step(max_gap: str = "2 seconds"):
 
 
 def login_pattern_step(times: int = 2, within: str = "5 seconds"):
-    from tidemark.operators.logins import consecutive_failures
-    from tidemark.streaming.keyed import KeyedRecompute
+    """Runs of ``times`` successive failures within ``within`` per account."""
 
     return KeyedRecompute(["user_id"], _LOGIN_ROWS, _ALERT,
                           lambda rows: consecutive_failures(rows, times, within))
 
 
 def order_timeout_pattern_step(within: str = "15 minutes"):
-    from tidemark.operators.orders import order_timeouts
-    from tidemark.streaming.keyed import KeyedRecompute
+    """Each order creation as paid within ``within`` or timed out."""
 
     result = _schema(("order_id", LongType), ("create_ts", TimestampType), ("status", StringType),
                      ("ts", TimestampType))
@@ -351,8 +357,7 @@ def order_timeout_pattern_step(within: str = "15 minutes"):
 
 
 def order_timeout_state_step(within: str = "15 minutes"):
-    from tidemark.operators.orders import order_payment_status
-    from tidemark.streaming.keyed import KeyedRecompute
+    """Each order settled as paid or timed out, plus unexpected payments."""
 
     result = _schema(("order_id", LongType), ("status", StringType), ("ts", TimestampType))
     return KeyedRecompute(["order_id"], _ORDER_ROWS, result,
@@ -378,8 +383,7 @@ def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def receipt_join_step(before: str = "3 seconds", after: str = "5 seconds"):
-    from tidemark.operators.orders import match_receipts
-    from tidemark.streaming.keyed import KeyedRecompute
+    """Payment and receipt pairs of one transaction within the time band."""
 
     result = _schema(("tx_id", StringType), ("order_id", LongType), ("pay_ts", TimestampType),
                      ("pay_channel", StringType), ("receipt_ts", TimestampType))
@@ -388,8 +392,7 @@ def receipt_join_step(before: str = "3 seconds", after: str = "5 seconds"):
 
 
 def receipt_reconcile_step(before: str = "3 seconds", after: str = "5 seconds"):
-    from tidemark.operators.orders import reconcile_payments
-    from tidemark.streaming.keyed import KeyedRecompute
+    """Each transaction settled once as matched or unmatched on one side."""
 
     result = _schema(("tx_id", StringType), ("order_id", LongType), ("pay_ts", TimestampType),
                      ("pay_channel", StringType), ("receipt_ts", TimestampType),

@@ -54,8 +54,3 @@ class KeyedRecompute(Step):
         results = tables.read_all("results", self.result_schema)
         return results.join(latest, [*self.keys, "batch_id"], "left_semi").drop("batch_id")
 
-
-def schema_of(*fields: tuple[str, object]) -> StructType:
-    return StructType([StructField(n, t()) for n, t in fields])
-
-
