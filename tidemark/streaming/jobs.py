@@ -327,8 +327,12 @@ _ALERT = _schema(("user_id", LongType), ("first_ts", TimestampType), ("last_ts",
 def login_bursts_step(span: str = "2 seconds", min_failures: int = 2):
     """Failed-login bursts per account, re-run for accounts a batch touches."""
 
-    return KeyedRecompute(["user_id"], _LOGIN_ROWS, _ALERT,
-                          lambda rows: login_failure_bursts(rows, span, min_failures))
+    span_us = to_micros(span)
+    return KeyedRecompute(
+        ["user_id"], _LOGIN_ROWS, _ALERT,
+        lambda rows: login_failure_bursts(rows, span, min_failures),
+        # A burst is final once event time has passed its deadline.
+        ready=lambda high: epoch_micros("first_ts") + F.lit(span_us) < F.unix_micros(high))
 
 
 def login_pairs_step(max_gap: str = "2 seconds"):
@@ -353,7 +357,9 @@ def order_timeout_pattern_step(within: str = "15 minutes"):
     result = _schema(("order_id", LongType), ("create_ts", TimestampType), ("status", StringType),
                      ("ts", TimestampType))
     return KeyedRecompute(["order_id"], _ORDER_ROWS, result,
-                          lambda rows: order_timeouts(rows, within))
+                          lambda rows: order_timeouts(rows, within),
+                          ready=lambda high: (F.col("status") != "timeout") | (F.col("ts") < high),
+                          split_by="status")
 
 
 def order_timeout_state_step(within: str = "15 minutes"):
@@ -361,7 +367,9 @@ def order_timeout_state_step(within: str = "15 minutes"):
 
     result = _schema(("order_id", LongType), ("status", StringType), ("ts", TimestampType))
     return KeyedRecompute(["order_id"], _ORDER_ROWS, result,
-                          lambda rows: order_payment_status(rows, within))
+                          lambda rows: order_payment_status(rows, within),
+                          ready=lambda high: (F.col("status") != "timeout") | (F.col("ts") < high),
+                          split_by="status")
 
 
 def payments_and_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,8 +405,19 @@ def receipt_reconcile_step(before: str = "3 seconds", after: str = "5 seconds"):
     result = _schema(("tx_id", StringType), ("order_id", LongType), ("pay_ts", TimestampType),
                      ("pay_channel", StringType), ("receipt_ts", TimestampType),
                      ("status", StringType))
+    after_us, before_us = to_micros(after), to_micros(before)
+
+    def ready(high):
+        high_us = F.unix_micros(high)
+        return ((F.col("status") == "matched")
+                | ((F.col("status") == "pay_without_receipt")
+                   & (epoch_micros("pay_ts") + F.lit(after_us) < high_us))
+                | ((F.col("status") == "receipt_without_pay")
+                   & (epoch_micros("receipt_ts") + F.lit(before_us) < high_us)))
+
     return KeyedRecompute(["tx_id"], _PAYMENT_ROWS, result,
-                          lambda rows: reconcile_payments(*_sides(rows), before, after))
+                          lambda rows: reconcile_payments(*_sides(rows), before, after),
+                          ready=ready, split_by="status")
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, step: Step, work_dir: str,

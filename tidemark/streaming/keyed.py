@@ -8,16 +8,22 @@ touched. The new results of those keys replace their earlier ones: the
 current output is, per key, the results of the latest batch that touched it.
 Work per batch is proportional to the touched keys' history, not to the whole
 log; keys are independent, so it spreads over tasks by key.
+
+Some results wait for event time: a timeout is only known once the deadline
+has passed, an unmatched payment once its receipt window has closed. With a
+``ready`` rule such results are held back, their keys stay pending and are
+re-run with later batches, and the end of the input releases them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.streaming.engine import JobTables, Step
+from tidemark.streaming.engine import END_OF_INPUT_US, JobTables, Step
 
 
 class KeyedRecompute(Step):
@@ -25,32 +31,60 @@ class KeyedRecompute(Step):
 
     ``land`` projects a micro-batch to ``row_schema``; ``rule`` maps rows of any
     set of keys to result rows with ``result_schema`` that include the key
-    columns.
+    columns. ``ready(high)`` returns a condition on result rows that holds once
+    a row is final at event-time high mark ``high`` (a timestamp column).
+    ``split_by`` writes results in one sub-folder per value of that column.
     """
 
     def __init__(self, keys: Sequence[str], row_schema: StructType, result_schema: StructType,
                  rule: Callable[[DataFrame], DataFrame],
-                 land: Callable[[DataFrame], DataFrame] | None = None):
+                 land: Callable[[DataFrame], DataFrame] | None = None,
+                 ready: Callable[[Column], Column] | None = None,
+                 split_by: str | None = None):
         self.keys = list(keys)
         self.row_schema, self.result_schema = row_schema, result_schema
-        self.rule = rule
+        self.rule, self.ready, self.split_by = rule, ready, split_by
         self.land = land or (lambda batch: batch.select(*row_schema.fieldNames()))
         self.touch_schema = StructType([row_schema[k] for k in self.keys])
 
+    def _settle(self, tables: JobTables, batch_id: int, touched: DataFrame,
+                history: DataFrame, high_us: int | None) -> None:
+        results = self.rule(history.join(touched, self.keys, "left_semi"))
+        if self.ready is not None:
+            high = F.timestamp_micros(F.lit(high_us if high_us is not None else 0))
+            final = self.ready(high)
+            results = results.persist()
+            tables.write("pending", batch_id,
+                         results.where(~final).select(*self.keys).distinct())
+            results = results.where(final)
+        writer_df = results
+        if self.split_by:
+            writer_df.write.mode("overwrite").partitionBy(self.split_by).parquet(
+                f"{tables.path('results')}/batch_id={batch_id}")
+        else:
+            tables.write("results", batch_id, writer_df)
+        tables.write("touches", batch_id, touched)
+        if self.ready is not None:
+            results.unpersist()
+
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
-        fresh = self.land(batch)
-        tables.write("rows", batch_id, fresh)
+        tables.write("rows", batch_id, self.land(batch))
         fresh = tables.read_batch("rows", batch_id, self.row_schema)
-        touched = fresh.select(*self.keys).distinct()
+        touched = fresh.select(*self.keys)
+        if self.ready is not None:
+            touched = touched.unionByName(tables.read_batch("pending", prev_id, self.touch_schema))
         earlier = tables.read_all("rows", self.row_schema).drop("batch_id")
-        history = earlier.unionByName(fresh).join(touched, self.keys, "left_semi")
-        tables.write("results", batch_id, self.rule(history))
-        tables.write("touches", batch_id, touched)
+        self._settle(tables, batch_id, touched.distinct(), earlier.unionByName(fresh), high_after)
+
+    def finish(self, tables, batch_id, prev_id, high_before):
+        if self.ready is None:
+            return
+        pending = tables.read_batch("pending", prev_id, self.touch_schema)
+        history = tables.read_all("rows", self.row_schema).drop("batch_id")
+        self._settle(tables, batch_id, pending.distinct(), history, END_OF_INPUT_US)
 
     def result(self, tables):
         touches = tables.read_all("touches", self.touch_schema)
-        latest = touches.groupBy(*self.keys).agg({"batch_id": "max"}).withColumnRenamed(
-            "max(batch_id)", "batch_id")
+        latest = touches.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
         results = tables.read_all("results", self.result_schema)
         return results.join(latest, [*self.keys, "batch_id"], "left_semi").drop("batch_id")
-
