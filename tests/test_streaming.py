@@ -88,3 +88,29 @@ def test_login_jobs_handle_late_rows_across_batches(spark, scratch):
                                  options={"maxFilesPerTrigger": "1"})
         assert sorted(map(tuple, result.collect())) == sorted(map(tuple, rule(feed).collect()))
     assert feed.where(F.col("event_type") == "fail").count() > 0
+
+
+def test_timeouts_wait_for_event_time(spark, scratch):
+    from tidemark.streaming.engine import JobTables, run_step
+
+    base = 1_800_000_000
+    schema = FEED_SCHEMAS["order_events"]
+    tables = JobTables(spark, os.path.join(scratch, "job"))
+    step = jobs.order_timeout_state_step()
+    on_batch = run_step(tables, step)
+
+    def batch(rows):
+        return with_event_time(spark.createDataFrame(rows, schema))
+
+    def statuses():
+        return sorted((r.order_id, r.status) for r in step.result(tables).collect())
+
+    on_batch(batch([(1, 1, "create", "", base), (2, 2, "create", "", base + 10),
+                    (3, 2, "pay", "t2", base + 20)]), 0)
+    assert statuses() == [(2, "paid")]
+    # Event time reaches order 1's deadline (inclusive): still open.
+    on_batch(batch([(4, 3, "create", "", base + 900)]), 1)
+    assert statuses() == [(2, "paid")]
+    # Past the deadline: the timeout is final, and a late pay is unexpected.
+    on_batch(batch([(5, 3, "pay", "t3", base + 950), (6, 1, "pay", "t1", base + 960)]), 2)
+    assert statuses() == [(1, "timeout"), (1, "unexpected_pay"), (2, "paid"), (3, "paid")]
