@@ -46,6 +46,7 @@ from tidemark.streaming.keyed import KeyedRecompute
 from tidemark.streaming.windowed import (
     ClosingWindowCounts,
     DistinctPerWindow,
+    PaneCounts,
     accepted_counts,
     count_schema,
     is_closed,
@@ -187,16 +188,11 @@ class HotUrlsStep(Step):
 
 # Marketing and ads ---------------------------------------------------------
 
-def channel_behavior_step() -> ClosingWindowCounts:
+def channel_behavior_step() -> PaneCounts:
     """Events other than uninstalls per channel and behaviour over 1 h windows
-    sliding by 5 s; no row is refused as late."""
-    return ClosingWindowCounts(
-        {"channel": StringType(), "behavior": StringType()}, "1 hour", "5 seconds",
-        rows=lambda df: df.where(not_uninstall()),
-        emit=lambda closed: closed.select("channel", "behavior", "window_end", "cnt"),
-        out_schema=_schema(("channel", StringType), ("behavior", StringType),
-                           ("window_end", TimestampType), ("cnt", LongType)),
-        judged=False, close_on_time=False)
+    sliding by 5 s; no row is refused as late, so pane counts are the state."""
+    return PaneCounts({"channel": StringType(), "behavior": StringType()}, "1 hour", "5 seconds",
+                      rows=lambda df: df.where(not_uninstall()))
 
 
 class ProcessingTimeChannelCounts(Step):

@@ -119,6 +119,45 @@ class ClosingWindowCounts(Step):
         return tables.read_all("closed", self.out_schema).drop("batch_id")
 
 
+class PaneCounts(Step):
+    """Count rows per key over sliding windows when nothing is refused as late.
+
+    No window can close before the input ends, so the state holds counts per
+    key and pane (one slide) rather than per window: a row belongs to
+    size / slide windows but to one pane. Windows are formed from the panes,
+    with the running-sum plan of ``operators.windows``, when the input ends.
+    """
+
+    def __init__(self, key_types: dict[str, DataType], size: str, slide: str,
+                 rows: Callable[[DataFrame], DataFrame]):
+        self.keys = list(key_types)
+        self.size, self.slide, self.rows = size, slide, rows
+        self.state_schema = StructType([StructField(k, t) for k, t in key_types.items()]
+                                       + [StructField("pane", LongType()),
+                                          StructField("cnt", LongType())])
+        self.out_schema = count_schema(key_types)
+
+    def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
+        pane = floor_div(epoch_micros("ts"), to_micros(self.slide))
+        partial = (self.rows(batch).groupBy(*self.keys, pane.alias("pane"))
+                   .agg(F.count(F.lit(1)).alias("cnt")))
+        if prev_id is not None:
+            partial = (tables.read_batch("panes", prev_id, self.state_schema).unionByName(partial)
+                       .groupBy(*self.keys, "pane").agg(F.sum("cnt").alias("cnt")))
+        tables.write("panes", batch_id, partial.select(*self.keys, "pane",
+                                                         F.col("cnt").cast("long").alias("cnt")))
+
+    def finish(self, tables, batch_id, prev_id, high_before):
+        panes = tables.read_batch("panes", prev_id, self.state_schema)
+        ratio = to_micros(self.size) // to_micros(self.slide)
+        counts = range_count(panes, self.keys, F.col("pane") + 1, F.col("pane") + ratio,
+                             self.slide, weight=F.col("cnt"))
+        tables.write("closed", batch_id, counts.select(*self.keys, "window_end", "cnt"))
+
+    def result(self, tables):
+        return tables.read_all("closed", self.out_schema).drop("batch_id")
+
+
 class DistinctPerWindow(Step):
     """Distinct values per tumbling window, as windows close or as they change.
 
