@@ -114,3 +114,35 @@ def test_timeouts_wait_for_event_time(spark, scratch):
     # Past the deadline: the timeout is final, and a late pay is unexpected.
     on_batch(batch([(5, 3, "pay", "t3", base + 950), (6, 1, "pay", "t1", base + 960)]), 2)
     assert statuses() == [(1, "timeout"), (1, "unexpected_pay"), (2, "paid"), (3, "paid")]
+
+
+def test_interval_join_over_several_batches(spark, scratch):
+    from tidemark.operators.orders import match_receipts
+    from tidemark.streaming import joins
+
+    rnd = random.Random(4)
+    base = 1_800_000_000
+    orders, receipts = [], []
+    for i in range(120):
+        t = base + 10 * i
+        orders.append((2 * i, i, "pay", f"tx{i % 90}", t))
+        orders.append((2 * i + 1, i, "create", "", t - 5))
+        for _ in range(rnd.choice([0, 1, 1, 2])):
+            receipts.append((i, f"tx{i % 90}", rnd.choice(["wechat", "alipay", None]),
+                             t + rnd.randint(-5, 7)))
+    data = os.path.join(scratch, "data")
+    _write_parts(spark, data, "order_events", orders, 3)
+    _write_parts(spark, data, "receipts", receipts, 3)
+    opts = {"maxFilesPerTrigger": "1"}
+    pays = jobs.feed_stream(spark, data, "order_events", opts).where(F.col("tx_id") != "")
+    recs = jobs.feed_stream(spark, data, "receipts", opts)
+    got = joins.run_pairs(spark, pays, recs, os.path.join(scratch, "job"))
+    batch = match_receipts(
+        with_event_time(spark.createDataFrame(orders, FEED_SCHEMAS["order_events"])),
+        with_event_time(spark.createDataFrame(receipts, FEED_SCHEMAS["receipts"])))
+
+    def rows(df):
+        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
+
+    assert rows(got) == rows(batch)
+    assert len(rows(got)) > 50

@@ -8,6 +8,7 @@ checkpoint folder, one per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans.logins import CONSECUTIVE_FAILURES_SQL, LOGIN_FAILURE_PAIRS_SQL
 from tidemark.plans.orders import (
@@ -17,7 +18,7 @@ from tidemark.plans.orders import (
     RECONCILE_PAYMENTS_SQL,
 )
 from tidemark.session import new_work_dir
-from tidemark.streaming import jobs
+from tidemark.streaming import joins, jobs
 
 
 def _run(spark: SparkSession, data_dir: str, feed: str, step, name: str):
@@ -206,10 +207,11 @@ def order_timeout_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_receipt_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments paired with receipts from 3 s before to 5 s after, as streams."""
-    stream = jobs.payments_and_receipts(spark, data_dir)
-    return jobs.run_stream(spark, stream, jobs.receipt_join_step(),
-                           new_work_dir(spark, "receipt-join"))[1]
+    """Payments paired with receipts from 3 s before to 5 s after, joined as two
+    streams with join state bounded by event time."""
+    pays = jobs.feed_stream(spark, data_dir, "order_events").where(F.col("tx_id") != F.lit(""))
+    recs = jobs.feed_stream(spark, data_dir, "receipts")
+    return joins.run_pairs(spark, pays, recs, new_work_dir(spark, "receipt-join"))
 
 
 def order_receipt_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:

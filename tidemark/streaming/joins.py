@@ -1,0 +1,56 @@
+"""Payments joined with provider receipts as two streams.
+
+Spark's stream-stream interval join keeps each side's rows in the state store
+only while the other side can still match them: with watermarks on both event
+times and the band ``pay_ts - before <= receipt_ts <= pay_ts + after``, a payment
+is dropped from state once the receipt watermark passes pay_ts + after, and a
+receipt once the payment watermark passes receipt_ts + before. ``delay`` is how
+far behind the latest event time a row may arrive and still be joined; a
+micro-batch's rows are all joined with each other whatever their times.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tidemark.functions.durations import to_micros
+
+
+def interval_join(payments: DataFrame, receipts: DataFrame, before: str = "3 seconds",
+                  after: str = "5 seconds", delay: str = "1 day") -> DataFrame:
+    """Streaming pairs: tx_id, order_id, pay_ts, pay_channel, receipt_ts.
+
+    ``payments`` has tx_id, order_id, ts; ``receipts`` has tx_id, pay_channel, ts.
+    """
+    pays = (payments.select("tx_id", "order_id", F.col("ts").alias("pay_ts"))
+            .withWatermark("pay_ts", delay))
+    recs = (receipts.select(F.col("tx_id").alias("r_tx"), "pay_channel",
+                            F.col("ts").alias("receipt_ts"))
+            .withWatermark("receipt_ts", delay))
+    band = ((F.col("tx_id") == F.col("r_tx"))
+            & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr(
+                f"INTERVAL {to_micros(before)} MICROSECONDS"))
+            & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(
+                f"INTERVAL {to_micros(after)} MICROSECONDS")))
+    return (pays.join(recs, band, "inner")
+            .select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts"))
+
+
+def start_pairs(payments: DataFrame, receipts: DataFrame, path: str, checkpoint: str,
+                trigger: dict | None = None, **band) -> StreamingQuery:
+    """Append the pairs to the Parquet folder ``path``, exactly once."""
+    return (interval_join(payments, receipts, **band).writeStream.format("parquet")
+            .option("path", path).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+
+
+def run_pairs(spark: SparkSession, payments: DataFrame, receipts: DataFrame, work_dir: str,
+              **band) -> DataFrame:
+    """Join everything the two streams hold now and return the pairs written."""
+    path = f"{work_dir}/pairs"
+    query = start_pairs(payments, receipts, path, f"{work_dir}/checkpoint", **band)
+    query.awaitTermination()
+    schema = "tx_id string, order_id bigint, pay_ts timestamp, pay_channel string, receipt_ts timestamp"
+    return spark.read.schema(schema).parquet(path)
