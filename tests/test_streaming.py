@@ -146,3 +146,34 @@ def test_interval_join_over_several_batches(spark, scratch):
 
     assert rows(got) == rows(batch)
     assert len(rows(got)) > 50
+
+
+def test_hot_urls_job_reranks_with_late_lines_across_batches(spark, scratch):
+    from tidemark.operators.ranking import top_n
+    from tidemark.operators.weblog import url_counts_with_lateness
+    from tidemark.sources.ingest import parse_access_log
+
+    rnd = random.Random(21)
+    rows, t = [], 1_772_409_600
+    for seq in range(500):
+        t += rnd.choice([0, 1, 2, 5])
+        # Made-up request lines; some arrive minutes late, a few are malformed.
+        ts = t - (rnd.choice([30, 70, 200, 900]) if rnd.random() < 0.15 else 0)
+        stamp = f"{(ts // 86400) % 28 + 1:02d}/03/2026:{(ts // 3600) % 24:02d}:" \
+                f"{(ts // 60) % 60:02d}:{ts % 60:02d}"
+        method = rnd.choice(["GET", "GET", "GET", "POST", "get"])
+        url = rnd.choice(["/a", "/b", "/c", "/d?q=1", "/e", "/f"])
+        line = f"10.0.0.{seq % 7} - - {stamp} +0000 {method} {url}"
+        rows.append((seq, line if rnd.random() > 0.02 else line[:20]))
+    data = os.path.join(scratch, "data")
+    _write_parts(spark, data, "access_log", rows, 5)
+    step = jobs.HotUrlsStep()
+    tables, result = jobs.run_job(spark, data, "access_log", step, os.path.join(scratch, "job"),
+                                  options={"maxFilesPerTrigger": "1"})
+    requests = parse_access_log(spark.createDataFrame(rows, FEED_SCHEMAS["access_log"]),
+                                on_error="drop")
+    expected = top_n(url_counts_with_lateness(requests),
+                     [F.col("cnt").desc(), F.col("url").asc()], 5).select(
+        "window_end", "rank", "url", "cnt")
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+    assert step.changelog(tables).select("batch_id").distinct().count() >= 5
