@@ -55,9 +55,6 @@ from tidemark.streaming.windowed import (
     merge_counts,
 )
 
-_TS = StructField("window_end", TimestampType())
-
-
 def feed_stream(spark: SparkSession, data_dir: str, name: str,
                 options: dict[str, str] | None = None) -> DataFrame:
     """A feed read as a stream with its fixed schema, plus ``ts``.

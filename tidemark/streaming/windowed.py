@@ -22,7 +22,7 @@ from tidemark.functions.durations import to_micros
 from tidemark.functions.timecols import epoch_micros, floor_div
 from tidemark.operators.ordering import with_latest_before
 from tidemark.operators.windows import range_count, window_positions
-from tidemark.streaming.engine import END_OF_INPUT_US, JobTables, Step
+from tidemark.streaming.engine import JobTables, Step
 
 
 def high_mark(high_us: int | None) -> Column | None:
@@ -68,25 +68,18 @@ class ClosingWindowCounts(Step):
     """Count rows per key and window; emit each window once when it closes.
 
     ``rows`` selects what counts from a judged batch (filters, derived keys);
-    ``emit`` turns closed counts into the job's output rows. With
-    ``judged=False`` no row is refused as late, and with ``close_on_time=False``
-    windows are emitted only when the input ends.
+    ``emit`` turns closed counts into the job's output rows.
     """
 
     def __init__(self, key_types: dict[str, DataType], size: str, slide: str,
                  rows: Callable[[DataFrame], DataFrame], emit: Callable[[DataFrame], DataFrame],
-                 out_schema: StructType, margin: str | int = 0, judged: bool = True,
-                 close_on_time: bool = True):
+                 out_schema: StructType, margin: str | int = 0):
         self.keys = list(key_types)
-        self.judged = judged
         self.state_schema = count_schema(key_types)
         self.size, self.slide = size, slide
         self.rows, self.emit = rows, emit
         self.out_schema = out_schema
         self.margin_us = to_micros(margin)
-        if not close_on_time:
-            # Without lateness nothing is refused, so windows stay open to the end.
-            self.margin_us = END_OF_INPUT_US
 
     def _close(self, tables: JobTables, merged: DataFrame, batch_id: int, closed: Column):
         merged = merged.persist()
@@ -107,9 +100,7 @@ class ClosingWindowCounts(Step):
                     is_closed(self.margin_us, high_after))
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
-        judged = judge(batch, high_before) if self.judged else batch.withColumn(
-            "latest_before", F.lit(None).cast("timestamp"))
-        self.apply_judged(tables, judged, batch_id, prev_id, high_after)
+        self.apply_judged(tables, judge(batch, high_before), batch_id, prev_id, high_after)
 
     def finish(self, tables, batch_id, prev_id, high_before):
         previous = tables.read_batch("open", prev_id, self.state_schema)
