@@ -50,9 +50,9 @@ from tidemark.streaming.windowed import (
     accepted_counts,
     count_schema,
     is_closed,
-    judge,
     latest_per_key,
     merge_counts,
+    stamp_latest_before,
 )
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str,
@@ -152,7 +152,7 @@ class HotUrlsStep(Step):
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
         tables.write("quarantine", batch_id, rejected_lines(batch, "access_log", "line"))
         parsed = parse_access_log(batch, on_error="drop")
-        judged = judge(parsed, high_before).persist()
+        judged = stamp_latest_before(parsed, high_before).persist()
         try:
             gets = judged.where(is_get())
             partial = accepted_counts(gets, ["url"], self.size, self.slide, self.margin_us)
@@ -251,7 +251,8 @@ class AdClickProvinceStep(Step):
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
         keys = ["user_id", "ad_id", "day"]
-        judged = judge(batch, high_before).withColumn("day", local_day("ts", self.tz)).persist()
+        judged = (stamp_latest_before(batch, high_before)
+                  .withColumn("day", local_day("ts", self.tz)).persist())
         try:
             quota = tables.read_batch("quota", prev_id, self.quota_schema)
             limit = warning_number(self.max_clicks)

@@ -29,7 +29,7 @@ def high_mark(high_us: int | None) -> Column | None:
     return None if high_us is None else F.timestamp_micros(F.lit(high_us))
 
 
-def judge(batch: DataFrame, high_before: int | None) -> DataFrame:
+def stamp_latest_before(batch: DataFrame, high_before: int | None) -> DataFrame:
     """Add latest_before to a micro-batch, continuing from earlier batches."""
     return with_latest_before(batch, carried=high_mark(high_before))
 
@@ -100,7 +100,8 @@ class ClosingWindowCounts(Step):
                     is_closed(self.margin_us, high_after))
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
-        self.apply_judged(tables, judge(batch, high_before), batch_id, prev_id, high_after)
+        self.apply_judged(tables, stamp_latest_before(batch, high_before), batch_id, prev_id,
+                          high_after)
 
     def finish(self, tables, batch_id, prev_id, high_before):
         previous = tables.read_batch("open", prev_id, self.state_schema)
@@ -173,7 +174,7 @@ class DistinctPerWindow(Step):
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
         size_us = to_micros(self.size)
-        judged = judge(batch, high_before)
+        judged = stamp_latest_before(batch, high_before)
         us = epoch_micros("ts")
         end = F.timestamp_micros(us - F.pmod(us, F.lit(size_us)) + F.lit(size_us))
         rows = judged.select(end.alias("window_end"), self.value(judged).alias("v"),
