@@ -85,6 +85,25 @@ def behavior_counts(behavior: DataFrame, size: str = "1 hour") -> DataFrame:
     return tumbling_count(behavior, ["behavior"], size)
 
 
+def behavior_funnel(behavior: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Per window, distinct users who viewed, carted, favourited and bought
+    (exact behaviour text), and the share of viewers who bought:
+    window_end, viewers, carters, favers, buyers, view_to_buy.
+
+    Users are de-duplicated per (window, behaviour) by an aggregate first, so a
+    crawler's thousands of views cost one row per window.
+    """
+    steps = ["pv", "cart", "fav", "buy"]
+    pairs = (behavior.where(F.col("behavior").isin(steps))
+             .select(window_end_of("ts", size).alias("window_end"), "user_id", "behavior")
+             .distinct())
+    counted = pairs.groupBy("window_end").agg(
+        *[F.count(F.when(F.col("behavior") == step, F.lit(1))).alias(name)
+          for step, name in zip(steps, ["viewers", "carters", "favers", "buyers"])])
+    return counted.withColumn(
+        "view_to_buy", F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers")))
+
+
 def _hour_users(behavior: DataFrame, size: str) -> DataFrame:
     """Distinct (window_end, user_id) pairs; every behaviour counts."""
     return (behavior.select(window_end_of("ts", size).alias("window_end"), "user_id")
@@ -178,6 +197,7 @@ def unique_visitors_running(behavior: DataFrame, size: str = "1 hour",
 __all__ = [
     "is_page_view", "item_view_counts", "hot_items", "item_leaderboard", "hot_item_appearances",
     "page_views", "page_views_salted", "page_views_per_visitor", "behavior_counts",
+    "behavior_funnel",
     "unique_visitors", "unique_visitors_approx", "unique_visitors_hashed",
     "visitor_estimate_error", "visitor_bit_positions", "unique_visitors_running",
 ]

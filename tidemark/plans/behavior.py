@@ -48,6 +48,12 @@ def behavior_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.behavior_counts(behavior_events(spark, data_dir))
 
 
+def behavior_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, distinct viewers, carters, favourers and buyers, and the share
+    of viewers who bought."""
+    return traffic.behavior_funnel(behavior_events(spark, data_dir))
+
+
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users per UTC hour, all behaviours."""
     return traffic.unique_visitors(behavior_events(spark, data_dir))
@@ -131,6 +137,18 @@ SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end, behavior, cou
 FROM behavior_log GROUP BY ALL
 """
 
+BEHAVIOR_FUNNEL_HOURLY_SQL = f"""
+SELECT window_end, viewers, carters, favers, buyers,
+       CASE WHEN viewers > 0 THEN buyers / viewers END AS view_to_buy
+FROM (
+  SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end,
+         count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS viewers,
+         count(DISTINCT user_id) FILTER (WHERE behavior = 'cart') AS carters,
+         count(DISTINCT user_id) FILTER (WHERE behavior = 'fav') AS favers,
+         count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers
+  FROM behavior_log WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY ALL)
+"""
+
 UNIQUE_VISITORS_SQL = f"""
 SELECT {_TS.format("(epoch_s // 3600 + 1) * 3600")} AS window_end,
        count(DISTINCT user_id) AS uv
@@ -182,6 +200,7 @@ REFERENCE_SQL = {
     "page_views_salted": PAGE_VIEWS_SQL,
     "page_views_per_visitor": PAGE_VIEWS_PER_VISITOR_SQL,
     "behavior_counts_hourly": BEHAVIOR_COUNTS_HOURLY_SQL,
+    "behavior_funnel_hourly": BEHAVIOR_FUNNEL_HOURLY_SQL,
     "unique_visitors": UNIQUE_VISITORS_SQL,
     "unique_visitors_hashed": UNIQUE_VISITORS_HASHED_SQL,
     "visitor_estimate_error": VISITOR_ESTIMATE_ERROR_SQL,
