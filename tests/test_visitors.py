@@ -37,3 +37,22 @@ def test_salted_page_views_equal_plain(spark):
     for salts in (1, 4, 9):
         assert sorted(tuple(r) for r in page_views_salted(events, salts=salts).collect()) == plain
     assert page_views(events).agg(F.sum("pv")).first()[0] == 100
+
+
+def test_running_visitors_within_one_busy_second(spark):
+    import random
+
+    rnd = random.Random(8)
+    # Many rows share a few seconds; seqs are spread so a second spans several seq ranges.
+    rows = [(s, rnd.randint(1, 30), 1, 1, "pv", 7200 + rnd.choice([0, 0, 0, 1, 5]))
+            for s in rnd.sample(range(100_000), 400)]
+    rows += rows[:10]  # re-sent copies
+    got = unique_visitors_running(frame(spark, rows, BEHAVIOR_COLS), bits=16).collect()
+    from tidemark.functions.hashing import visitor_bit as _bit
+    bits = {r.user_id: r.b for r in frame(spark, rows, BEHAVIOR_COLS)
+            .select("user_id", _bit("user_id", 16).alias("b")).distinct().collect()}
+    expected, seen = [], set()
+    for seq, user, _, _, _, ts in sorted(rows, key=lambda r: (r[5], r[0])):
+        seen.add(bits[user])
+        expected.append((seq, len(seen)))
+    assert sorted((r.seq, r.uv_so_far) for r in got) == sorted(expected)

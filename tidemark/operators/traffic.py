@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 
 from tidemark.functions.hashing import DEFAULT_BITS, visitor_bit
-from tidemark.functions.timecols import window_end_of
+from tidemark.functions.timecols import floor_div, window_end_of
+from tidemark.operators.ordering import seq_bucket_width
 from tidemark.operators.ranking import leaderboard_text, top_n
 from tidemark.operators.windows import sliding_count, tumbling_count
 
@@ -166,30 +167,33 @@ def unique_visitors_running(behavior: DataFrame, size: str = "1 hour",
 
     A window's running count is a prefix sum, computed without putting a whole
     window in one task: the first occurrence of each (window, bit) is found by
-    an aggregate, first occurrences are counted per (window, second), a prefix
-    sum over those small per-second counts gives the offset of every second,
-    and only rows of the same second are ordered together.
+    an aggregate, first occurrences are counted per (window, second, seq
+    range), a prefix sum over those small counts gives the offset of every
+    piece, and only rows of the same piece are ordered together.
     """
     rows = behavior.select(
         "seq", "ts", window_end_of("ts", size).alias("window_end"),
         visitor_bit("user_id", bits).alias("bit"))
+    origin, width = seq_bucket_width(rows)
+    piece = floor_div(F.col("seq") - F.lit(origin), width)
     firsts = (rows.groupBy("window_end", "bit")
               .agg(F.min(F.struct("ts", "seq")).alias("k"))
               .select("window_end", F.col("k.ts").alias("ts"), F.col("k.seq").alias("seq")))
     marks = firsts.select("window_end", "ts", "seq", F.lit(1).alias("is_first"))
     events = rows.select("window_end", "ts", "seq", F.lit(0).alias("is_first"))
-    marked = marks.unionByName(events)
-    per_second = marked.groupBy("window_end", "ts").agg(F.sum("is_first").alias("n"))
-    offsets = per_second.select(
-        "window_end", "ts",
-        F.coalesce(F.sum("n").over(Window.partitionBy("window_end").orderBy("ts").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("window_end", "ts").orderBy(
+    marked = (marks.unionByName(events).withColumn("piece", piece))
+    per_piece = marked.groupBy("window_end", "ts", "piece").agg(F.sum("is_first").alias("n"))
+    offsets = per_piece.select(
+        "window_end", "ts", "piece",
+        F.coalesce(F.sum("n").over(Window.partitionBy("window_end").orderBy("ts", "piece")
+                                   .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("offset"))
+    within = Window.partitionBy("window_end", "ts", "piece").orderBy(
         F.col("seq"), F.col("is_first").desc()).rowsBetween(Window.unboundedPreceding,
                                                             Window.currentRow)
     counted = (marked.withColumn("n_here", F.sum("is_first").over(within))
                .where(F.col("is_first") == 0))
-    return (counted.join(offsets, ["window_end", "ts"])
+    return (counted.join(offsets, ["window_end", "ts", "piece"])
             .select("seq", "window_end",
                     (F.col("offset") + F.col("n_here")).cast("long").alias("uv_so_far")))
 
