@@ -177,3 +177,20 @@ def test_hot_urls_job_reranks_with_late_lines_across_batches(spark, scratch):
         "window_end", "rank", "url", "cnt")
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
     assert step.changelog(tables).select("batch_id").distinct().count() >= 5
+
+
+def test_route_stream_appends_one_folder_per_status(spark, scratch):
+    from tidemark.sinks.routing import route_stream
+
+    rows = [(i, i % 4, ["create", "pay", "modify", "pay"][i % 4], f"t{i}" if i % 4 in (1, 3) else "",
+             1_800_000_000 + i) for i in range(40)]
+    data = os.path.join(scratch, "data")
+    _write_parts(spark, data, "order_events", rows, 4)
+    stream = jobs.feed_stream(spark, data, "order_events", {"maxFilesPerTrigger": "1"}) \
+        .withColumnRenamed("event_type", "status")
+    out = os.path.join(scratch, "routed")
+    route_stream(stream, out, os.path.join(scratch, "ck")).awaitTermination()
+    counts = {r.status: r["count"] for r in spark.read.parquet(out).groupBy("status").count().collect()}
+    assert counts == {"create": 10, "pay": 20, "modify": 10}
+    assert sorted(os.listdir(out)) == ["_spark_metadata", "status=create", "status=modify",
+                                       "status=pay"]
