@@ -194,3 +194,22 @@ def test_route_stream_appends_one_folder_per_status(spark, scratch):
     assert counts == {"create": 10, "pay": 20, "modify": 10}
     assert sorted(os.listdir(out)) == ["_spark_metadata", "status=create", "status=modify",
                                        "status=pay"]
+
+
+def test_click_quota_state_carries_across_batches(spark, scratch):
+    from tidemark.operators.marketing import ad_clicks_by_province
+
+    day0 = 1_772_409_600
+    rows = []
+    for i in range(150):
+        rows.append((2 * i, 1, 7, "beifeng", "haiping", day0 + 20 * i))
+        rows.append((2 * i + 1, 2 + i % 3, 8, "mingan" if i % 2 else "Beifeng ", None, day0 + 20 * i + 3))
+    data = os.path.join(scratch, "data")
+    _write_parts(spark, data, "ad_clicks", rows, 5)
+    step = jobs.AdClickProvinceStep()
+    tables, result = jobs.run_job(spark, data, "ad_clicks", step, os.path.join(scratch, "job"),
+                                  options={"maxFilesPerTrigger": "1"})
+    warnings = step.blacklist(tables).collect()
+    assert [(w.user_id, w.ad_id, int(w.ts.timestamp())) for w in warnings] == [(1, 7, day0 + 20 * 99)]
+    batch = ad_clicks_by_province(with_event_time(spark.createDataFrame(rows, FEED_SCHEMAS["ad_clicks"])))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
