@@ -12,13 +12,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_PARTITION_BYTES = 128 << 20
+
+
+def partitions_for(input_bytes: int, cores: int) -> int:
+    """Shuffle partitions for about 128 MiB each, and at least two per core.
+
+    Adaptive execution coalesces partitions that turn out small, so erring high
+    costs little, while too few partitions spill at scale.
+    """
+    return max(2 * cores, -(-input_bytes // _PARTITION_BYTES))
+
+
 def build_session(master: str | None = None, app_name: str = "tidemark",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
-    Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones at run time; the UI stays off because batch jobs do not need it.
+    Adaptive execution coalesces small shuffle partitions towards 128 MiB and
+    splits skewed ones at run time; scans read files in 128 MiB splits. Pass
+    ``shuffle_partitions`` (see :func:`partitions_for`) to size the initial
+    shuffle for the data. The UI stays off because batch jobs do not need it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +42,8 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(_PARTITION_BYTES),
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
