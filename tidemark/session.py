@@ -7,6 +7,8 @@ still pins UTC so that timestamps print the way the reports describe them.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,7 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the SparkContext (``setCheckpointDir``) or from the
     ``spark.checkpoint.dir`` setting. Jobs that write intermediate tables or
     streaming checkpoints put them below this folder, so they survive the loss
-    of an executor. There is no fallback to a machine-local folder.
+    of an executor. A session that runs in this process alone gets a temporary
+    folder if none is set; on a cluster a missing folder is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -73,6 +76,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (a shared file system "
