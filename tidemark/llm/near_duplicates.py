@@ -69,14 +69,22 @@ def _paths(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _meetings(classes: DataFrame, depth: int) -> DataFrame:
-    """Edges (a, b) from each text to the smallest text that shares a prefix with it in a tree."""
+    """Edges (a, b) that connect all texts that share a prefix in a tree.
+
+    In each tree a text meets the smallest text on its branch. It is connected with the
+    smallest of these, and so are the others; as texts of one group mostly meet the same
+    ones, few edges remain.
+    """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     in_tree = classes.where("paths IS NOT NULL").select("node", "paths", tree.alias("tree"))
     prefix = F.expr(f"substring(paths, tree * {_DEPTH} + 1, {depth})")
     met = in_tree.select("node", F.xxhash64("tree", prefix).alias("branch"))
     first = (met.groupBy("branch").agg(F.min("node").alias("b"), F.max("node").alias("last"))
              .where("b < last").drop("last"))
-    return met.join(first, "branch").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    near = (met.join(first, "branch").where("node != b").groupBy("node")
+            .agg(F.array_sort(F.collect_set("b")).alias("others")))
+    ends = F.concat(F.array("node"), F.slice("others", 2, TREES))
+    return near.select(F.explode(ends).alias("a"), F.col("others")[0].alias("b")).distinct()
 
 
 def _shingle_sets(texts: pd.Series, width: int) -> list[np.ndarray]:
