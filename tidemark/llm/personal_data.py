@@ -16,12 +16,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import fixed_sample
+from tidemark.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -267,14 +267,18 @@ def personal_data(docs: DataFrame, model: FieldModel) -> DataFrame:
     """
     schema = "doc_id long, spans array<struct<kind:string,start:long,end:long,base:boolean>>"
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
+                               ("base", pa.bool_())]))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = find_spans(batch["text"].fillna("").tolist(), model)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": [
-                [{"kind": KINDS[s.kind], "start": s.start, "end": s.end, "base": s.base} for s in own]
-                for own in found]})
+            for first, part in text_slices(batch.column("text")):
+                found = find_spans([t or "" for t in part.to_pylist()], model)
+                spans = pa.array([[s._asdict() | {"kind": KINDS[s.kind]} for s in own] for own in found], kind)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(part)), spans], ["doc_id", "spans"])
 
-    return docs.select("doc_id", "text").mapInPandas(find, schema)
+    return docs.select("doc_id", "text").mapInArrow(find, schema)
 
 
 def redacted(docs: DataFrame, model: FieldModel) -> DataFrame:
@@ -295,9 +299,10 @@ def redacted(docs: DataFrame, model: FieldModel) -> DataFrame:
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            texts = batch.column(at).to_pylist()
-            spans = find_spans([t or "" for t in texts], model)
-            new = pa.array([replace(t, s) if s else t for t, s in zip(texts, spans)], batch.column(at).type)
-            yield batch.set_column(at, batch.schema.field(at), new)
+            for first, part in text_slices(batch.column(at)):
+                texts = part.to_pylist()
+                spans = find_spans([t or "" for t in texts], model)
+                new = pa.array([replace(t, s) if s else t for t, s in zip(texts, spans)], part.type)
+                yield batch.slice(first, len(part)).set_column(at, batch.schema.field(at), new)
 
     return docs.mapInArrow(clean, docs.schema)

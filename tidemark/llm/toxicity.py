@@ -91,8 +91,8 @@ def _telling(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> tuple[np.
     return features[best], contrast[best]
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, per_class: int = 2500,
-                 most_features: int = 2000, penalty: float = 1e-3, steps: int = 400) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, per_class: int = 2000,
+                 most_features: int = 1200, penalty: float = 1e-3, steps: int = 300) -> SeverityModel:
     """Train on at most ``per_class`` toxic and as many other labelled texts.
 
     Those with the smallest hash of their doc_id are taken, so a rerun trains the
@@ -105,7 +105,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, per_class: int = 2500,
     features, contrast = _telling(texts, toxic, most_features)
     x = np.zeros((len(texts), len(features)), np.float32)
     for row, own in zip(x, texts):
-        row[np.isin(features, own, assume_unique=True)] = 1
+        row[listed(own, features)[1]] = 1
     signs = (x[:, contrast > 0]).sum(1)
     grade = toxic * (1 + (signs > np.median(signs[toxic == 1])))
     above = np.stack([grade > 0, grade > 1], 1).astype(np.float32)

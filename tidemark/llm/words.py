@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text worked on at once; a longer text is worked on alone.
-SLICE_BYTES = 2 << 20
+#: Bytes of text worked on at once, for which arrays take some 50 MB; a longer text is worked on alone.
+SLICE_BYTES = 1 << 19
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[ord("0"):ord("9") + 1] = _IS_WORD[ord("a"):ord("z") + 1] = _IS_WORD[128:] = True
@@ -117,9 +117,9 @@ def listed(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Which hashes are in the sorted array ``wanted``: their indices, and their places there."""
     if not len(wanted):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    likely = np.zeros(1 << 20, bool)
-    likely[wanted >> np.uint64(44)] = True
-    index = np.flatnonzero(likely[hashes >> np.uint64(44)])
+    likely = np.zeros(1 << 18, bool)
+    likely[wanted >> np.uint64(46)] = True
+    index = np.flatnonzero(likely[hashes >> np.uint64(46)])
     place = np.minimum(np.searchsorted(wanted, hashes[index]), len(wanted) - 1)
     found = wanted[place] == hashes[index]
     return index[found], place[found]
