@@ -26,6 +26,8 @@ from tidemark.llm.common import with_fields
 from tidemark.llm.words import listed, split_words, text_slices
 
 _HEADS = (4, 5)
+#: Log-likelihood ratio above which a feature's use differs between the classes by more than chance.
+_CLEAR = 6.0
 
 
 class SeverityModel(NamedTuple):
@@ -51,11 +53,12 @@ def _features(column: pa.Array, keep: np.ndarray | None = None) -> tuple[np.ndar
     return text[new], feature[new]
 
 
-def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _sample(docs: DataFrame, labels: DataFrame, most_toxic: int, most_other: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Feature hashes and labels of a fixed pseudo-random sample of labelled texts."""
     order = F.xxhash64(F.col("doc_id"), F.lit("toxicity"))
     usable = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = [usable.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(per_class) for k in (0, 1)]
+    chosen = [usable.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(most)
+              for k, most in ((0, most_other), (1, most_toxic))]
     chosen = F.broadcast(chosen[0].union(chosen[1]).dropDuplicates(["doc_id"]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,24 +85,26 @@ def _telling(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> tuple[np.
     marked = np.repeat(toxic, [len(t) for t in texts])
     bad = np.bincount(at, marked, len(features))
     good = np.bincount(at, 1 - marked, len(features))
-    n_bad, n_good = toxic.sum(), len(toxic) - toxic.sum()
-    odds = (np.log((bad + 0.5) / (n_bad - bad + 0.5)) - np.log((good + 0.5) / (n_good - good + 0.5)))
-    error = np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
-    contrast = np.where(bad + good >= 3, odds / error, 0)
-    best = np.sort(np.argsort(-np.abs(contrast), kind="stable")[:most])
-    best = best[np.abs(contrast[best]) > 2]
+    share = toxic.mean()
+    uses = bad + good
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surprise = 2 * (np.where(bad > 0, bad * np.log(bad / (uses * share)), 0)
+                        + np.where(good > 0, good * np.log(good / (uses * (1 - share))), 0))
+    contrast = np.where(bad > uses * share, surprise, -surprise)
+    best = np.sort(np.argsort(-surprise, kind="stable")[:most])
+    best = best[surprise[best] > _CLEAR]
     return features[best], contrast[best]
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, per_class: int = 2000,
-                 most_features: int = 1200, penalty: float = 1e-3, steps: int = 300) -> SeverityModel:
-    """Train on at most ``per_class`` toxic and as many other labelled texts.
+def fit_severity(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_other: int = 4000,
+                 most_features: int = 2000, penalty: float = 1e-3, steps: int = 300) -> SeverityModel:
+    """Train on at most ``most_toxic`` toxic and ``most_other`` other labelled texts.
 
     Those with the smallest hash of their doc_id are taken, so a rerun trains the
     same model. Rows without a label or doc_id are not used. Without any toxic, or
     any other, labelled text the model finds nothing toxic.
     """
-    texts, toxic = _sample(docs, labels, per_class)
+    texts, toxic = _sample(docs, labels, most_toxic, most_other)
     if len(set(toxic)) < 2:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([10.0, 11.0]))
     features, contrast = _telling(texts, toxic, most_features)
