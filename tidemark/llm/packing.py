@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.words import text_slices
 
 #: Words whose tokens a Python worker remembers.
-_REMEMBERED = 600_000
+_REMEMBERED = 350_000
 _MARK = "\x01"
 _loaded: dict[str, "WordTokens"] = {}
 

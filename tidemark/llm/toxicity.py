@@ -96,7 +96,7 @@ def _telling(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> tuple[np.
     return features[best], contrast[best]
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_other: int = 4000,
+def fit_severity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1500, most_other: int = 3000,
                  most_features: int = 2000, penalty: float = 1e-3, steps: int = 300) -> SeverityModel:
     """Train on at most ``most_toxic`` toxic and ``most_other`` other labelled texts.
 
