@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.words import text_slices
 
-#: Words whose tokens a Python worker remembers.
-_REMEMBERED = 350_000
+#: Words after which a Python worker forgets those that it has not met since the last time.
+_REMEMBERED = 250_000
 _MARK = "\x01"
 _loaded: dict[str, "WordTokens"] = {}
 
@@ -29,39 +29,59 @@ _loaded: dict[str, "WordTokens"] = {}
 class WordTokens:
     """Token ids of texts, remembering those of words seen before.
 
-    For vocabularies that ignore case and drop white space, and so never join
-    characters across it.
+    For vocabularies that ignore case, drop white space and mark the last token of a
+    word with ``</w>``.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         self._mark_id = self._ids(_MARK)[0]
+        vocabulary = self._tokenizer.get_vocab()
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words in one text, with a mark between them that is a token of its own."""
+        """Encode new words in one text each for plain and other words.
+
+        Letters alone are one tokenizer word, whose last token shows its end. Between
+        other words stands a mark that is a token of its own.
+        """
         odd = {w for w in words if _MARK in w or "<|" in w}
-        rest = list(words - odd)
+        plain = [w for w in words if w.isalpha()]
+        ids = np.array(self._ids(" ".join(plain)), "<u4")
+        ends = np.flatnonzero(self._last[ids]) + 1
+        if len(ends) == len(plain):
+            self._cut(plain, ids, ends, 0)
+            rest = [w for w in words - odd if not w.isalpha()]
+        else:  # some letters fall apart when they are normalised
+            rest = list(words - odd)
         ids = np.array(self._ids(f" {_MARK} ".join(rest)), "<u4")
-        ends = np.append(np.flatnonzero(ids == self._mark_id), len(ids)) * 4
-        data, begin = ids.tobytes(), 0
-        for word, end in zip(rest, ends.tolist()):
-            self._known[word] = data[begin:end]
-            begin = end + 4
+        self._cut(rest, ids, np.append(np.flatnonzero(ids == self._mark_id), len(ids)), 1)
         for word in odd:
             self._known[word] = np.array(self._ids(word), "<u4").tobytes()
 
+    def _cut(self, words: list[str], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(words, (ends * 4).tolist()):
+            self._known[word] = data[begin:end]
+            begin = end + 4 * between
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; none for a null text."""
         split = [self._folded(t or "").replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
         if len(self._known) > _REMEMBERED:
-            self._known.clear()
+            self._known, self._earlier = {}, self._known
         new = words.difference(self._known)
+        again = new.intersection(self._earlier)
+        self._known.update((w, self._earlier[w]) for w in again)
+        new -= again
         # Letters with a full stop or comma behind them are two tokenizer words.
         ended = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()}
         self._learn((new - ended | {w[:-1] for w in ended} | {".", ","}).difference(self._known))
