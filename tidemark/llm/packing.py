@@ -82,8 +82,9 @@ class WordTokens:
         again = new.intersection(self._earlier)
         self._known.update((w, self._earlier[w]) for w in again)
         new -= again
-        # Letters with a full stop or comma behind them are two tokenizer words.
-        ended = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()}
+        # Letters with a full stop or comma behind them are two tokenizer words, unless the
+        # last letter falls apart into a letter and an accent when it is normalised.
+        ended = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha() and w[-2] < "\u0130"}
         self._learn((new - ended | {w[:-1] for w in ended} | {".", ","}).difference(self._known))
         for word in ended:
             self._known[word] = self._known[word[:-1]] + self._known[word[-1]]
