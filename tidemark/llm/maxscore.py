@@ -49,6 +49,9 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         spare = np.zeros(bounds.shape, bool)
         np.put_along_axis(spare, rising, reach < entry, 1)
         score = np.where(spare, 0, queries) @ part.T
+        if begin == 0 and len(own) > k:
+            # Nothing is spared yet, so these scores are whole; one of them may be the query's own.
+            entry = np.partition(score, -k - 1, axis=1)[:, [-k - 1]]
         rest = np.where(spare, bounds, 0).sum(1)
         row, column = np.nonzero((score + rest[:, None] >= entry) & (own != query_ids[:, None]))
         score, left = score[row, column], rest[row]
