@@ -214,8 +214,10 @@ def first_of_each(docs: DataFrame, **options) -> DataFrame:
     once = docs.join(small_side(kept.where("times = 1").select("doc_id")), "doc_id", "left_semi")
     if not kept.where("times > 1").isEmpty():
         again = docs.join(small_side(kept.where("times > 1").select("doc_id")), "doc_id", "left_semi")
-        once = once.union(again.dropDuplicates(["doc_id"]))
+        once = once.unionByName(again.dropDuplicates(["doc_id"]))
     if not found.where("class_id IS NULL").isEmpty():
-        once = once.union(docs.where("doc_id IS NULL").join(
-            docs.where("doc_id IS NOT NULL").select("text"), "text", "left_anti").dropDuplicates(["text"]))
-    return once
+        text = F.coalesce("text", F.lit("")).alias("_text")
+        named = docs.where("doc_id IS NOT NULL").select(text)
+        nameless = docs.where("doc_id IS NULL").select("*", text).join(named, "_text", "left_anti")
+        once = once.unionByName(nameless.dropDuplicates(["_text"]).drop("_text"))
+    return once.select(*docs.columns)
