@@ -17,7 +17,7 @@ def epoch_micros(ts: Column | str) -> Column:
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact floor division of a bigint column by a positive constant."""
-    return F.floor((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def window_end_of(ts: Column | str, size: str | int) -> Column:

@@ -6,12 +6,16 @@ records which input each batch id covers, and a retried batch id sees the same
 rows again; every table a step writes is a folder ``<name>/batch_id=<id>``
 written in overwrite mode, so a retry replaces what a failed attempt left
 behind. A batch counts as done only once its row in ``progress`` is written,
-and readers only see output of done batches. Together this gives
+and a batch reads the output of earlier done batches only. Together this gives
 exactly-once output from at-least-once execution.
 
 ``progress`` also carries the job's event-time high mark: the largest event
 time read so far. Lateness is judged against it row by row in arrival order, and
 windows close when it passes their end.
+
+What a bounded run closes at the end of its input lies apart from the batches,
+below ``end``, and names the last batch it follows. Once another batch is done it
+counts no more, so a job that is resumed goes on as if it had never stopped.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 # Event-time high mark used to close everything at the end of a bounded input.
 END_OF_INPUT_US = 253_402_300_799_000_000
 
-_PROGRESS = StructType([StructField("high_us", LongType()), StructField("batch_id", LongType())])
+_BATCH = StructField("batch_id", LongType())
+_PROGRESS = StructType([StructField("high_us", LongType()), _BATCH])
 
 
 class JobTables:
@@ -39,40 +44,97 @@ class JobTables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
-
-    def _read(self, path: str, schema: StructType) -> DataFrame:
+    def write(self, name: str, batch_id: int, df: DataFrame, split_by: str | None = None) -> None:
+        """Write a batch's version of a table, with a sub-folder per value of ``split_by``."""
+        writer = df.write.mode("overwrite")
+        if split_by:
+            writer = writer.partitionBy(split_by)
+        writer.parquet(f"{self.path(name)}/batch_id={batch_id}")
+
+    def _read(self, name: str, schema: StructType, batches: list[int] | None = None) -> DataFrame | None:
+        """A table, or only these batches of it; None if there is no such folder."""
+        paths = [self.path(name)] if batches is None else [
+            f"{self.path(name)}/batch_id={b}" for b in batches]
         try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            rows = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return rows.select(*schema.fieldNames())
+
+    def _kept(self, name: str, schema: StructType, batches: list[int]) -> DataFrame:
+        """Batches that must be there: state that is gone stops the job instead of counting as empty."""
+        rows = self._read(name, schema, batches)
+        if rows is None:
+            raise RuntimeError(f"lost state: {self.path(name)} lacks some of the job's finished batches; "
+                               "restore the folder or start the job afresh in a new one")
+        return rows
 
     def read_batch(self, name: str, batch_id: int | None, schema: StructType) -> DataFrame:
-        """One batch's version of a table (empty if none)."""
+        """One batch's version of a table (empty before a job's first batch)."""
         if batch_id is None:
             return self.spark.createDataFrame([], schema)
-        return self._read(f"{self.path(name)}/batch_id={batch_id}", schema)
-
-    def read_all(self, name: str, schema: StructType) -> DataFrame:
-        """All done batches of an append-style table, with their batch_id."""
-        full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-        rows = self._read(self.path(name), full)
-        done = self._read(self.path("progress"), _PROGRESS).select("batch_id")
-        return rows.join(F.broadcast(done), "batch_id", "left_semi")
+        return self._kept(name, schema, [batch_id])
+
+    def read_all(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """All done batches of a table with their batch_id, those below ``before`` if given.
+
+        Without ``before``, what the end of the input added follows as one more batch.
+        """
+        full = StructType([*schema.fields, _BATCH])
+        batches = [b for b, _ in self._done(before)]
+        rows = self._kept(name, full, batches) if batches else self.spark.createDataFrame([], full)
+        if before is None:
+            end = self.read_end(name, schema)
+            last = batches[-1] if batches else -1
+            if end is not None:
+                rows = rows.unionByName(end.withColumn("batch_id", F.lit(last + 1).cast("long")))
+        return rows
+
+    def _done(self, before: int | None = None) -> list[tuple[int, int | None]]:
+        """Id and high mark of each done batch, in order."""
+        progress = self._read("progress", _PROGRESS)
+        rows = [] if progress is None else progress.collect()
+        return sorted((r["batch_id"], r["high_us"]) for r in rows
+                      if before is None or r["batch_id"] < before)
 
     def last_done(self, before: int | None = None) -> tuple[int | None, int | None]:
         """(batch_id, high mark in epoch microseconds) of the latest done batch."""
-        progress = self._read(self.path("progress"), _PROGRESS)
-        if before is not None:
-            progress = progress.where(F.col("batch_id") < before)
-        row = progress.orderBy(F.col("batch_id").desc()).select("batch_id", "high_us").first()
-        return (None, None) if row is None else (row["batch_id"], row["high_us"])
+        done = self._done(before)
+        return done[-1] if done else (None, None)
 
     def mark_done(self, batch_id: int, high_us: int | None) -> None:
         row = self.spark.createDataFrame([(high_us,)], "high_us long")
         self.write("progress", batch_id, row)
 
+    def _end(self) -> EndTables:
+        last, _ = self.last_done()
+        return EndTables(self.spark, self.root, -1 if last is None else last)
+
+    def read_end(self, name: str, schema: StructType) -> DataFrame | None:
+        """What the end of the input wrote to a table after the last done batch, if anything."""
+        end = self._end()
+        return end.written(name, schema) if end.is_complete() else None
+
+
+class EndTables(JobTables):
+    """The tables as they are closed after batch ``last``: reads see the batches, writes lie apart."""
+
+    def __init__(self, spark: SparkSession, root: str, last: int):
+        super().__init__(spark, root)
+        self.last = last
+        self._apart = JobTables(spark, f"{self.root}/end")
+
+    def write(self, name: str, batch_id: int, df: DataFrame, split_by: str | None = None) -> None:
+        self._apart.write(name, self.last, df, split_by)
+
+    def written(self, name: str, schema: StructType) -> DataFrame | None:
+        return self._apart._read(name, schema, [self.last])
+
+    def is_complete(self) -> bool:
+        return self.written("progress", StructType(_PROGRESS.fields[:1])) is not None
+
 
 class Step:
     """One job's per-batch logic.
@@ -92,7 +154,7 @@ class Step:
 
     def finish(self, tables: JobTables, batch_id: int, prev_id: int | None,
                high_before: int | None) -> None:
-        """Called once after the input is exhausted, as batch ``batch_id``."""
+        """Called once after the input is exhausted; what it writes counts until more input arrives."""
 
     def result(self, tables: JobTables) -> DataFrame:
         raise NotImplementedError
@@ -108,6 +170,8 @@ def run_step(tables: JobTables, step: Step, ts: str = "ts") -> Callable[[DataFra
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         prev_id, high_before = tables.last_done(before=batch_id)
+        if batch_id and prev_id is None:
+            raise RuntimeError(f"lost state: {tables.path('progress')} holds no batch before {batch_id}")
         batch = batch.persist()
         try:
             batch_high = _high_of(step.event_times(batch), ts)
@@ -126,10 +190,9 @@ def run_to_end(stream: DataFrame, tables: JobTables, step: Step, ts: str = "ts",
     """Run ``step`` over everything ``stream`` holds now, close all windows,
     and return the job's result.
 
-    The end-of-input close is written as the batch id the stream would use
-    next. Restarting with the same tables resumes from the checkpoint: if more
-    input has arrived, its first batch takes that id and replaces the
-    provisional close, so the job continues as if it had never stopped.
+    Restarting with the same tables resumes from the checkpoint. If more input
+    has arrived, its batches follow the last one, and the earlier close no longer
+    counts.
     """
     writer = (stream.writeStream.foreachBatch(run_step(tables, step, ts))
               .option("checkpointLocation", tables.path("checkpoint"))
@@ -138,9 +201,9 @@ def run_to_end(stream: DataFrame, tables: JobTables, step: Step, ts: str = "ts",
         writer = writer.queryName(name)
     query = writer.start()
     query.awaitTermination()
-    prev_id, high = tables.last_done()
-    if high != END_OF_INPUT_US:
-        final_id = 0 if prev_id is None else prev_id + 1
-        step.finish(tables, final_id, prev_id, high)
-        tables.mark_done(final_id, END_OF_INPUT_US)
+    end = tables._end()
+    if not end.is_complete():
+        last, high = tables.last_done()
+        step.finish(end, end.last + 1, last, high)
+        end.mark_done(end.last, high)
     return step.result(tables)

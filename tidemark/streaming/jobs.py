@@ -31,7 +31,6 @@ from tidemark.operators.logins import (
 )
 from tidemark.operators.marketing import not_uninstall, passing_limit, warning_number
 from tidemark.operators.orders import (
-    match_receipts,
     order_payment_status,
     order_timeouts,
     reconcile_payments,
@@ -219,77 +218,84 @@ class ProcessingTimeChannelCounts(Step):
         previous = None if prev_id is None else tables.read_batch("counts", prev_id, self.schema)
         tables.write("counts", batch_id, merge_counts(previous, partial, ["channel", "behavior"]))
 
-    def finish(self, tables, batch_id, prev_id, high_before):
-        tables.write("counts", batch_id, tables.read_batch("counts", prev_id, self.schema))
-
     def result(self, tables):
         last, _ = tables.last_done()
         return tables.read_batch("counts", last, self.schema)
 
 
 class AdClickProvinceStep(Step):
-    """Daily click quotas per (user, ad, day at ``tz``) in state, one blacklist
-    warning per key and day, and quota-passing clicks counted per province over
-    1 h windows sliding by 5 s, each window emitted once when it closes.
-
-    Quota counters are dropped ``keep_quota`` after their day, as judged by the
-    event-time high mark.
+    """Daily click quotas per (user, ad, day at ``tz``), one blacklist warning per
+    key and day, and quota-passing clicks counted per province over 1 h windows
+    sliding by 5 s.
+
+    Clicks are numbered by (ts, seq), whenever they arrive. The state holds the first
+    ``max_clicks`` clicks of each key and day, in one version per day: a batch reads
+    and writes only the days that its clicks fall on, so quotas of past days are out
+    of the way but still hold for late clicks. A late click that displaces a counted
+    one takes that one's windows back. Each batch appends its changes of the counts;
+    they are summed when the input ends.
     """
 
-    def __init__(self, max_clicks: int = 100, tz: str = "+08:00", keep_quota: str = "1 day"):
-        self.max_clicks, self.tz, self.keep_us = max_clicks, tz, to_micros(keep_quota)
-        self.quota_schema = _schema(("user_id", LongType), ("ad_id", LongType), ("day", DateType),
-                                    ("clicks", LongType))
+    KEYS = ["user_id", "ad_id", "day"]
+
+    def __init__(self, max_clicks: int = 100, tz: str = "+08:00"):
+        self.max_clicks, self.tz = max_clicks, tz
+        self.click_schema = _schema(
+            ("user_id", LongType), ("ad_id", LongType), ("day", DateType), ("ts", TimestampType),
+            ("seq", LongType), ("province", StringType), ("latest_before", TimestampType),
+            ("n", IntegerType))
+        self.day_schema = _schema(("day", DateType))
         self.warn_schema = _schema(("user_id", LongType), ("ad_id", LongType), ("day", DateType),
                                    ("ts", TimestampType), ("message", StringType))
-        self.counts = ClosingWindowCounts(
-            {"province": StringType()}, "1 hour", "5 seconds",
-            rows=lambda df: df,
-            emit=lambda closed: closed.select("province", "window_end", "cnt"),
-            out_schema=_schema(("province", StringType), ("window_end", TimestampType),
-                               ("cnt", LongType)))
+        self.count_schema = count_schema({"province": StringType()})
+
+    def _first_clicks(self, tables, days, batch_id):
+        """The state of these days before the batch."""
+        versions = (tables.read_all("days", self.day_schema, before=batch_id).join(days, "day", "left_semi")
+                    .groupBy("day").agg(F.max("batch_id").alias("batch_id")))
+        return (tables.read_all("clicks", self.click_schema, before=batch_id)
+                .join(F.broadcast(versions), ["day", "batch_id"], "left_semi").drop("batch_id"))
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
-        keys = ["user_id", "ad_id", "day"]
-        judged = (stamp_latest_before(batch, high_before)
-                  .withColumn("day", local_day("ts", self.tz)).persist())
+        fields = self.click_schema.fieldNames()
+        clicks = (stamp_latest_before(batch, high_before).withColumn("day", local_day("ts", self.tz))
+                  .withColumn("n", F.lit(None).cast("int")).select(*fields).persist())
+        days = clicks.select("day").distinct()
+        limit, passing = warning_number(self.max_clicks), passing_limit(self.max_clicks)
+        order = Window.partitionBy(*self.KEYS).orderBy("ts", "seq", F.col("n").asc_nulls_last())
+        # As many old clicks as the quota can be displaced, by as many new ones.
+        numbered = (clicks.unionByName(self._first_clicks(tables, days, batch_id))
+                    .withColumn("now", F.row_number().over(order)).where(F.col("now") <= 2 * limit).persist())
         try:
-            quota = tables.read_batch("quota", prev_id, self.quota_schema)
-            limit = warning_number(self.max_clicks)
-            order = Window.partitionBy(*keys).orderBy("ts", "seq")
-            numbered = (judged.withColumn("rn", F.row_number().over(order))
-                        .where(F.col("rn") <= limit)
-                        .join(quota, keys, "left")
-                        .withColumn("n", F.coalesce(F.col("clicks"), F.lit(0)) + F.col("rn")))
-            numbered = numbered.persist()
-            passing = numbered.where(F.col("n") <= passing_limit(self.max_clicks))
-            warnings = numbered.where(F.col("n") == limit).select(
-                "user_id", "ad_id", "day", "ts",
-                F.format_string(
+            def counts(rows, sign):
+                found = accepted_counts(rows, ["province"], "1 hour", "5 seconds", 0)
+                return found.select("province", "window_end", (F.col("cnt") * sign).cast("long").alias("cnt"))
+
+            added = numbered.where(F.col("n").isNull() & (F.col("now") <= passing))
+            displaced = numbered.where((F.col("n") <= passing) & (F.col("now") > passing))
+            tables.write("changes", batch_id, counts(added, 1).unionByName(counts(displaced, -1)))
+            kept = numbered.where(F.col("now") <= limit).withColumn("n", F.col("now")).select(*fields)
+            tables.write("clicks", batch_id, kept, "day")
+            tables.write("days", batch_id, days)
+            tables.write("blacklist", batch_id, kept.where(F.col("n") == limit).select(
+                *self.KEYS, "ts", F.format_string(
                     "user %d clicked ad %d more than %d times in one day and is blacklisted for it",
-                    F.col("user_id"), F.col("ad_id"),
-                    F.lit(passing_limit(self.max_clicks))).alias("message"))
-            tables.write("blacklist", batch_id, warnings)
-            self.counts.apply_judged(tables, passing, batch_id, prev_id, high_after)
-            added = judged.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
-            merged = (quota.unionByName(added).groupBy(*keys)
-                      .agg(F.sum("clicks").cast("long").alias("clicks")))
-            if high_after is not None:
-                horizon = local_day(F.timestamp_micros(F.lit(high_after - self.keep_us)), self.tz)
-                merged = merged.where(F.col("day") >= horizon)
-            tables.write("quota", batch_id, merged)
-            numbered.unpersist()
+                    F.col("user_id"), F.col("ad_id"), F.lit(passing)).alias("message")))
         finally:
-            judged.unpersist()
+            numbered.unpersist()
+            clicks.unpersist()
 
     def finish(self, tables, batch_id, prev_id, high_before):
-        self.counts.finish(tables, batch_id, prev_id, high_before)
+        changes = tables.read_all("changes", self.count_schema, before=batch_id)
+        tables.write("counts", batch_id, changes.groupBy("province", "window_end").agg(
+            F.sum("cnt").cast("long").alias("cnt")).where("cnt > 0"))
 
     def result(self, tables):
-        return self.counts.result(tables)
+        return tables.read_end("counts", self.count_schema)
 
     def blacklist(self, tables):
-        return tables.read_all("blacklist", self.warn_schema).drop("batch_id")
+        """The warnings as they stand after the last batch."""
+        return latest_per_key(tables.read_all("blacklist", self.warn_schema), self.KEYS)
 
 
 def run_job(spark: SparkSession, data_dir: str, feed: str, step: Step, work_dir: str,
@@ -384,15 +390,6 @@ def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pays, recs
 
 
-def receipt_join_step(before: str = "3 seconds", after: str = "5 seconds"):
-    """Payment and receipt pairs of one transaction within the time band."""
-
-    result = _schema(("tx_id", StringType), ("order_id", LongType), ("pay_ts", TimestampType),
-                     ("pay_channel", StringType), ("receipt_ts", TimestampType))
-    return KeyedRecompute(["tx_id"], _PAYMENT_ROWS, result,
-                          lambda rows: match_receipts(*_sides(rows), before, after))
-
-
 def receipt_reconcile_step(before: str = "3 seconds", after: str = "5 seconds"):
     """Each transaction settled once as matched or unmatched on one side."""
 

@@ -5,8 +5,10 @@ only while the other side can still match them: with watermarks on both event
 times and the band ``pay_ts - before <= receipt_ts <= pay_ts + after``, a payment
 is dropped from state once the receipt watermark passes pay_ts + after, and a
 receipt once the payment watermark passes receipt_ts + before. ``delay`` is how
-far behind the latest event time a row may arrive and still be joined; a
-micro-batch's rows are all joined with each other whatever their times.
+far behind the latest event time a row may arrive and still be joined, so it sets
+how many days of both feeds the state store holds. The default of ten years keeps
+every row of a feed with late rows of any age; a shop whose provider confirms within
+a known time can shorten it.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from tidemark.functions.durations import to_micros
 
 
 def interval_join(payments: DataFrame, receipts: DataFrame, before: str = "3 seconds",
-                  after: str = "5 seconds", delay: str = "1 day") -> DataFrame:
+                  after: str = "5 seconds", delay: str = "3650 days") -> DataFrame:
     """Streaming pairs: tx_id, order_id, pay_ts, pay_channel, receipt_ts.
 
     ``payments`` has tx_id, order_id, ts; ``receipts`` has tx_id, pay_channel, ts.

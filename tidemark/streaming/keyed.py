@@ -50,21 +50,16 @@ class KeyedRecompute(Step):
     def _settle(self, tables: JobTables, batch_id: int, touched: DataFrame,
                 history: DataFrame, high_us: int | None) -> None:
         results = self.rule(history.join(touched, self.keys, "left_semi"))
-        if self.ready is not None:
-            high = F.timestamp_micros(F.lit(high_us if high_us is not None else 0))
-            final = self.ready(high)
-            results = results.persist()
-            tables.write("pending", batch_id,
-                         results.where(~final).select(*self.keys).distinct())
-            results = results.where(final)
-        writer_df = results
-        if self.split_by:
-            writer_df.write.mode("overwrite").partitionBy(self.split_by).parquet(
-                f"{tables.path('results')}/batch_id={batch_id}")
-        else:
-            tables.write("results", batch_id, writer_df)
         tables.write("touches", batch_id, touched)
-        if self.ready is not None:
+        if self.ready is None:
+            tables.write("results", batch_id, results, self.split_by)
+            return
+        final = self.ready(F.timestamp_micros(F.lit(high_us if high_us is not None else 0)))
+        results = results.persist()
+        try:
+            tables.write("pending", batch_id, results.where(~final).select(*self.keys).distinct())
+            tables.write("results", batch_id, results.where(final), self.split_by)
+        finally:
             results.unpersist()
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
@@ -73,14 +68,14 @@ class KeyedRecompute(Step):
         touched = fresh.select(*self.keys)
         if self.ready is not None:
             touched = touched.unionByName(tables.read_batch("pending", prev_id, self.touch_schema))
-        earlier = tables.read_all("rows", self.row_schema).drop("batch_id")
+        earlier = tables.read_all("rows", self.row_schema, before=batch_id).drop("batch_id")
         self._settle(tables, batch_id, touched.distinct(), earlier.unionByName(fresh), high_after)
 
     def finish(self, tables, batch_id, prev_id, high_before):
         if self.ready is None:
             return
         pending = tables.read_batch("pending", prev_id, self.touch_schema)
-        history = tables.read_all("rows", self.row_schema).drop("batch_id")
+        history = tables.read_all("rows", self.row_schema, before=batch_id).drop("batch_id")
         self._settle(tables, batch_id, pending.distinct(), history, END_OF_INPUT_US)
 
     def result(self, tables):

@@ -147,7 +147,7 @@ class PaneCounts(Step):
         tables.write("closed", batch_id, counts.select(*self.keys, "window_end", "cnt"))
 
     def result(self, tables):
-        return tables.read_all("closed", self.out_schema).drop("batch_id")
+        return tables.read_end("closed", self.out_schema)
 
 
 class DistinctPerWindow(Step):
@@ -197,10 +197,9 @@ class DistinctPerWindow(Step):
             merged.unpersist()
 
     def finish(self, tables, batch_id, prev_id, high_before):
-        previous = tables.read_batch("open", prev_id, self.state_schema)
         if not self.upsert:
+            previous = tables.read_batch("open", prev_id, self.state_schema)
             tables.write("closed", batch_id, self._counts(previous))
-        tables.write("open", batch_id, previous.limit(0))
 
     def result(self, tables):
         if not self.upsert:
