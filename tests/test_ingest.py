@@ -69,7 +69,7 @@ def test_load_and_stream_lines_quarantine_malformed(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "t")).count() == 2
     assert [r.value for r in spark.read.parquet(os.path.join(scratch, "q")).collect()] == [texts[2]]
     query = stream_lines(spark.readStream.text(src), "receipts", os.path.join(scratch, "st"),
-                         os.path.join(scratch, "sq"), os.path.join(scratch, "ck"))
+                         os.path.join(scratch, "sq"), os.path.join(scratch, "ck"), on_error="drop")
     query.awaitTermination()
     assert spark.read.parquet(os.path.join(scratch, "st")).count() == 2
     assert spark.read.parquet(os.path.join(scratch, "sq")).count() == 1

@@ -108,3 +108,30 @@ def top_channels(events: DataFrame, n: int = 5, size: str = "1 hour",
     counts = channel_behavior_counts(events, size, slide)
     order = [F.col("cnt").desc(), F.col("channel").asc(), F.col("behavior").asc_nulls_last()]
     return top_n(counts, order, n).select("window_end", "rank", "channel", "behavior", "cnt")
+
+
+def purchase_attribution(behavior: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each purchase with the buyer's latest marketing contact at or before it:
+    seq, user_id, item_id, ts, channel, contact_ts.
+
+    Purchases and contacts of a user are put in one time order, and each purchase takes
+    the last contact seen. They are cut into days: inside a day a window finds it, and
+    the last contact of earlier days comes from one row per user and day. So a busy
+    user's rows spread over tasks. Re-sent purchases count once.
+    """
+    bought = (behavior.where(F.col("behavior") == F.lit("buy")).select("seq", "user_id", "item_id", "ts")
+              .dropDuplicates(["seq"]).withColumn("contact", F.lit(None).cast(
+                  "struct<ts:timestamp,seq:bigint,channel:string>")))
+    met = contacts.where(not_uninstall()).select(
+        F.lit(None).cast("long").alias("seq"), "user_id", F.lit(None).cast("long").alias("item_id"), "ts",
+        F.struct("ts", "seq", "channel").alias("contact"))
+    rows = bought.unionByName(met).withColumn("_day", F.floor(F.unix_micros("ts") / 86_400_000_000))
+    seen = Window.partitionBy("user_id", "_day").orderBy("ts").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("user_id", "_day").agg(F.max("contact").alias("_last"))
+               .select("user_id", "_day", F.max("_last").over(earlier).alias("_carried")))
+    credited = (rows.withColumn("_own", F.max("contact").over(seen)).where(F.col("seq").isNotNull())
+                .join(carried, ["user_id", "_day"]).withColumn("to", F.coalesce("_own", "_carried")))
+    return credited.select("seq", "user_id", "item_id", "ts", F.col("to.channel").alias("channel"),
+                           F.col("to.ts").alias("contact_ts"))

@@ -206,3 +206,51 @@ __all__ = [
     "visitor_estimate_error", "visitor_bit_positions", "unique_visitors_running",
 ]
 
+
+
+def hot_items_by_category(behavior: DataFrame, n: int = 5, size: str = "1 hour",
+                          slide: str = "5 minutes") -> DataFrame:
+    """Top ``n`` items per window and category of the row (null is a category):
+    window_end, category_id, rank, item_id, cnt."""
+    counts = sliding_count(behavior.where(is_page_view()), ["category_id", "item_id"], size, slide)
+    ranked = top_n(counts.withColumn("group", F.struct("window_end", "category_id")),
+                   [F.col("cnt").desc(), F.col("item_id").asc()], n, by="group")
+    return ranked.select("window_end", "category_id", "rank", "item_id", "cnt")
+
+
+def visitor_retention(behavior: DataFrame) -> DataFrame:
+    """Users of each first day who are active that many days later:
+    cohort_day, days_later, active_users, cohort_users, retention.
+
+    A user's active days are aggregated into a set, at most one entry per day of the
+    log, so no join is needed and a busy user is combined before the shuffle.
+    """
+    day = F.date_from_unix_date(floor_div(F.unix_micros(F.col("ts")), 86_400_000_000).cast("int"))
+    days = behavior.groupBy("user_id").agg(F.collect_set(day).alias("days"))
+    first = F.array_min("days")
+    active = (days.select(first.alias("cohort_day"), F.explode("days").alias("day"))
+              .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    cohort = F.max("active_users").over(Window.partitionBy("cohort_day"))
+    return (active.withColumn("cohort_users", cohort)
+            .withColumn("retention", F.col("active_users") / F.col("cohort_users")))
+
+
+def bought_together(behavior: DataFrame, n: int = 5) -> DataFrame:
+    """For each item the ``n`` items that most of its buyers also bought:
+    item_id, rank, other_item_id, buyers.
+
+    Each user's distinct items are joined with themselves. A user with very many
+    purchases gives the square of their number in pairs, which are spread over tasks by
+    user and part of the items and counted before they are shuffled by item.
+    """
+    bought = behavior.where(F.col("behavior") == F.lit("buy")).select("user_id", "item_id").distinct()
+    parts = 16
+    left = bought.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    right = bought.select("user_id", F.col("item_id").alias("other_item_id"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+                          .alias("part"))
+    counts = (left.join(right, ["user_id", "part"]).where("item_id != other_item_id")
+              .groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("buyers")))
+    ranked = top_n(counts, [F.col("buyers").desc(), F.col("other_item_id").asc()], n, by="item_id")
+    return ranked.select("item_id", "rank", "other_item_id", "buyers")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import marketing
-from tidemark.sources.tables import ad_clicks, market_events
+from tidemark.sources.tables import ad_clicks, behavior_events, market_events
 
 
 def filter_click_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.ad_clicks_by_province(ad_clicks(spark, data_dir))
 
 
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the channel of the buyer's latest marketing contact before it."""
+    return marketing.purchase_attribution(behavior_events(spark, data_dir), market_events(spark, data_dir))
+
+
 def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five provinces with most passing clicks in every window."""
     return marketing.top_provinces(ad_clicks(spark, data_dir))
@@ -110,3 +115,16 @@ REFERENCE_SQL = {
     "channel_behavior_counts": CHANNEL_BEHAVIOR_COUNTS_SQL,
     "top_channels": TOP_CHANNELS_SQL,
 }
+
+
+PURCHASE_ATTRIBUTION_SQL = """
+WITH b AS (SELECT DISTINCT seq, user_id, item_id, epoch_s FROM behavior_log WHERE behavior = 'buy'),
+c AS (SELECT DISTINCT seq AS contact_seq, user_id, channel, epoch_ms FROM market_events
+      WHERE behavior IS DISTINCT FROM 'UNINSTALL')
+SELECT b.seq, b.user_id, b.item_id, make_timestamp(b.epoch_s * 1000000) AS ts, channel,
+       make_timestamp(epoch_ms * 1000) AS contact_ts
+FROM b LEFT JOIN c ON b.user_id = c.user_id AND c.epoch_ms <= b.epoch_s * 1000
+QUALIFY row_number() OVER (PARTITION BY b.seq ORDER BY epoch_ms DESC NULLS LAST, contact_seq DESC) = 1
+"""
+
+REFERENCE_SQL |= {"purchase_attribution": PURCHASE_ATTRIBUTION_SQL}

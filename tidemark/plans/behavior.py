@@ -18,6 +18,21 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hot_items(behavior_events(spark, data_dir))
 
 
+def hot_items_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most viewed items of each category and one-hour window sliding by five minutes."""
+    return traffic.hot_items_by_category(behavior_events(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of first visit, how many of its users come back on each later day."""
+    return traffic.visitor_retention(behavior_events(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items that most buyers of an item also bought."""
+    return traffic.bought_together(behavior_events(spark, data_dir))
+
+
 def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's hot-item ranking as one text block."""
     return traffic.item_leaderboard(traffic.hot_items(behavior_events(spark, data_dir)))
@@ -207,3 +222,38 @@ REFERENCE_SQL = {
     "visitor_bit_positions": VISITOR_BIT_POSITIONS_SQL,
     "unique_visitors_running": UNIQUE_VISITORS_RUNNING_SQL,
 }
+
+
+HOT_ITEMS_BY_CATEGORY_SQL = """
+SELECT window_end, category_id, rank, item_id, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end, category_id ORDER BY cnt DESC, item_id) AS rank
+  FROM (SELECT category_id, item_id, make_timestamp((epoch_s // 300 + k) * 300 * 1000000) AS window_end,
+               count(*) AS cnt
+        FROM behavior_log CROSS JOIN range(1, 13) AS r(k) WHERE behavior = 'pv' GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, epoch_s // 86400 AS d FROM behavior_log),
+c AS (SELECT user_id, d, min(d) OVER (PARTITION BY user_id) AS f FROM a),
+n AS (SELECT f, count(DISTINCT user_id) AS users FROM c GROUP BY f)
+SELECT CAST(make_timestamp(f * 86400 * 1000000) AS DATE) AS cohort_day, CAST(d - f AS INTEGER) AS days_later,
+       count(*) AS active_users, any_value(users) AS cohort_users,
+       count(*) / CAST(any_value(users) AS DOUBLE) AS retention
+FROM c JOIN n USING (f) GROUP BY f, d
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM behavior_log WHERE behavior = 'buy')
+SELECT item_id, rank, other_item_id, buyers FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY buyers DESC, other_item_id) AS rank
+  FROM (SELECT x.item_id, y.item_id AS other_item_id, count(*) AS buyers
+        FROM b AS x JOIN b AS y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+REFERENCE_SQL |= {
+    "hot_items_by_category": HOT_ITEMS_BY_CATEGORY_SQL,
+    "visitor_retention": VISITOR_RETENTION_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
+}

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import weblog
+from tidemark.sources import ingest
 from tidemark.sources.ingest import parse_access_log
-from tidemark.sources.tables import access_lines
+from tidemark.sources.tables import access_lines, read_feed
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how many lines its parser refuses and the first of them."""
+    return ingest.quarantine_report(read_feed(spark, data_dir, "feed_lines"))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

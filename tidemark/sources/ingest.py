@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A-?[0-9]+\z"
 _LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-# Epoch seconds that map to a timestamp without overflow (years 1 to 9999).
-_MIN_EPOCH_S, _MAX_EPOCH_S = -62_135_596_800, 253_402_300_799
+# Epoch seconds that a timestamp, 64 bits of microseconds, can hold.
+_MIN_EPOCH_S, _MAX_EPOCH_S = -9_223_372_036_854, 9_223_372_036_854
 
 # Field layouts of the comma-separated feeds: (output name, kind).
 USER_BEHAVIOR_FIELDS = [("user_id", "long"), ("item_id", "long"), ("category_id", "int"),
@@ -153,3 +153,28 @@ def rejected_lines(lines: DataFrame, kind: str, text_col: str = "value") -> Data
     """
     _, valid = _layout_of(kind)(F.col(text_col))
     return lines.where(~F.coalesce(valid, F.lit(False)))
+
+
+#: Parser of each feed's lines.
+FEED_KINDS = {"behavior_log": "user_behavior", "ad_clicks": "ad_clicks", "login_events": "logins",
+              "order_events": "orders", "receipts": "receipts", "access_log": "access_log"}
+
+
+def is_valid_line(feed: str = "feed", line: str = "line") -> Column:
+    """Whether the parser of a row's feed accepts its line; lines of unknown feeds are malformed."""
+    valid = F.lit(False)
+    for name, kind in FEED_KINDS.items():
+        _, accepted = _layout_of(kind)(F.col(line))
+        valid = F.when(F.col(feed) == name, F.coalesce(accepted, F.lit(False))).otherwise(valid)
+    return valid
+
+
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Lines that the parsers refuse, per feed and UTC day of arrival (seq, feed, arrived_s, line):
+    feed, day, lines, rejected, first_rejected."""
+    day = F.date_from_unix_date(F.floor(F.col("arrived_s") / 86_400).cast("int"))
+    refused = F.when(~is_valid_line(), F.struct("seq", "line"))
+    return (lines.select("feed", day.alias("day"), refused.alias("refused")).groupBy("feed", "day")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count("refused").alias("rejected"),
+                 F.min("refused").alias("first"))
+            .select("feed", "day", "lines", "rejected", F.col("first.line").alias("first_rejected")))

@@ -26,8 +26,8 @@ PARSERS = {
 
 
 def load_lines(lines: DataFrame, kind: str, table: str, quarantine: str | None = None,
-               text_col: str = "value", keep: Sequence[str] = (), on_error: str = "fail") -> None:
-    """Parse a batch of lines of ``kind`` into the Parquet folder ``table``.
+               text_col: str = "value", keep: Sequence[str] = (), on_error: str = "fail") -> DataFrame:
+    """Parse a batch of lines of ``kind`` into the Parquet folder ``table`` and return that table.
 
     With ``on_error='drop'`` and a ``quarantine`` folder, refused lines are
     written there unchanged. Both folders are replaced.
@@ -37,20 +37,26 @@ def load_lines(lines: DataFrame, kind: str, table: str, quarantine: str | None =
         "overwrite").parquet(table)
     if quarantine and on_error == "drop":
         ingest.rejected_lines(lines, kind, text_col).write.mode("overwrite").parquet(quarantine)
+    return lines.sparkSession.read.parquet(table)
 
 
 def stream_lines(lines: DataFrame, kind: str, table: str, quarantine: str, checkpoint: str,
-                 text_col: str = "value", keep: Sequence[str] = (),
+                 text_col: str = "value", keep: Sequence[str] = (), on_error: str = "fail",
                  trigger: dict | None = None) -> StreamingQuery:
-    """Parse a stream of lines into ``table`` and quarantine refused lines,
-    appending both per micro-batch, exactly once through the checkpoint."""
+    """Parse a stream of lines into ``table``, appending per micro-batch, exactly
+    once through the checkpoint.
+
+    A malformed line stops the stream; with ``on_error='drop'`` refused lines go to
+    ``quarantine`` instead.
+    """
     parse = PARSERS[kind]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parse(batch, text_col=text_col, keep=keep, on_error="drop").write.mode(
+        parse(batch, text_col=text_col, keep=keep, on_error=on_error).write.mode(
             "overwrite").parquet(f"{table}/batch_id={batch_id}")
-        ingest.rejected_lines(batch, kind, text_col).write.mode("overwrite").parquet(
-            f"{quarantine}/batch_id={batch_id}")
+        if on_error == "drop":
+            ingest.rejected_lines(batch, kind, text_col).write.mode("overwrite").parquet(
+                f"{quarantine}/batch_id={batch_id}")
 
     return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -33,6 +33,8 @@ FEED_SCHEMAS: dict[str, StructType] = {
                             ("tx_id", StringType), ("epoch_s", LongType)),
     "receipts": _schema(("seq", LongType), ("tx_id", StringType), ("pay_channel", StringType),
                         ("epoch_s", LongType)),
+    "feed_lines": _schema(("seq", LongType), ("feed", StringType), ("arrived_s", LongType),
+                          ("line", StringType)),
 }
 
 
