@@ -4,6 +4,7 @@ from tests.helpers import LOGIN_COLS, frame
 from tidemark.operators.logins import (
     consecutive_failures,
     login_alert_comparison,
+    login_bursts_by_ip,
     login_failure_bursts,
     login_failure_pairs,
 )
@@ -114,3 +115,45 @@ def test_rules_do_not_depend_on_chunking(spark):
                 sorted(map(tuple, consecutive_failures(feed, times, chunk="1 day").collect()))
         assert sorted(map(tuple, login_failure_pairs(feed, chunk=chunk).collect())) == \
             sorted(map(tuple, login_failure_pairs(feed, chunk="1 day").collect()))
+
+
+def test_long_attack_over_many_chunks(spark):
+    # One account fails without a pause; bursts run across chunk edges, and a success ends the last.
+    rnd = random.Random(3)
+    rows, t = [], 0
+    for seq in range(20_000):
+        t += rnd.choice([0, 1, 1, 1, 2])
+        rows.append((seq, 1, "ip", "fail", t))
+    rows.append((20_000, 1, "ip", "success", t + 1))
+    expected = bursts_by_rule(rows)
+    assert _bursts(spark, rows) == expected
+    assert _bursts(spark, rows, chunk="7 seconds") == expected
+
+
+def test_bursts_by_address_count_accounts(spark):
+    rnd = random.Random(5)
+    rows, t = [], 100
+    for seq in range(3_000):
+        t += rnd.choice([0, 0, 1, 1, 2, 3, 9])
+        rows.append((seq, rnd.choice([None, 1, 2, 3, 4]), rnd.choice(["a", "b", "A", "", None]),
+                     rnd.choice(["fail"] * 8 + ["success", None]), t))
+        if rnd.random() < 0.05:
+            rows.append(rows[-1])  # a re-sent copy
+    # The replay takes the address as the key and works out accounts from the bursts' rows.
+    swapped = [(seq, ip, user, kind, ts) for seq, user, ip, kind, ts in rows if ip]
+    expected = []
+    for ip in ("a", "b", "A"):
+        burst = None
+        mine = sorted((r for r in swapped if r[1] == ip), key=lambda r: (r[4], r[0]))
+        for _, _, user, kind, ts in [*mine, (0, ip, None, "end", 1 << 40)]:
+            if burst and ts > burst[0][0] + 2:
+                if len(burst) > 1:
+                    expected.append((ip, burst[0][0], burst[-1][0], len(burst), len({u for _, u in burst} - {None})))
+                burst = None
+            if kind == "fail":
+                burst = [*(burst or []), (ts, user)]
+            else:
+                burst = None
+    got = login_bursts_by_ip(frame(spark, rows, LOGIN_COLS), chunk="1 minute").collect()
+    assert sorted((r.ip, int(r.first_ts.timestamp()), int(r.last_ts.timestamp()), r.failures, r.accounts)
+                  for r in got) == sorted(expected)

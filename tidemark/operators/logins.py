@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.durations import to_micros
 from tidemark.operators.sequences import CARRIED, CHUNK, next_in_key, with_carry
 
-_BURST = "struct<f:bigint,l:bigint,n:int>"
-
 
 def is_failure(event_type: str = "event_type") -> Column:
     return F.coalesce(F.col(event_type) == F.lit("fail"), F.lit(False))
@@ -77,78 +75,132 @@ def consecutive_failures(logins: DataFrame, times: int = 2, within: str = "5 sec
                     F.lit(times).cast("long").alias("failures")))
 
 
-def login_failure_bursts(logins: DataFrame, span: str = "2 seconds",
-                         min_failures: int = 2, chunk: str = "1 hour") -> DataFrame:
-    """Bursts of failures not cancelled before their deadline:
-    user_id, first_ts, last_ts, failures.
+def _segmented_failures(logins: DataFrame, key: str, span_us: int, chunk: str, *others: str) -> DataFrame:
+    """Failures with the segment they stand in: key, _chunk, segment, us, stop_us and other columns.
 
-    A failure opens a burst with deadline ts + span; failures up to the deadline
-    join it, a non-failure up to the deadline cancels it, and the first row after
-    the deadline closes it (a closed burst with at least ``min_failures``
-    failures is reported; the end of the data also closes it).
-
-    Failures are cut into segments wherever a gap between adjacent failures
-    exceeds ``span`` or a non-failure intervenes; every such cut starts a new
-    burst, so segments are independent. Inside a segment, bursts are formed by
-    a fold over its sorted times. Only the last burst of a segment can be
-    cancelled, by the row that follows the segment.
+    A segment starts where a failure follows none of its key, a non-failure or a gap
+    above the span; it is named by the (ts, seq) of that failure. Every segment opens a
+    burst, so segments are independent. ``stop_us`` is the time of the non-failure that
+    follows directly, if one does.
     """
-    span_us = to_micros(span)
-    base = logins.select("user_id", "seq", "ts", F.unix_micros(F.col("ts")).alias("us"),
-                         is_failure().alias("fail"))
-    rows = with_carry(base, "user_id", 1, chunk)
-    order = _by_chunk()
-    nxt = next_in_key(rows.where(~F.col(CARRIED)), "user_id", ["us", "fail"])
+    base = logins.select(key, "seq", "ts", F.unix_micros(F.col("ts")).alias("us"), is_failure().alias("fail"),
+                         *others)
+    rows = with_carry(base, key, 1, chunk)
+    order = _by_chunk(key)
+    nxt = next_in_key(rows.where(~F.col(CARRIED)), key, ["us", "fail"])
     rows = (rows.select(
         "*",
         F.lag("us").over(order).alias("p_us"), F.lag("fail").over(order).alias("p_fail"),
         F.lead("us").over(order).alias("n_us"), F.lead("fail").over(order).alias("n_fail"))
         .where(~F.col(CARRIED))
-        .join(nxt, ["user_id", CHUNK], "left")
+        .join(nxt, [key, CHUNK], "left")
         .withColumn("n_fail", F.when(F.col("n_us").isNull(), F.col("_next.fail"))
                     .otherwise(F.col("n_fail")))
         .withColumn("n_us", F.coalesce(F.col("n_us"), F.col("_next.us"))))
     starts = (F.col("fail") & (F.col("p_us").isNull() | ~F.col("p_fail")
                                 | (F.col("us") - F.col("p_us") > F.lit(span_us))))
-    # A failure's segment is named by the (ts, seq) of the start at or before
-    # it: the latest start in its chunk, else the latest start of earlier chunks.
+    # The latest start in the failure's chunk, else the latest start of earlier chunks.
     start_key = F.when(starts, F.struct("us", "seq"))
     rows = rows.withColumn("_start", F.last(start_key, ignorenulls=True).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chunk_starts = (rows.groupBy("user_id", CHUNK).agg(F.max(start_key).alias("_last_start"))
-                    .select("user_id", CHUNK, F.last("_last_start", ignorenulls=True).over(
-                        Window.partitionBy("user_id").orderBy(CHUNK).rowsBetween(
+    chunk_starts = (rows.groupBy(key, CHUNK).agg(F.max(start_key).alias("_last_start"))
+                    .select(key, CHUNK, F.last("_last_start", ignorenulls=True).over(
+                        Window.partitionBy(key).orderBy(CHUNK).rowsBetween(
                             Window.unboundedPreceding, -1)).alias("_carried_start")))
-    rows = (rows.where(F.col("fail")).join(chunk_starts, ["user_id", CHUNK], "left")
-            .withColumn("segment", F.coalesce(F.col("_start"), F.col("_carried_start"))))
-    segments = (rows.groupBy("user_id", "segment")
-                .agg(F.array_sort(F.collect_list("us")).alias("times"),
-                     F.max_by(F.struct("n_us", "n_fail"), F.struct("us", "seq")).alias("after")))
-
-    def step(acc, t):
-        joins = (acc["n"] > 0) & (t <= acc["f"] + F.lit(span_us))
-        closed = F.when(acc["n"] > 0, F.concat(acc["done"], F.array(
-            F.struct(acc["f"].alias("f"), acc["l"].alias("l"), acc["n"].alias("n"))))
-        ).otherwise(acc["done"])
-        return F.when(joins, F.struct(acc["done"].alias("done"), acc["f"].alias("f"),
-                                      t.alias("l"), (acc["n"] + 1).alias("n"))
-                      ).otherwise(F.struct(closed.alias("done"), t.alias("f"), t.alias("l"),
-                                           F.lit(1).alias("n")))
-
-    zero = F.struct(F.array().cast(f"array<{_BURST}>").alias("done"),
-                    F.lit(None).cast("bigint").alias("f"), F.lit(None).cast("bigint").alias("l"),
-                    F.lit(0).alias("n"))
-    folded = segments.select("user_id", "after", F.aggregate("times", zero, step).alias("acc"))
-    last = F.col("acc")
-    cancelled = (F.coalesce(~F.col("after.n_fail"), F.lit(False))
-                 & (F.col("after.n_us") <= last["f"] + F.lit(span_us)))
-    bursts = F.when(cancelled, last["done"]).otherwise(F.concat(last["done"], F.array(
-        F.struct(last["f"].alias("f"), last["l"].alias("l"), last["n"].alias("n")))))
-    return (folded.select("user_id", F.explode(bursts).alias("b"))
-            .where(F.col("b.n") >= min_failures)
-            .select("user_id", F.timestamp_micros(F.col("b.f")).alias("first_ts"),
-                    F.timestamp_micros(F.col("b.l")).alias("last_ts"),
-                    F.col("b.n").cast("long").alias("failures")))
+    return (rows.where(F.col("fail")).join(chunk_starts, [key, CHUNK], "left")
+            .select(key, CHUNK, F.coalesce("_start", "_carried_start").alias("segment"), "us",
+                    F.when(~F.col("n_fail"), F.col("n_us")).alias("stop_us"), *others))
+
+
+def _with_burst_start(rows: DataFrame, key: str, span_us: int) -> DataFrame:
+    """Failures per event time (failures, stop_us) with the start of their burst, ``first_us``.
+
+    Within a segment a burst ends at the first failure after its deadline, which opens the
+    next one. Each chunk of a segment is worked on alone: it first finds, for every time at
+    which a burst could open first, which burst is open at its end. These few moves per
+    chunk are followed from the segment's start, and then each chunk knows the burst that
+    reaches into it. A segment of any length thus spreads over its chunks.
+    """
+    span = F.lit(span_us)
+    times = rows.groupBy(key, "segment", CHUNK, "us").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("stop_us").alias("stop_us"))
+    pieces = times.groupBy(key, "segment", CHUNK).agg(F.array_sort(F.collect_list("us")).alias("times"))
+
+    def opened(start: Column, t: Column) -> Column:
+        return F.when(t > start + span, t).otherwise(start)
+
+    # A burst from before the chunk reaches less than a span into it.
+    first = F.filter("times", lambda t, i: (i == 0) | (F.get("times", i - 1) <= F.get("times", F.lit(0)) + span))
+    moves = F.transform(first, lambda e: F.struct(
+        e.alias("at"), F.aggregate(F.filter("times", lambda t: t > e), e, opened).alias("last")))
+    chain = (pieces.select(key, "segment", F.struct(CHUNK, moves.alias("moves")).alias("piece"))
+             .groupBy(key, "segment").agg(F.array_sort(F.collect_list("piece")).alias("chain"))
+             .where(F.size("chain") > 1))
+
+    def follow(acc: Column, piece: Column) -> Column:
+        move = F.get(F.filter(piece["moves"], lambda m: acc["open"].isNull() | (m["at"] > acc["open"] + span)), F.lit(0))
+        return F.struct(F.coalesce(move["last"], acc["open"]).alias("open"), F.concat(
+            acc["reach"], F.array(F.struct(piece[CHUNK].alias(CHUNK), acc["open"].alias("reaching")))).alias("reach"))
+
+    zero = F.struct(F.lit(None).cast("bigint").alias("open"),
+                    F.array().cast(f"array<struct<{CHUNK}:bigint,reaching:bigint>>").alias("reach"))
+    reaching = chain.select(key, "segment", F.explode(F.aggregate("chain", zero, follow)["reach"]).alias("r")).select(
+        key, "segment", f"r.{CHUNK}", "r.reaching")
+    start = F.coalesce(F.col("reaching"), F.get("times", F.lit(0)))
+    bursts = F.aggregate("times", F.array(start), lambda found, t: F.when(
+        t > F.element_at(found, -1) + span, F.concat(found, F.array(t))).otherwise(found))
+    each = Window.partitionBy(key, "segment", CHUNK).orderBy("us", F.col("opens").desc())
+    opening = (pieces.join(reaching, [key, "segment", CHUNK], "left")
+               .select(key, "segment", CHUNK, F.explode(bursts).alias("us"), F.lit(True).alias("opens")))
+    return (times.withColumn("opens", F.lit(False)).unionByName(opening, allowMissingColumns=True)
+            .withColumn("first_us", F.last(F.when(F.col("opens"), F.col("us")), ignorenulls=True).over(each))
+            .where(~F.col("opens")).drop("opens"))
+
+
+def _bursts(times: DataFrame, key: str, span_us: int, min_failures: int) -> DataFrame:
+    """Bursts that nothing cancels: key, segment, first_us, last_us, failures."""
+    kept = F.col("stop_us").isNull() | (F.col("stop_us") > F.col("first_us") + F.lit(span_us))
+    return (times.groupBy(key, "segment", "first_us")
+            .agg(F.max("us").alias("last_us"), F.sum("failures").alias("failures"),
+                 F.min("stop_us").alias("stop_us"))
+            .where(kept & (F.col("failures") >= min_failures)).drop("stop_us"))
+
+
+def login_failure_bursts(logins: DataFrame, span: str = "2 seconds",
+                         min_failures: int = 2, chunk: str = "1 hour") -> DataFrame:
+    """Bursts of failures not cancelled before their deadline:
+    user_id, first_ts, last_ts, failures.
+
+    A failure opens a burst with deadline ts + span; failures up to the deadline
+    join it, a non-failure up to the deadline cancels it, and the first row after
+    the deadline closes it (a closed burst with at least ``min_failures``
+    failures is reported; the end of the data also closes it).
+    """
+    span_us = to_micros(span)
+    rows = _segmented_failures(logins, "user_id", span_us, chunk)
+    return _bursts(_with_burst_start(rows, "user_id", span_us), "user_id", span_us, min_failures).select(
+        "user_id", F.timestamp_micros("first_us").alias("first_ts"),
+        F.timestamp_micros("last_us").alias("last_ts"), "failures")
+
+
+def login_bursts_by_ip(logins: DataFrame, span: str = "2 seconds", min_failures: int = 2,
+                       chunk: str = "1 hour") -> DataFrame:
+    """The bursts of :func:`login_failure_bursts` per client address, whatever the account:
+    ip, first_ts, last_ts, failures, accounts.
+
+    ``accounts`` counts the distinct accounts that a burst's failures name, so one address
+    that tries many accounts stands out. Rows without an address are left out.
+    """
+    span_us = to_micros(span)
+    rows = _segmented_failures(logins.where("ip != ''"), "ip", span_us, chunk, "user_id")
+    times = _with_burst_start(rows, "ip", span_us)
+    accounts = (rows.where("user_id IS NOT NULL").select("ip", "segment", "us", "user_id").distinct()
+                .join(times.select("ip", "segment", "us", "first_us"), ["ip", "segment", "us"])
+                .groupBy("ip", "segment", "first_us").agg(F.count_distinct("user_id").alias("accounts")))
+    return (_bursts(times, "ip", span_us, min_failures).join(accounts, ["ip", "segment", "first_us"], "left")
+            .select("ip", F.timestamp_micros("first_us").alias("first_ts"),
+                    F.timestamp_micros("last_us").alias("last_ts"), "failures",
+                    F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts")))
 
 
 def login_alert_comparison(logins: DataFrame) -> DataFrame:

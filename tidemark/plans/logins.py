@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import logins as rules
-from tidemark.sources.tables import logins
+from tidemark.sources.tables import edge_logins, logins
 
 
 def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,11 @@ def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.login_failure_bursts(logins(spark, data_dir))
 
 
+def login_bursts_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of failures per client address, with the number of accounts they tried."""
+    return rules.login_bursts_by_ip(edge_logins(spark, data_dir))
+
+
 def login_failure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent failures of an account at most two seconds apart."""
     return rules.login_failure_pairs(logins(spark, data_dir))

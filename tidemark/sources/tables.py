@@ -29,6 +29,8 @@ FEED_SCHEMAS: dict[str, StructType] = {
                              ("channel", StringType), ("epoch_ms", LongType)),
     "login_events": _schema(("seq", LongType), ("user_id", LongType), ("ip", StringType),
                             ("event_type", StringType), ("epoch_s", LongType)),
+    "edge_logins": _schema(("seq", LongType), ("ip", StringType), ("user_id", LongType),
+                           ("event_type", StringType), ("epoch_s", LongType)),
     "order_events": _schema(("seq", LongType), ("order_id", LongType), ("event_type", StringType),
                             ("tx_id", StringType), ("epoch_s", LongType)),
     "receipts": _schema(("seq", LongType), ("tx_id", StringType), ("pay_channel", StringType),
@@ -78,6 +80,11 @@ def logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(read_feed(spark, data_dir, "login_events"))
 
 
+def edge_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """seq, ip, user_id, event_type, epoch_s, ts: attempts as the web servers at the edge saw them."""
+    return with_event_time(read_feed(spark, data_dir, "edge_logins"))
+
+
 def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """seq, order_id, event_type, tx_id, epoch_s, ts."""
     return with_event_time(read_feed(spark, data_dir, "order_events"))
