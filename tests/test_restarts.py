@@ -17,6 +17,7 @@ STEPS = {
     "hot_items": ("behavior_log", jobs.hot_items_step),
     "unique_visitors": ("behavior_log", jobs.unique_visitors_step),
     "unique_visitors_bitmap": ("behavior_log", jobs.unique_visitors_bitmap_step),
+    "visitor_sessions": ("behavior_log", jobs.VisitorSessionsStep),
     "hot_urls": ("access_log", jobs.HotUrlsStep),
     "channel_behavior": ("market_events", jobs.channel_behavior_step),
     "ad_click_province": ("ad_clicks", jobs.AdClickProvinceStep),

@@ -7,6 +7,8 @@ checkpoint folder, one per run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tidemark.plans.orders import (
     RECONCILE_PAYMENTS_SQL,
 )
 from tidemark.session import new_work_dir
+from tidemark.sources.ingest import FEED_KINDS
+from tidemark.sources.loading import read_loaded, stream_feeds
 from tidemark.streaming import joins, jobs
 
 
@@ -59,6 +63,22 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "behavior_log", jobs.hot_items_step(), "hot-items")[1]
 
 
+def visitor_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, split at pauses longer than half an hour."""
+    return _run(spark, data_dir, "behavior_log", jobs.VisitorSessionsStep(), "sessions")[1]
+
+
+def load_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all feeds loaded into a typed table each: feed, seq and time of every valid line."""
+    folder = new_work_dir(spark, "load-feeds")
+    lines = jobs.feed_stream(spark, data_dir, "feed_lines")
+    stream_feeds(lines, f"{folder}/tables", f"{folder}/quarantine", f"{folder}/checkpoint",
+                 on_error="drop").awaitTermination()
+    loaded = [read_loaded(spark, f"{folder}/tables", feed).select(F.lit(feed).alias("feed"), "seq", "ts")
+              for feed in FEED_KINDS]
+    return reduce(DataFrame.unionByName, loaded)
+
+
 def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current top five URLs per 10 min window sliding by 5 s, late lines included."""
     return _run(spark, data_dir, "access_log", jobs.HotUrlsStep(), "hot-urls")[1]
@@ -163,7 +183,42 @@ SELECT window_end, rank, url, cnt FROM (
 WHERE rank <= 5
 """
 
+VISITOR_SESSIONS_JOB_SQL = """
+WITH o AS (
+  SELECT *, coalesce(epoch_s - lag(epoch_s) OVER w > 1800, true)::INTEGER AS opens
+  FROM behavior_log WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s)),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY epoch_s) AS visit FROM o)
+SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS session_start,
+       make_timestamp(max(epoch_s) * 1000000) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE behavior = 'pv') AS views, count(*) FILTER (WHERE behavior = 'buy') AS purchases
+FROM v GROUP BY user_id, visit
+"""
+
+# Field layouts: how many fields a feed's lines have, which of them are whole numbers, and
+# which number must fit 32 bits (0: none).
+LOAD_FEEDS_JOB_SQL = r"""
+WITH layout(feed, fields, numbers, small) AS (VALUES
+  ('behavior_log', 5, [1, 2, 3, 5], 3), ('ad_clicks', 5, [1, 2, 5], 0), ('login_events', 4, [1, 4], 0),
+  ('order_events', 4, [1, 4], 0), ('receipts', 3, [3], 0)),
+lines AS (SELECT DISTINCT seq, feed, line FROM feed_lines),
+split AS (
+  SELECT seq, feed, f, try_cast(f[fields] AS BIGINT) AS es FROM (
+    SELECT *, string_split(line, ',') AS f FROM lines JOIN layout USING (feed))
+  WHERE len(f) = fields
+    AND len(list_filter(numbers, lambda k: regexp_full_match(f[k], '-?[0-9]+')
+                        AND try_cast(f[k] AS BIGINT) IS NOT NULL)) = len(numbers)
+    AND (small = 0 OR try_cast(f[small] AS INTEGER) IS NOT NULL)),
+log AS (
+  SELECT seq, feed, try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS ts
+  FROM (SELECT *, string_split(line, ' ') AS f FROM lines WHERE feed = 'access_log')
+  WHERE len(f) >= 7 AND regexp_full_match(f[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT feed, seq, make_timestamp(es * 1000000) AS ts FROM split WHERE abs(es) <= 9223372036854
+UNION ALL SELECT feed, seq, ts FROM log WHERE ts IS NOT NULL
+"""
+
 REFERENCE_SQL = {
+    "visitor_sessions_job": VISITOR_SESSIONS_JOB_SQL,
+    "load_feeds_job": LOAD_FEEDS_JOB_SQL,
     "page_views_job": PAGE_VIEWS_JOB_SQL,
     "page_views_salted_job": PAGE_VIEWS_JOB_SQL,
     "unique_visitors_job": UNIQUE_VISITORS_JOB_SQL,

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources import ingest
@@ -60,3 +61,43 @@ def stream_lines(lines: DataFrame, kind: str, table: str, quarantine: str, check
 
     return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def _parsed(lines: DataFrame, feed: str) -> DataFrame:
+    return PARSERS[ingest.FEED_KINDS[feed]](lines, text_col="line", keep=("seq",), on_error="drop")
+
+
+def stream_feeds(lines: DataFrame, tables: str, quarantine: str, checkpoint: str, on_error: str = "fail",
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Load a stream of lines of all feeds (seq, feed, line) into one typed table per feed, ``tables/<feed>``.
+
+    Each line is loaded once, however often it is sent: the checkpoint remembers every
+    ``seq`` it has seen, and a batch that is tried again replaces what it wrote. A malformed
+    line, or one of an unknown feed, stops the stream before its batch is written; with
+    ``on_error='drop'`` such lines go to ``quarantine`` instead.
+    """
+    if on_error not in ("fail", "drop"):
+        raise ValueError("on_error must be 'fail' or 'drop'")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("valid", ingest.is_valid_line()).persist()
+        try:
+            refused = batch.where("NOT valid").drop("valid")
+            if on_error == "drop":
+                refused.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            elif first := refused.orderBy("seq").first():
+                raise ValueError(f"malformed line {first.seq} of feed {first.feed}: {first.line}")
+            for feed in ingest.FEED_KINDS:
+                _parsed(batch.where((F.col("feed") == feed) & F.col("valid")), feed).write.mode(
+                    "overwrite").parquet(f"{tables}/{feed}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return (lines.select("seq", "feed", "line").dropDuplicates(["seq"]).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_loaded(spark: SparkSession, tables: str, feed: str) -> DataFrame:
+    """The typed table of a feed that :func:`stream_feeds` wrote."""
+    schema = _parsed(spark.createDataFrame([], "seq long, line string"), feed).schema
+    return spark.read.schema(schema).parquet(f"{tables}/{feed}").select(*schema.fieldNames())

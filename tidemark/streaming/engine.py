@@ -51,8 +51,8 @@ class JobTables:
             writer = writer.partitionBy(split_by)
         writer.parquet(f"{self.path(name)}/batch_id={batch_id}")
 
-    def _read(self, name: str, schema: StructType, batches: list[int] | None = None) -> DataFrame | None:
-        """A table, or only these batches of it; None if there is no such folder."""
+    def _read(self, name: str, schema: StructType, batches: list[int] | list[str] | None = None) -> DataFrame | None:
+        """A table, or only these batches (or parts of batches) of it; None if there is no such folder."""
         paths = [self.path(name)] if batches is None else [
             f"{self.path(name)}/batch_id={b}" for b in batches]
         try:
@@ -63,7 +63,7 @@ class JobTables:
             return None
         return rows.select(*schema.fieldNames())
 
-    def _kept(self, name: str, schema: StructType, batches: list[int]) -> DataFrame:
+    def _kept(self, name: str, schema: StructType, batches: list[int] | list[str]) -> DataFrame:
         """Batches that must be there: state that is gone stops the job instead of counting as empty."""
         rows = self._read(name, schema, batches)
         if rows is None:
@@ -92,6 +92,25 @@ class JobTables:
                 rows = rows.unionByName(end.withColumn("batch_id", F.lit(last + 1).cast("long")))
         return rows
 
+    def write_days(self, name: str, batch_id: int, rows: DataFrame) -> None:
+        """Write whole new versions of the days in ``rows``, which are read more than once."""
+        self.write(name, batch_id, rows, "day")
+        self.write(f"{name}_days", batch_id, rows.select("day").distinct())
+
+    def read_days(self, name: str, schema: StructType, before: int | None = None,
+                  days: DataFrame | None = None) -> DataFrame:
+        """The newest version of each day that batches wrote with :meth:`write_days`, or of ``days`` only.
+
+        The driver holds one row per day; only the folders of the versions asked for are read.
+        """
+        versions = self.read_all(f"{name}_days", StructType([schema["day"]]), before)
+        if days is not None:
+            versions = versions.join(days, "day", "left_semi")
+        newest = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id")).collect()
+        if not newest:
+            return self.spark.createDataFrame([], schema)
+        return self._kept(name, schema, [f"{v.batch_id}/day={v.day}" for v in newest])
+
     def _done(self, before: int | None = None) -> list[tuple[int, int | None]]:
         """Id and high mark of each done batch, in order."""
         progress = self._read("progress", _PROGRESS)

@@ -36,6 +36,7 @@ from tidemark.operators.orders import (
     reconcile_payments,
 )
 from tidemark.operators.ranking import top_n
+from tidemark.operators.sessions import merge_sessions, session_parts
 from tidemark.operators.traffic import is_page_view
 from tidemark.operators.weblog import is_get
 from tidemark.sources.ingest import parse_access_log, rejected_lines
@@ -244,18 +245,10 @@ class AdClickProvinceStep(Step):
             ("user_id", LongType), ("ad_id", LongType), ("day", DateType), ("ts", TimestampType),
             ("seq", LongType), ("province", StringType), ("latest_before", TimestampType),
             ("n", IntegerType))
-        self.day_schema = _schema(("day", DateType))
         self.warn_schema = _schema(("user_id", LongType), ("ad_id", LongType), ("day", DateType),
                                    ("ts", TimestampType), ("message", StringType))
         self.count_schema = count_schema({"province": StringType()})
 
-    def _first_clicks(self, tables, days, batch_id):
-        """The state of these days before the batch."""
-        versions = (tables.read_all("days", self.day_schema, before=batch_id).join(days, "day", "left_semi")
-                    .groupBy("day").agg(F.max("batch_id").alias("batch_id")))
-        return (tables.read_all("clicks", self.click_schema, before=batch_id)
-                .join(F.broadcast(versions), ["day", "batch_id"], "left_semi").drop("batch_id"))
-
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
         fields = self.click_schema.fieldNames()
         clicks = (stamp_latest_before(batch, high_before).withColumn("day", local_day("ts", self.tz))
@@ -264,7 +257,8 @@ class AdClickProvinceStep(Step):
         limit, passing = warning_number(self.max_clicks), passing_limit(self.max_clicks)
         order = Window.partitionBy(*self.KEYS).orderBy("ts", "seq", F.col("n").asc_nulls_last())
         # As many old clicks as the quota can be displaced, by as many new ones.
-        numbered = (clicks.unionByName(self._first_clicks(tables, days, batch_id))
+        earlier = tables.read_days("clicks", self.click_schema, batch_id, days)
+        numbered = (clicks.unionByName(earlier)
                     .withColumn("now", F.row_number().over(order)).where(F.col("now") <= 2 * limit).persist())
         try:
             def counts(rows, sign):
@@ -275,8 +269,7 @@ class AdClickProvinceStep(Step):
             displaced = numbered.where((F.col("n") <= passing) & (F.col("now") > passing))
             tables.write("changes", batch_id, counts(added, 1).unionByName(counts(displaced, -1)))
             kept = numbered.where(F.col("now") <= limit).withColumn("n", F.col("now")).select(*fields)
-            tables.write("clicks", batch_id, kept, "day")
-            tables.write("days", batch_id, days)
+            tables.write_days("clicks", batch_id, kept)
             tables.write("blacklist", batch_id, kept.where(F.col("n") == limit).select(
                 *self.KEYS, "ts", F.format_string(
                     "user %d clicked ad %d more than %d times in one day and is blacklisted for it",
@@ -298,6 +291,39 @@ class AdClickProvinceStep(Step):
         return latest_per_key(tables.read_all("blacklist", self.warn_schema), self.KEYS)
 
 
+class VisitorSessionsStep(Step):
+    """Each user's visits, split at pauses longer than ``gap``, however late events arrive.
+
+    The state holds visits cut at midnight, one version per day: a batch merges its events
+    into the days they fall on and replaces those days. A late event may so extend a visit
+    or join two. The end of the input joins visits across midnight into the published table.
+    """
+
+    def __init__(self, gap: str = "30 minutes"):
+        self.gap = gap
+        self.schema = _schema(
+            ("user_id", LongType), ("session_start", TimestampType), ("session_end", TimestampType),
+            ("events", LongType), ("views", LongType), ("purchases", LongType))
+        self.part_schema = StructType([*self.schema.fields, StructField("day", DateType())])
+
+    def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
+        fresh = session_parts(batch, self.gap).persist()
+        earlier = tables.read_days("parts", self.part_schema, batch_id, fresh.select("day").distinct())
+        merged = merge_sessions(fresh.unionByName(earlier), self.gap, "day").persist()
+        try:
+            tables.write_days("parts", batch_id, merged)
+        finally:
+            merged.unpersist()
+            fresh.unpersist()
+
+    def finish(self, tables, batch_id, prev_id, high_before):
+        parts = tables.read_days("parts", self.part_schema, before=batch_id)
+        tables.write("sessions", batch_id, merge_sessions(parts, self.gap).select(*self.schema.fieldNames()))
+
+    def result(self, tables):
+        return tables.read_end("sessions", self.schema)
+
+
 def run_job(spark: SparkSession, data_dir: str, feed: str, step: Step, work_dir: str,
             trigger: dict | None = None,
             options: dict[str, str] | None = None) -> tuple[JobTables, DataFrame]:
