@@ -124,7 +124,9 @@ def _with_burst_start(rows: DataFrame, key: str, span_us: int) -> DataFrame:
     span = F.lit(span_us)
     times = rows.groupBy(key, "segment", CHUNK, "us").agg(
         F.count(F.lit(1)).alias("failures"), F.min("stop_us").alias("stop_us"))
-    pieces = times.groupBy(key, "segment", CHUNK).agg(F.array_sort(F.collect_list("us")).alias("times"))
+    pieces = times.groupBy(key, "segment", CHUNK).agg(
+        F.array_sort(F.collect_list(F.struct("us", "failures", "stop_us"))).alias("points"))
+    pieces = pieces.withColumn("times", F.col("points.us"))
 
     def opened(start: Column, t: Column) -> Column:
         return F.when(t > start + span, t).otherwise(start)
@@ -147,14 +149,13 @@ def _with_burst_start(rows: DataFrame, key: str, span_us: int) -> DataFrame:
     reaching = chain.select(key, "segment", F.explode(F.aggregate("chain", zero, follow)["reach"]).alias("r")).select(
         key, "segment", f"r.{CHUNK}", "r.reaching")
     start = F.coalesce(F.col("reaching"), F.get("times", F.lit(0)))
-    bursts = F.aggregate("times", F.array(start), lambda found, t: F.when(
-        t > F.element_at(found, -1) + span, F.concat(found, F.array(t))).otherwise(found))
-    each = Window.partitionBy(key, "segment", CHUNK).orderBy("us", F.col("opens").desc())
-    opening = (pieces.join(reaching, [key, "segment", CHUNK], "left")
-               .select(key, "segment", CHUNK, F.explode(bursts).alias("us"), F.lit(True).alias("opens")))
-    return (times.withColumn("opens", F.lit(False)).unionByName(opening, allowMissingColumns=True)
-            .withColumn("first_us", F.last(F.when(F.col("opens"), F.col("us")), ignorenulls=True).over(each))
-            .where(~F.col("opens")).drop("opens"))
+    starts = F.aggregate("times", F.array(start), lambda found, t: F.concat(
+        found, F.array(opened(F.element_at(found, -1), t))))
+    # The first of the starts belongs to the burst before the first point.
+    joined = F.transform("points", lambda p, i: F.struct(p["us"], p["failures"], p["stop_us"], F.get(
+        F.col("starts"), i + 1).alias("first_us")))
+    return (pieces.join(reaching, [key, "segment", CHUNK], "left").withColumn("starts", starts)
+            .select(key, "segment", F.inline(joined).alias("us", "failures", "stop_us", "first_us")))
 
 
 def _bursts(times: DataFrame, key: str, span_us: int, min_failures: int) -> DataFrame:
