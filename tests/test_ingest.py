@@ -73,3 +73,31 @@ def test_load_and_stream_lines_quarantine_malformed(spark, scratch):
     query.awaitTermination()
     assert spark.read.parquet(os.path.join(scratch, "st")).count() == 2
     assert spark.read.parquet(os.path.join(scratch, "sq")).count() == 1
+
+
+def test_feeds_load_each_line_once_over_restarts(spark, scratch):
+    import os
+
+    from tidemark.sources.loading import read_loaded, stream_feeds
+
+    # Made-up lines: one is sent again in a later file, two are malformed, one has no known feed.
+    first = [(1, "receipts", "abc,wechat,100"), (2, "ad_clicks", "1,2,,,101"), (2, "ad_clicks", "1,2,,,101")]
+    later = [(1, "receipts", "abc,wechat,100"), (3, "receipts", "def,alipay,soon"), (4, "refunds", "abc,5"),
+             (5, "access_log", "10.0.0.7 - - 02/01/2024:10:05:03 +0000 GET /item/3"), (6, "receipts", None)]
+    src, tables, refused = (os.path.join(scratch, d) for d in ("in", "tables", "quarantine"))
+    schema = "seq long, feed string, line string"
+
+    def run(rows, **options):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        stream_feeds(spark.readStream.schema(schema).parquet(src), tables, refused,
+                     os.path.join(scratch, "checkpoint"), **options).awaitTermination()
+
+    run(first)
+    with pytest.raises(PySparkException, match="malformed line 3"):
+        run(later)
+    assert read_loaded(spark, tables, "access_log").count() == 0
+    run([(7, "receipts", ",,-5")], on_error="drop")
+    assert sorted((r.seq, r.tx_id) for r in read_loaded(spark, tables, "receipts").collect()) == [(1, "abc"), (7, "")]
+    assert [r.user_id for r in read_loaded(spark, tables, "ad_clicks").collect()] == [1]
+    assert read_loaded(spark, tables, "access_log").count() == 1
+    assert sorted(r.seq for r in spark.read.parquet(refused).collect()) == [3, 4, 6]

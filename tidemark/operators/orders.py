@@ -53,52 +53,47 @@ def order_timeouts(orders: DataFrame, within: str = "15 minutes") -> DataFrame:
         F.when(paid, F.col("next_pay")).otherwise(deadline).alias("ts"))
 
 
-def payment_outcomes(orders: DataFrame, within: str = "15 minutes") -> DataFrame:
-    """order_payment_status with the paying row's details kept:
-    order_id, status, ts, tx_id, seq (tx_id and seq are null on 'timeout').
-
-    Aggregates and joins only: the first create per order, then the first
-    eligible pay per order, are ``min(struct)`` aggregates (combined before the
-    shuffle), and pays are labelled by joining those one-row-per-order tables
-    back, which adaptive execution can split when one order is huge. Copies of
-    the paying row become one 'paid' row and 'unexpected_pay' for the rest.
+def _settled_orders(orders: DataFrame, within_us: int) -> DataFrame:
+    """One row per order: order_id, opened (first create), first_pay, pays, paying.
+
+    ``opened`` and ``first_pay`` are (ts, seq) structs, ``pays`` counts payments. ``paying`` is
+    the first payment up to the first create's deadline, (ts, seq, tx_id, copies), null when
+    the order timed out or was never created. Only aggregates, which combine rows before
+    the shuffle, and one join, which adaptive execution splits when one order is huge.
     """
-    within_us = to_micros(within)
-    rows = orders.select("order_id", "seq", "ts", "event_type", "tx_id")
-    opened = (rows.where(_is("create")).groupBy("order_id")
-              .agg(F.min(F.struct("ts", "seq")).alias("opened")))
-    pays = rows.where(_is("pay")).join(opened, "order_id", "left")
+    firsts = orders.groupBy("order_id").agg(
+        F.min(F.when(_is("create"), F.struct("ts", "seq"))).alias("opened"),
+        F.min(F.when(_is("pay"), F.struct("ts", "seq"))).alias("first_pay"),
+        F.count(F.when(_is("pay"), F.lit(1))).alias("pays"))
     deadline_us = F.unix_micros(F.col("opened.ts")) + F.lit(within_us)
-    eligible = (F.col("opened").isNotNull() & (F.struct("ts", "seq") > F.col("opened"))
-                & (F.unix_micros(F.col("ts")) <= deadline_us))
-    paying = (pays.where(eligible).groupBy("order_id")
-              .agg(F.min(F.struct("ts", "seq", "tx_id")).alias("k")))
-    labelled = pays.join(paying, "order_id", "left")
-    is_paying = F.coalesce((F.col("ts") == F.col("k.ts")) & (F.col("seq") == F.col("k.seq")),
-                           F.lit(False))
-    others = labelled.where(~is_paying).select(
-        "order_id", F.lit("unexpected_pay").alias("status"), "ts", "tx_id", "seq")
-    copies = (labelled.where(is_paying).groupBy("order_id", "k")
-              .agg(F.count(F.lit(1)).alias("n")))
-    settled = copies.select(
-        "order_id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i"), "k").select(
-        "order_id",
-        F.when(F.col("i") == 1, F.lit("paid")).otherwise(F.lit("unexpected_pay")).alias("status"),
-        F.col("k.ts").alias("ts"), F.col("k.tx_id").alias("tx_id"), F.col("k.seq").alias("seq"))
-    timeouts = (opened.join(paying, "order_id", "left_anti")
-                .select("order_id", F.lit("timeout").alias("status"),
-                        F.timestamp_micros(F.unix_micros(F.col("opened.ts")) + F.lit(within_us))
-                        .alias("ts"),
-                        F.lit(None).cast("string").alias("tx_id"),
-                        F.lit(None).cast("long").alias("seq")))
-    return others.unionByName(settled).unionByName(timeouts)
+    in_time = (F.struct("ts", "seq") > F.col("opened")) & (F.unix_micros(F.col("ts")) <= deadline_us)
+    paying = (orders.where(_is("pay")).groupBy("order_id", "ts", "seq", "tx_id")
+              .agg(F.count(F.lit(1)).cast("int").alias("copies"))
+              .join(firsts.where("opened IS NOT NULL").select("order_id", "opened"), "order_id").where(in_time)
+              .groupBy("order_id").agg(F.min(F.struct("ts", "seq", "tx_id", "copies")).alias("paying")))
+    return firsts.join(paying, "order_id", "left")
 
 
 def order_payment_status(orders: DataFrame, within: str = "15 minutes") -> DataFrame:
     """Settle each order: 'paid' (a pay up to the first create's deadline),
     'timeout' (at the deadline), 'unexpected_pay' for every other pay:
-    order_id, status, ts. A late-paid order gives a timeout and an unexpected pay."""
-    return payment_outcomes(orders, within).select("order_id", "status", "ts")
+    order_id, status, ts. A late-paid order gives a timeout and an unexpected pay.
+
+    Copies of the paying row become one 'paid' row and 'unexpected_pay' for the rest.
+    """
+    within_us = to_micros(within)
+    settled = _settled_orders(orders, within_us)
+    paying = settled.select("order_id", "paying")
+    others = (orders.where(_is("pay")).join(paying, "order_id", "left")
+              .where(F.col("paying").isNull() | (F.struct("ts", "seq") != F.struct("paying.ts", "paying.seq")))
+              .select("order_id", F.lit("unexpected_pay").alias("status"), "ts"))
+    paid = F.transform(F.sequence(F.lit(1), F.col("paying.copies")), lambda i: F.struct(
+        F.when(i == 1, F.lit("paid")).otherwise(F.lit("unexpected_pay")).alias("status"),
+        F.col("paying.ts").alias("ts")))
+    timeout = F.array(F.struct(F.lit("timeout").alias("status"), F.timestamp_micros(
+        F.unix_micros(F.col("opened.ts")) + F.lit(within_us)).alias("ts")))
+    return others.unionByName(settled.where("opened IS NOT NULL").select(
+        "order_id", F.inline(F.when(F.col("paying").isNull(), timeout).otherwise(paid))))
 
 
 def payments(orders: DataFrame) -> DataFrame:
@@ -164,26 +159,19 @@ def order_lifecycle(orders: DataFrame, receipts: DataFrame, within: str = "15 mi
                     before: str = "3 seconds", after: str = "5 seconds") -> DataFrame:
     """One row per order: order_id, created_ts, first_pay_ts, outcome,
     unexpected_pays, pay_tx_id, receipt_status."""
-    first_rows = orders.groupBy("order_id").agg(
-        F.min(F.when(_is("create"), F.struct("ts", "seq"))).alias("c"),
-        F.min(F.when(_is("pay"), F.struct("ts", "seq"))).alias("p"))
-    outcome = payment_outcomes(orders, within).groupBy("order_id").agg(
-        F.max(F.when(F.col("status") == "paid", F.lit("paid"))
-              .when(F.col("status") == "timeout", F.lit("timeout"))).alias("outcome"),
-        F.count(F.when(F.col("status") == "unexpected_pay", F.lit(1))).alias("unexpected_pays"),
-        F.max(F.when(F.col("status") == "paid", F.col("tx_id"))).alias("pay_tx_id"))
+    paid = F.col("paying").isNotNull()
+    life = _settled_orders(orders, to_micros(within)).select(
+        "order_id", F.col("opened.ts").alias("created_ts"), F.col("first_pay.ts").alias("first_pay_ts"),
+        F.when(paid, F.lit("paid")).when(F.col("opened").isNotNull(), F.lit("timeout")).alias("outcome"),
+        (F.col("pays") - paid.cast("long")).alias("unexpected_pays"), F.col("paying.tx_id").alias("pay_tx_id"))
     settled = (reconcile_payments(orders, receipts, before, after)
                .where(F.col("status") != "receipt_without_pay")
-               .select(F.col("tx_id").alias("pay_tx_id"), F.col("status").alias("receipt_status")))
-    return (first_rows.join(outcome, "order_id", "left")
-            .join(settled, "pay_tx_id", "left")
-            .select("order_id", F.col("c.ts").alias("created_ts"),
-                    F.col("p.ts").alias("first_pay_ts"), "outcome",
-                    F.coalesce(F.col("unexpected_pays"), F.lit(0)).cast("long")
-                    .alias("unexpected_pays"),
-                    "pay_tx_id",
-                    F.when(F.col("pay_tx_id").isNotNull(), F.col("receipt_status"))
-                    .alias("receipt_status")))
+               .select(F.col("tx_id").alias("tx_key"), F.col("status").alias("receipt_status")))
+    # Orders without a transaction are spread by their own number instead of sharing one key.
+    has_tx = F.coalesce(F.col("pay_tx_id") != F.lit(""), F.lit(False))
+    return (life.withColumn("tx_key", F.when(has_tx, F.col("pay_tx_id")).otherwise(F.col("order_id").cast("string")))
+            .join(settled, "tx_key", "left")
+            .withColumn("receipt_status", F.when(has_tx, F.col("receipt_status"))).drop("tx_key"))
 
 
 def payment_funnel_hourly(orders: DataFrame, receipts: DataFrame, within: str = "15 minutes",
