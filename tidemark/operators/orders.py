@@ -126,14 +126,20 @@ def reconcile_payments(orders: DataFrame, receipts: DataFrame, before: str = "3
     (partial before the shuffle). A kept pair inside the band matches; otherwise
     each kept side gives its own unmatched row.
     """
-    pays = (payments(orders).groupBy("tx_id")
-            .agg(F.min(F.struct("ts", "seq", "order_id")).alias("p"))
-            .select("tx_id", F.col("p.order_id").alias("order_id"), F.col("p.ts").alias("pay_ts")))
-    recs = (receipts.groupBy("tx_id")
-            .agg(F.min(F.struct("ts", "seq", "pay_channel")).alias("r"))
-            .select("tx_id", F.col("r.pay_channel").alias("pay_channel"),
-                    F.col("r.ts").alias("receipt_ts")))
-    joined = pays.join(recs, "tx_id", "full_outer")
+    pays = payments(orders).groupBy("tx_id").agg(F.min(F.struct("ts", "seq", "order_id")).alias("pay"))
+    recs = receipts.groupBy("tx_id").agg(F.min(F.struct("ts", "seq", "pay_channel")).alias("receipt"))
+    return settle_transactions(pays.join(recs, "tx_id", "full_outer"), before, after)
+
+
+def settle_transactions(firsts: DataFrame, before: str, after: str) -> DataFrame:
+    """Outcomes, as in :func:`reconcile_payments`, of transactions given by their first rows.
+
+    ``firsts`` has tx_id, ``pay`` (ts, seq, order_id) and ``receipt`` (ts, seq, pay_channel);
+    a side that has no row is null.
+    """
+    joined = firsts.select(
+        "tx_id", F.col("pay.order_id").alias("order_id"), F.col("pay.ts").alias("pay_ts"),
+        F.col("receipt.pay_channel").alias("pay_channel"), F.col("receipt.ts").alias("receipt_ts"))
     matched = F.coalesce(_band("pay_ts", "receipt_ts", before, after), F.lit(False))
     null_ts, null_str, null_id = (F.lit(None).cast("timestamp"), F.lit(None).cast("string"),
                                   F.lit(None).cast("long"))

@@ -272,7 +272,7 @@ def order_receipt_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_receipt_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction settled once from the payment and receipt streams."""
     stream = jobs.payments_and_receipts(spark, data_dir)
-    return jobs.run_stream(spark, stream, jobs.receipt_reconcile_step(),
+    return jobs.run_stream(spark, stream, jobs.ReceiptReconcileStep(),
                            new_work_dir(spark, "receipt-reconcile"))[1]
 
 

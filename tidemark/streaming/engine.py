@@ -93,23 +93,27 @@ class JobTables:
         return rows
 
     def write_days(self, name: str, batch_id: int, rows: DataFrame) -> None:
-        """Write whole new versions of the days in ``rows``, which are read more than once."""
+        """Write versions of (or additions to) the days in ``rows``, which are read more than once."""
         self.write(name, batch_id, rows, "day")
         self.write(f"{name}_days", batch_id, rows.select("day").distinct())
 
     def read_days(self, name: str, schema: StructType, before: int | None = None,
-                  days: DataFrame | None = None) -> DataFrame:
+                  days: DataFrame | None = None, newest: bool = True) -> DataFrame:
         """The newest version of each day that batches wrote with :meth:`write_days`, or of ``days`` only.
 
-        The driver holds one row per day; only the folders of the versions asked for are read.
+        With ``newest=False`` batches added to the days instead of replacing them, and all
+        that they wrote is returned. The driver holds one row per day (or addition to it);
+        only the folders asked for are read.
         """
         versions = self.read_all(f"{name}_days", StructType([schema["day"]]), before)
         if days is not None:
             versions = versions.join(days, "day", "left_semi")
-        newest = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id")).collect()
-        if not newest:
+        if newest:
+            versions = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+        found = versions.collect()
+        if not found:
             return self.spark.createDataFrame([], schema)
-        return self._kept(name, schema, [f"{v.batch_id}/day={v.day}" for v in newest])
+        return self._kept(name, schema, [f"{v.batch_id}/day={v.day}" for v in found])
 
     def _done(self, before: int | None = None) -> list[tuple[int, int | None]]:
         """Id and high mark of each done batch, in order."""
@@ -160,9 +164,16 @@ class Step:
 
     ``apply(tables, batch, batch_id, prev_id, high_before_us, high_after_us)``
     handles one micro-batch; ``finish`` closes everything at the end of a
-    bounded input. ``result(tables)`` is the job's final output.
+    bounded input. ``result(tables)`` is the job's final output. A step that keeps
+    state in Spark's own state store adds its stateful operators in ``prepare``;
+    batches then hold what changed, in ``output_mode``.
     """
 
+    output_mode = "append"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
     def apply(self, tables: JobTables, batch: DataFrame, batch_id: int, prev_id: int | None,
               high_before: int | None, high_after: int | None) -> None:
         raise NotImplementedError
@@ -213,7 +224,8 @@ def run_to_end(stream: DataFrame, tables: JobTables, step: Step, ts: str = "ts",
     has arrived, its batches follow the last one, and the earlier close no longer
     counts.
     """
-    writer = (stream.writeStream.foreachBatch(run_step(tables, step, ts))
+    writer = (step.prepare(stream).writeStream.foreachBatch(run_step(tables, step, ts))
+              .outputMode(step.output_mode)
               .option("checkpointLocation", tables.path("checkpoint"))
               .trigger(**(trigger or {"availableNow": True})))
     if name:

@@ -33,7 +33,7 @@ from tidemark.operators.marketing import not_uninstall, passing_limit, warning_n
 from tidemark.operators.orders import (
     order_payment_status,
     order_timeouts,
-    reconcile_payments,
+    settle_transactions,
 )
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sessions import merge_sessions, session_parts
@@ -41,8 +41,8 @@ from tidemark.operators.traffic import is_page_view
 from tidemark.operators.weblog import is_get
 from tidemark.sources.ingest import parse_access_log, rejected_lines
 from tidemark.sources.tables import FEED_SCHEMAS, feed_path
-from tidemark.streaming.engine import JobTables, Step, run_to_end
-from tidemark.streaming.keyed import KeyedRecompute
+from tidemark.streaming.engine import END_OF_INPUT_US, JobTables, Step, run_to_end
+from tidemark.streaming.keyed import KeyedRecompute, KeyedResults, matching
 from tidemark.streaming.windowed import (
     ClosingWindowCounts,
     DistinctPerWindow,
@@ -343,9 +343,6 @@ _LOGIN_ROWS = _schema(("seq", LongType), ("user_id", LongType), ("ip", StringTyp
                       ("event_type", StringType), ("epoch_s", LongType), ("ts", TimestampType))
 _ORDER_ROWS = _schema(("seq", LongType), ("order_id", LongType), ("event_type", StringType),
                       ("tx_id", StringType), ("epoch_s", LongType), ("ts", TimestampType))
-_PAYMENT_ROWS = _schema(("side", StringType), ("seq", LongType), ("tx_id", StringType),
-                        ("order_id", LongType), ("event_type", StringType),
-                        ("pay_channel", StringType), ("ts", TimestampType))
 _ALERT = _schema(("user_id", LongType), ("first_ts", TimestampType), ("last_ts", TimestampType),
                  ("failures", LongType))
 
@@ -356,7 +353,7 @@ def login_bursts_step(span: str = "2 seconds", min_failures: int = 2):
     span_us = to_micros(span)
     return KeyedRecompute(
         ["user_id"], _LOGIN_ROWS, _ALERT,
-        lambda rows: login_failure_bursts(rows, span, min_failures),
+        lambda rows: login_failure_bursts(rows, span, min_failures), reach=span, at="first_ts",
         # A burst is final once event time has passed its deadline.
         ready=lambda high: epoch_micros("first_ts") + F.lit(span_us) < F.unix_micros(high))
 
@@ -367,14 +364,14 @@ def login_pairs_step(max_gap: str = "2 seconds"):
     result = _schema(("user_id", LongType), ("first_seq", LongType), ("first_ts", TimestampType),
                      ("last_seq", LongType), ("last_ts", TimestampType))
     return KeyedRecompute(["user_id"], _LOGIN_ROWS, result,
-                          lambda rows: login_failure_pairs(rows, max_gap))
+                          lambda rows: login_failure_pairs(rows, max_gap), reach=max_gap, at="first_ts")
 
 
 def login_pattern_step(times: int = 2, within: str = "5 seconds"):
     """Runs of ``times`` successive failures within ``within`` per account."""
 
     return KeyedRecompute(["user_id"], _LOGIN_ROWS, _ALERT,
-                          lambda rows: consecutive_failures(rows, times, within))
+                          lambda rows: consecutive_failures(rows, times, within), reach=within, at="first_ts")
 
 
 def order_timeout_pattern_step(within: str = "15 minutes"):
@@ -383,7 +380,7 @@ def order_timeout_pattern_step(within: str = "15 minutes"):
     result = _schema(("order_id", LongType), ("create_ts", TimestampType), ("status", StringType),
                      ("ts", TimestampType))
     return KeyedRecompute(["order_id"], _ORDER_ROWS, result,
-                          lambda rows: order_timeouts(rows, within),
+                          lambda rows: order_timeouts(rows, within), reach=within, at="create_ts",
                           ready=lambda high: (F.col("status") != "timeout") | (F.col("ts") < high),
                           split_by="status")
 
@@ -410,31 +407,52 @@ def payments_and_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(None).cast("string").alias("event_type"), "pay_channel", "ts"))
 
 
-def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    pays = rows.where(F.col("side") == "pay").select("seq", "tx_id", "order_id", "event_type", "ts")
-    recs = rows.where(F.col("side") == "receipt").select("seq", "tx_id", "pay_channel", "ts")
-    return pays, recs
+class ReceiptReconcileStep(KeyedResults):
+    """Each transaction settled once as matched or unmatched on one side.
 
+    Spark's state store holds the first payment and the first receipt of each
+    transaction; a batch gets those of the transactions that its rows belong to.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, before: str = "3 seconds", after: str = "5 seconds"):
+        self.band = before, after
+        self.first_schema = StructType([
+            StructField("tx_id", StringType()),
+            StructField("pay", _schema(("ts", TimestampType), ("seq", LongType), ("order_id", LongType))),
+            StructField("receipt", _schema(("ts", TimestampType), ("seq", LongType),
+                                           ("pay_channel", StringType)))])
+        result = _schema(("tx_id", StringType), ("order_id", LongType), ("pay_ts", TimestampType),
+                         ("pay_channel", StringType), ("receipt_ts", TimestampType), ("status", StringType))
+
+        def ready(high):
+            last_receipt = epoch_micros("pay_ts") + F.lit(to_micros(after))
+            last_pay = epoch_micros("receipt_ts") + F.lit(to_micros(before))
+            return (F.when(F.col("status") == "pay_without_receipt", last_receipt < F.unix_micros(high))
+                    .when(F.col("status") == "receipt_without_pay", last_pay < F.unix_micros(high)))
 
-def receipt_reconcile_step(before: str = "3 seconds", after: str = "5 seconds"):
-    """Each transaction settled once as matched or unmatched on one side."""
+        super().__init__(_schema(("tx_id", StringType)), result, ready=ready, split_by="status")
 
-    result = _schema(("tx_id", StringType), ("order_id", LongType), ("pay_ts", TimestampType),
-                     ("pay_channel", StringType), ("receipt_ts", TimestampType),
-                     ("status", StringType))
-    after_us, before_us = to_micros(after), to_micros(before)
+    def prepare(self, stream):
+        def first(side, column):
+            return F.min(F.when(F.col("side") == side, F.struct("ts", "seq", column)))
 
-    def ready(high):
-        high_us = F.unix_micros(high)
-        return ((F.col("status") == "matched")
-                | ((F.col("status") == "pay_without_receipt")
-                   & (epoch_micros("pay_ts") + F.lit(after_us) < high_us))
-                | ((F.col("status") == "receipt_without_pay")
-                   & (epoch_micros("receipt_ts") + F.lit(before_us) < high_us)))
+        return stream.groupBy("tx_id").agg(
+            first("pay", "order_id").alias("pay"), first("receipt", "pay_channel").alias("receipt"),
+            F.max("ts").alias("ts"))
 
-    return KeyedRecompute(["tx_id"], _PAYMENT_ROWS, result,
-                          lambda rows: reconcile_payments(*_sides(rows), before, after),
-                          ready=ready, split_by="status")
+    def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
+        changed = batch.select(*self.first_schema.fieldNames())
+        waiting = matching(tables.read_batch("waiting", prev_id, self.first_schema), changed, self.keys, "left_anti")
+        firsts = changed.unionByName(waiting)
+        self.publish(tables, batch_id, firsts, settle_transactions(firsts, *self.band), high_after)
+        pending = tables.read_batch("pending", batch_id, self.unit_schema)
+        tables.write("waiting", batch_id, matching(firsts, pending, self.keys))
+
+    def finish(self, tables, batch_id, prev_id, high_before):
+        firsts = tables.read_batch("waiting", prev_id, self.first_schema)
+        self.publish(tables, batch_id, firsts, settle_transactions(firsts, *self.band), END_OF_INPUT_US)
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, step: Step, work_dir: str,
