@@ -34,6 +34,12 @@ _BATCH = StructField("batch_id", LongType())
 _PROGRESS = StructType([StructField("high_us", LongType()), _BATCH])
 
 
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer removes from plans; it starts no Python worker."""
+    return spark.range(1).where(F.lit(False)).select(
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
 class JobTables:
     """The Parquet tables of one job below its work folder."""
 
@@ -74,7 +80,7 @@ class JobTables:
     def read_batch(self, name: str, batch_id: int | None, schema: StructType) -> DataFrame:
         """One batch's version of a table (empty before a job's first batch)."""
         if batch_id is None:
-            return self.spark.createDataFrame([], schema)
+            return empty(self.spark, schema)
         return self._kept(name, schema, [batch_id])
 
     def read_all(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -84,7 +90,7 @@ class JobTables:
         """
         full = StructType([*schema.fields, _BATCH])
         batches = [b for b, _ in self._done(before)]
-        rows = self._kept(name, full, batches) if batches else self.spark.createDataFrame([], full)
+        rows = self._kept(name, full, batches) if batches else empty(self.spark, full)
         if before is None:
             end = self.read_end(name, schema)
             last = batches[-1] if batches else -1
@@ -112,7 +118,7 @@ class JobTables:
             versions = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
         found = versions.collect()
         if not found:
-            return self.spark.createDataFrame([], schema)
+            return empty(self.spark, schema)
         return self._kept(name, schema, [f"{v.batch_id}/day={v.day}" for v in found])
 
     def _done(self, before: int | None = None) -> list[tuple[int, int | None]]:
@@ -128,7 +134,7 @@ class JobTables:
         return done[-1] if done else (None, None)
 
     def mark_done(self, batch_id: int, high_us: int | None) -> None:
-        row = self.spark.createDataFrame([(high_us,)], "high_us long")
+        row = self.spark.range(0, 1, 1, 1).select(F.lit(high_us).cast("long").alias("high_us"))
         self.write("progress", batch_id, row)
 
     def _end(self) -> EndTables:

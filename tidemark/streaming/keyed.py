@@ -144,8 +144,12 @@ class KeyedRecompute(KeyedResults):
                                        newest=False)
             if fresh is not None:
                 history = history.unionByName(fresh)
-            results = self.rule(matching(history, affected, self.units).select(*self.names))
-            self.publish(tables, batch_id, affected.select(*self.units).distinct(), results, high_us)
+            # Rules read their rows several times.
+            rows = matching(history, affected, self.units).select(*self.names).persist()
+            try:
+                self.publish(tables, batch_id, affected.select(*self.units).distinct(), self.rule(rows), high_us)
+            finally:
+                rows.unpersist()
         finally:
             affected.unpersist()
 
