@@ -123,6 +123,21 @@ def test_sketches_estimate_likeness_and_containment(spark):
     assert rows[1]["like"] == rows[2]["like"] == 1
 
 
+def test_sketches_of_repeated_lines(spark):
+    rnd = random.Random(9)
+    pairs, exact = [], []
+    for _ in range(20):
+        line = words(rnd, 60).split()
+        near = [*line[:50], "changed", *line[51:]]
+        pairs.append((" ".join(line * 100), " ".join(near * 100)))
+        a, b = ({tuple((own * 2)[i:i + 5]) for i in range(60)} for own in (line, near))
+        exact.append(len(a & b) / len(a | b))
+    rows = with_sketch(with_sketch(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y").select(
+        F.size("x").alias("kept"), likeness("x", "y").alias("like")).collect()
+    assert min(r.kept for r in rows) >= 24
+    assert np.mean([abs(r.like - e) for r, e in zip(rows, exact)]) < 0.1
+
+
 def test_mixed_rows_follow_the_counts(odd):
     counts = {r.doc_id: r.times for r in mixed_counts(odd).collect() if r.doc_id is not None}
     rows = [r.doc_id for r in mixed(odd).collect()]

@@ -32,8 +32,8 @@ def _shingle_hashes(words: Column) -> Column:
 
 
 def _sketch(hashes: Column) -> Column:
-    low = F.filter(hashes, lambda h: h < _CUT)
-    return F.array_sort(F.array_distinct(F.when(F.size(low) >= LEAST, low).otherwise(hashes)))
+    low = F.array_distinct(F.filter(hashes, lambda h: h < _CUT))
+    return F.array_sort(F.when(F.size(low) >= LEAST, low).otherwise(F.array_distinct(hashes)))
 
 
 def _kept(sketch: Column) -> Column:
