@@ -213,3 +213,21 @@ def test_click_quota_state_carries_across_batches(spark, scratch):
     assert [(w.user_id, w.ad_id, int(w.ts.timestamp())) for w in warnings] == [(1, 7, day0 + 20 * 99)]
     batch = ad_clicks_by_province(with_event_time(spark.createDataFrame(rows, FEED_SCHEMAS["ad_clicks"])))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_many_earlier_clicks_displace_counted_ones(spark, scratch):
+    from tidemark.operators.marketing import ad_clicks_by_province
+
+    day0 = 1_772_409_600
+    rows = [(i, 1, 7, "mingan", "haiping", day0 + 1200 + i) for i in range(300)]
+    rows += [(300 + i, 1, 7, "beifeng", "haiping", day0 + i) for i in range(300)]
+    data = os.path.join(scratch, "data")
+    _write_parts(spark, data, "ad_clicks", rows, 2)
+    step = jobs.AdClickProvinceStep()
+    tables, result = jobs.run_job(spark, data, "ad_clicks", step, os.path.join(scratch, "job"),
+                                  options={"maxFilesPerTrigger": "1"})
+    assert [int(w.ts.timestamp()) for w in step.blacklist(tables).collect()] == [day0 + 99]
+    # The earlier clicks count only in windows that were still open when they came.
+    batch = ad_clicks_by_province(with_event_time(spark.createDataFrame(rows, FEED_SCHEMAS["ad_clicks"]))).where(
+        F.col("window_end") > F.timestamp_seconds(F.lit(day0 + 1499)))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))

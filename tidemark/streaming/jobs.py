@@ -256,10 +256,11 @@ class AdClickProvinceStep(Step):
         days = clicks.select("day").distinct()
         limit, passing = warning_number(self.max_clicks), passing_limit(self.max_clicks)
         order = Window.partitionBy(*self.KEYS).orderBy("ts", "seq", F.col("n").asc_nulls_last())
-        # As many old clicks as the quota can be displaced, by as many new ones.
+        # New clicks after a key's first ``limit`` new ones can't count or displace any. Old ones all stay,
+        # as each may have to be taken back.
+        first = clicks.withColumn("now", F.row_number().over(order)).where(F.col("now") <= limit).drop("now")
         earlier = tables.read_days("clicks", self.click_schema, batch_id, days)
-        numbered = (clicks.unionByName(earlier)
-                    .withColumn("now", F.row_number().over(order)).where(F.col("now") <= 2 * limit).persist())
+        numbered = first.unionByName(earlier).withColumn("now", F.row_number().over(order)).persist()
         try:
             def counts(rows, sign):
                 found = accepted_counts(rows, ["province"], "1 hour", "5 seconds", 0)
