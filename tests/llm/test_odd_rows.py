@@ -179,6 +179,13 @@ def test_license_passages_with_gaps(spark):
     assert not found[4].places
 
 
+def test_license_phrases_inside_longer_passages(spark):
+    rows = [(1, "Licensed under the Apache License, Version 2.0"), (2, "Licensed under the Apache License, version 3")]
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(p.label, p.first) for p in found[1].places] == [("apache-2", 3)] and found[1].score == 1
+    assert not found[2].places and found[2].score == 0.75
+
+
 def test_url_rules_and_disguises(spark):
     urls = [None, "no scheme", "http://a.NET/x", "http://a.net", "https://me@a.net:80/x", "http://ab.net.de/x",
             "http://b.org/fr/x?y", "http://example.com/./de/1", "x://net/#"]

@@ -52,10 +52,11 @@ class Match(NamedTuple):
 class LicenseAutomaton:
     """A suffix automaton of several word sequences; states know where in which template they end."""
 
-    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, str]):
+    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, str], least: int = 3):
         self.labels = [*phrases.values(), *templates.values()]
         self.sizes = [len(t.split()) for t in (*phrases, *templates)]
         self.phrases = len(phrases)
+        self.least = min(least, *self.sizes)
         vocabulary = sorted({w for t in (*phrases, *templates) for w in t.split()})
         hashes = split_words(pa.array(vocabulary)).hashes
         order = np.argsort(hashes)
@@ -82,6 +83,11 @@ class LicenseAutomaton:
         for state in reversed(by_length):
             for number, end in self.ends[state].items():
                 self.ends[self._link[state]].setdefault(number, end)
+        self._smallest = [min((self.sizes[n] for n in ends), default=1) for ends in self.ends]
+        self._shorter = [0.0] * len(self._next)
+        for state in by_length:
+            if (link := self._link[state]) > 0 and self._length[link] >= self.least:
+                self._shorter[state] = max(self._shorter[link], self._length[link] / self._smallest[link])
 
     def _add(self, length: int, link: int, follow: dict[int, int]) -> int:
         self._next.append(follow)
@@ -113,9 +119,10 @@ class LicenseAutomaton:
             self._link[new] = self._split(last, word)
         return new
 
-    def read(self, words: list[int], first: int, least: int) -> tuple[list[tuple[int, int]], list[Match]]:
-        """Places of phrases (start, number), and the runs of ``least`` or more words that end or break."""
-        places, runs, state, length = [], [], 0, 0
+    def read(self, words: list[int], first: int) -> tuple[list[tuple[int, int]], list[Match], float]:
+        """Places of phrases (start, number), the runs of ``least`` or more words that end or break, and
+        the largest share of a phrase or template that stands in one run, also inside a longer one."""
+        places, runs, share, state, length = [], [], 0.0, 0, 0
         for at, word in enumerate(words):
             before = Match(first + at - length, length, state)
             while state and word not in self._next[state]:
@@ -124,12 +131,14 @@ class LicenseAutomaton:
             if word in self._next[state]:
                 state = self._next[state][word]
                 length += 1
-            if length <= before.length and before.length >= least:
+            if length <= before.length and before.length >= self.least:
                 runs.append(before)
+            if length >= self.least:
+                share = max(share, length / self._smallest[state], self._shorter[state])
             places += [(first + at + 1 - self.sizes[n], n) for n in self.found[state] if self.sizes[n] <= length]
-        if length >= least:
+        if length >= self.least:
             runs.append(Match(first + len(words) - length, length, state))
-        return places, runs
+        return places, runs, share
 
     def spans(self, runs: list[Match], gap: int) -> Iterator[tuple[int, int, int, float]]:
         """Chains of runs of one template: number, first word, word after the last, covered share."""
@@ -158,7 +167,6 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
     has no words, an empty list of each, and score 0.
     """
     automaton = LicenseAutomaton(phrases, templates)
-    least = min(3, *automaton.sizes)
     place_type = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64())]))
     span_type = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("last", pa.int64()),
                                     ("share", pa.float64())]))
@@ -176,9 +184,12 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
                 sizes = np.diff(starts, append=len(index))
                 places: list[list] = [[] for _ in range(len(part))]
                 runs: list[list[Match]] = [[] for _ in range(len(part))]
-                for at, size in zip(starts[sizes >= least].tolist(), sizes[sizes >= least].tolist()):
+                shares = [0.0] * len(part)
+                long = sizes >= automaton.least
+                for at, size in zip(starts[long].tolist(), sizes[long].tolist()):
                     text = int(words.text[index[at]])
-                    found, new = automaton.read(word[at:at + size].tolist(), int(index[at] - begins[text]), least)
+                    found, new, share = automaton.read(word[at:at + size].tolist(), int(index[at] - begins[text]))
+                    shares[text] = max(shares[text], share)
                     places[text] += found
                     runs[text] += new
                 spans = [list(automaton.spans(r, gap)) if r else [] for r in runs]
@@ -188,7 +199,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
                     pa.array([[{"label": label[n], "first": a} for a, n in own] for own in places], place_type),
                     pa.array([[{"label": label[n], "first": a, "last": b - 1, "share": s}
                                for n, a, b, s in own if s >= covered] for own in spans], span_type),
-                    pa.array([min(1.0, max((s for *_, s in own), default=0.0)) for own in spans], pa.float64()),
+                    pa.array([min(1.0, max([share, *(s for *_, s in own)])) for own, share in zip(spans, shares)],
+                             pa.float64()),
                 ], ["doc_id", "n_words", "places", "spans", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(scan, (
