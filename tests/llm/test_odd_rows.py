@@ -15,7 +15,8 @@ from tidemark.llm.maxscore import best_matches, top_matches
 from tidemark.llm.mixing import mixed, mixed_counts
 from tidemark.llm.near_duplicates import first_of_each, near_duplicates
 from tidemark.llm.packing import packed, piece_lengths
-from tidemark.llm.personal_data import KINDS, find_spans, fit_field, luhn, pattern_spans, personal_data, redacted
+from tidemark.llm.personal_data import (
+    KINDS, _edges, _tokens, find_spans, fit_field, luhn, pattern_spans, personal_data, redacted)
 from tidemark.llm.quality import fit_quality, score_quality, with_statistics
 from tidemark.llm.toxicity import fit_severity, severity
 from tidemark.llm.url_filter import judge_urls
@@ -167,6 +168,13 @@ def test_personal_data_beside_disturbing_neighbours(spark, data_root):
         "Pay [CARD] [CARD] today or write to [EMAIL] now.", "In 2024 we sold 17 boats.", None]
 
 
+def test_personal_data_links_distant_tokens_of_one_shape():
+    # Made-up numbers.
+    text = "Call 555-0101 on weekdays, and at any other time of the week call 555-0102 or 555-0103 555-0104."
+    near, again = _edges(text, _tokens(text))
+    assert near == [(2, 3)] and again == [(0, 1), (1, 2)]
+
+
 def test_license_passages_with_gaps(spark):
     grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and / "
              "associated documentation files XX to deal in the Software without restriction")

@@ -110,14 +110,16 @@ def _tokens(text: str) -> list[_Token]:
 def _edges(text: str, tokens: list[_Token]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """Pairs of tokens with only space between them, and of tokens of one shape.
 
-    A token is paired with the previous one of its shape, so pairs grow with the text.
+    A token is paired with the previous one of its shape, so pairs grow with the text. Pairs with only
+    space between them are not repeated among those of one shape.
     """
     near = [(k, k + 1) for k, (a, b) in enumerate(zip(tokens, tokens[1:]))
             if b.start - a.end <= 8 and not any(c.isalnum() for c in text[a.end:b.start])]
+    beside = set(near)
     last: dict[str, int] = {}
     again = []
     for k, token in enumerate(tokens):
-        if token.shape in last and last[token.shape] != k - 1:
+        if token.shape in last and (last[token.shape], k) not in beside:
             again.append((last[token.shape], k))
         last[token.shape] = k
     return near, again
