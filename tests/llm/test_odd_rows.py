@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows: nulls, empty and long texts, ties, copies, empty tables."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,16 @@ def test_mixed_rows_follow_the_counts(odd):
     assert {i: rows.count(i) for i in counts} == {i: n * (2 if i == 6 else 1) for i, n in counts.items()}
 
 
+def test_mixed_rows_without_doc_id(spark):
+    rows = [(i if i % 3 else None, "ab"[i % 2], "some words here") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    expected = Counter()
+    for r in mixed_counts(docs, weights=(3, 1)).collect():
+        expected[r.doc_id, r.source] += r.times
+    assert expected[None, "a"] != expected[None, "b"]
+    assert Counter((r.doc_id, r.source) for r in mixed(docs, weights=(3, 1)).collect()) == +expected
+
+
 def test_packed_odd_rows(odd, none):
     assert piece_lengths(4096 * 2 + 5, 4096) == [4096, 4096, 4, 1] and piece_lengths(1, 1) == [1]
     rows = packed(odd, queries.default_tokenizer()).collect()

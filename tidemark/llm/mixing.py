@@ -109,8 +109,9 @@ def mixed_counts(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; see :func:`mixed_counts`."""
-    counts = settled(mixed_counts(docs, **options).where("doc_id IS NOT NULL AND times > 0")
-                     .groupBy("doc_id").agg(F.max("times").alias("_times")))
-    return (docs.join(small_side(counts), "doc_id")
+    counts = settled(mixed_counts(docs, **options).where("times > 0").groupBy(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("times").alias("_times")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return (docs.join(small_side(counts), same)
             .withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
             .select(*docs.columns))
