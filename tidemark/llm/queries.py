@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_table, settled
+from tidemark.llm.decontamination import find_leaks
+from tidemark.llm.fill_middle import fill_in_middle, restored
+from tidemark.llm.filter_audit import failure_counts, filter_interactions
 from tidemark.llm.fingerprints import fingerprint_text, likeness, with_next, with_sketch
 from tidemark.llm.license_scan import scan_licenses
 from tidemark.llm.maxscore import top_matches
@@ -125,3 +128,26 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is blocked or allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with checksums of the output and of the text."""
+    cut = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes per language, in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_interactions(failure_counts(docs, labels))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in test items, and in how many."""
+    leaks = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return leaks.select("doc_id", "n_words", words.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
