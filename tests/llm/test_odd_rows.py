@@ -1,6 +1,8 @@
 """Corpus operators on small made-up rows: nulls, empty and long texts, ties, copies, empty tables."""
 
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -218,3 +220,36 @@ def test_url_rules_and_disguises(spark):
                      4: (None, "block"), 5: (None, "allow"), 6: ("org/fr/", "allow"), 7: (None, "block"),
                      8: ("net/", "block")}
     assert judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == 10
+
+
+def test_patterns_find_what_plain_search_finds():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rnd = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rnd.choices("aZ1234567890..@@-_+ (é", k=rnd.randrange(1, 80)))
+        found = {name: {s[1:3] for s in pattern_spans(text) if KINDS[s.kind] == name} for name in plain}
+        assert found["email"] == {m.span() for m in re.finditer(plain["email"], text)}
+        assert found["ip"] == {m.span() for m in re.finditer(plain["ip"], text) if all(int(p) < 256 for p in m[0].split("."))}
+        assert found["phone"] == {m.span() for m in re.finditer(plain["phone"], text)
+                                  if 8 <= sum(c.isdigit() for c in m[0]) <= 15}
+
+
+@pytest.mark.parametrize("part", ["a", "1", "1.", "a.", "1@", "+1", "a@b.c", "@"])
+def test_long_runs_without_space_are_read_once(part):
+    text = part * (1_000_000 // len(part))
+    begin = time.process_time()
+    pattern_spans(text)
+    assert time.process_time() - begin < 5
+
+
+def test_licence_phrases_ignore_the_case_of_ascii_letters_only(spark):
+    docs = spark.createDataFrame([(1, "Under the MIT License"), (2, "under the M\u0130T license"), (3, "\u212a")], "doc_id long, text string")
+    assert [len(r.places) for r in scan_licenses(docs).orderBy("doc_id").collect()] == [1, 0, 0]
+
+
+def test_mix_and_copies_keep_columns_with_any_name(spark):
+    names = "doc_id long, text string, source string, _id long, times long, row string, words string, _text string"
+    docs = spark.createDataFrame([(k if k else None, f"text number {k}", "a", 1, 2, "x", "y", "z") for k in range(9)], names)
+    for result in (mixed(docs), first_of_each(docs)):
+        assert result.columns == docs.columns and result.where("row = 'x' AND _text = 'z'").count() == result.count() > 0

@@ -58,7 +58,7 @@ class LicenseAutomaton:
         self.phrases = len(phrases)
         self.least = min(least, *self.sizes)
         vocabulary = sorted({w for t in (*phrases, *templates) for w in t.split()})
-        hashes = split_words(pa.array(vocabulary)).hashes
+        hashes = split_words(pa.array(vocabulary), ascii_case=True).hashes
         order = np.argsort(hashes)
         self.words = hashes[order]
         ids = {vocabulary[k]: place for place, k in enumerate(order)}
@@ -162,7 +162,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
 
     ``places`` lists where a phrase stands word for word (label, first). ``spans`` lists
     the passages that cover at least ``covered`` of a template (label, first, last,
-    share), with gaps of at most ``gap`` words. Words count from 0. ``score`` is the
+    share), with gaps of at most ``gap`` words. Words count from 0 and are
+    compared with A to Z in lower case. ``score`` is the
     largest share of any phrase or template found in one passage. A null or empty text
     has no words, an empty list of each, and score 0.
     """
@@ -174,7 +175,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in text_slices(batch.column("text")):
-                words = split_words(part)
+                words = split_words(part, ascii_case=True)
                 count = np.bincount(words.text, minlength=len(part))
                 begins = np.cumsum(count) - count
                 index, word = listed(words.hashes, automaton.words)

@@ -24,9 +24,12 @@ from tidemark.llm.common import fixed_sample
 from tidemark.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+_NAME = "[A-Za-z0-9._%+-]"
+_EMAIL = re.compile(rf"{_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+#: A match can only begin where a run of name characters, or of digits, does: so long runs are read once.
+_FRESH_EMAIL = re.compile(f"(?<!{_NAME}){_EMAIL.pattern}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]\S*")
 #: Most digits that one card or phone number has.
@@ -69,9 +72,17 @@ def _is_ip(text: str) -> bool:
     return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
 
 
+def _emails(text: str) -> Iterator[re.Match]:
+    """E-mail addresses from left to right; the next one may begin right behind the last."""
+    at = 0
+    while found := _EMAIL.match(text, at) or _FRESH_EMAIL.search(text, at):
+        yield found
+        at = found.end()
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, by kind and start; positions count code points."""
-    found = [(0, m) for m in _EMAIL.finditer(text)] if "@" in text else []
+    found = [(0, m) for m in _emails(text)] if "@" in text else []
     if _HINT.search(text):
         found += [(1, m) for m in _IP.finditer(text) if _is_ip(m[0])]
         found += [(2, m) for m in _CARD.finditer(text)
@@ -97,7 +108,7 @@ def _tokens(text: str) -> list[_Token]:
         word = text[start:end]
         count = len(_digits(word))
         letters = sum(c.isalpha() for c in word)
-        mail = _EMAIL.search(word) is not None if "@" in word else False
+        mail = "@" in word and any(_emails(word))
         address = bool(_IP.fullmatch(word)) and _is_ip(word)
         card = letters == 0 and 16 <= count <= 19 and luhn(_digits(word))
         sizes = [a <= count <= b for a, b in ((0, 0), (1, 3), (4, 7), (8, 11), (12, 15), (16, 19))]

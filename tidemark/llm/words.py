@@ -20,6 +20,8 @@ SLICE_BYTES = 1 << 19
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[ord("0"):ord("9") + 1] = _IS_WORD[ord("a"):ord("z") + 1] = _IS_WORD[128:] = True
 _IS_WORD[ord("A"):ord("Z") + 1] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,9 +77,14 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def split_words(column: pa.Array, heads: tuple[int, ...] = ()) -> Words:
-    """Hash every word of the texts, and its first ``n`` bytes for each n in ``heads``."""
-    data, begins = text_bytes(column)
+def split_words(column: pa.Array, heads: tuple[int, ...] = (), ascii_case: bool = False) -> Words:
+    """Hash every word of the texts, and its first ``n`` bytes for each n in ``heads``.
+
+    Words are lower-cased, with ``ascii_case`` only their letters A to Z.
+    """
+    data, begins = text_bytes(column, lower=not ascii_case)
+    if ascii_case:
+        data = _LOWER[data]
     starts, ends = word_bounds(data)
     if not len(starts):
         none = np.zeros(0, np.uint64)
