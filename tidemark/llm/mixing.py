@@ -109,9 +109,10 @@ def mixed_counts(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; see :func:`mixed_counts`."""
-    counts = settled(mixed_counts(docs, **options).where("times > 0").groupBy(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("times").alias("_times")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return (docs.join(small_side(counts), same)
-            .withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
-            .select(*docs.columns))
+    counts = settled(mixed_counts(docs, **options).where("times > 0")
+                     .groupBy("doc_id", "source").agg(F.max("times").alias("times")))
+    # As one column, a row's own names can't clash with those of the counts.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    return (rows.join(small_side(counts), same)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select("row.*"))

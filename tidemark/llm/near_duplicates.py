@@ -6,8 +6,8 @@ least 0.8. The work runs in these steps:
 1. Each text gets a path through every tree of the forest: eight MinHash values
    of eight bits each, packed into one number, so that a shorter prefix is a
    shift. Equal texts become one class with one path.
-2. Texts that share a prefix in some tree may be similar. Prefixes start at full
-   length and are shortened until a pair just at the threshold meets in some tree
+2. Texts that share a prefix in some tree may be similar. All texts use one prefix
+   length: the longest at which a pair just at the threshold still meets in some tree
    with the target probability.
 3. Texts that meet form groups. Each group's shingles are compared exactly, in
    blocks of bounded size, so that a group of any size spreads over many tasks.
@@ -216,8 +216,8 @@ def first_of_each(docs: DataFrame, **options) -> DataFrame:
         again = docs.join(small_side(kept.where("times > 1").select("doc_id")), "doc_id", "left_semi")
         once = once.unionByName(again.dropDuplicates(["doc_id"]))
     if not found.where("class_id IS NULL").isEmpty():
-        text = F.coalesce("text", F.lit("")).alias("_text")
+        text = F.coalesce("text", F.lit("")).alias("words")
         named = docs.where("doc_id IS NOT NULL").select(text)
-        nameless = docs.where("doc_id IS NULL").select("*", text).join(named, "_text", "left_anti")
-        once = once.unionByName(nameless.dropDuplicates(["_text"]).drop("_text"))
+        nameless = docs.where("doc_id IS NULL").select(text, F.struct(*docs.columns).alias("row"))
+        once = once.unionByName(nameless.join(named, "words", "left_anti").dropDuplicates(["words"]).select("row.*"))
     return once.select(*docs.columns)
