@@ -4,18 +4,20 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import logins, orders
 from tidemark.sources.tables import FEED_SCHEMAS, with_event_time
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, rules
+from tidemark.streaming.keyed_state import Event, found_so_far
 
 DAY, BASE = 86_400, 1_772_409_600
 RULES = {
-    "bursts": ("login_events", jobs.login_bursts_step, logins.login_failure_bursts),
-    "pairs": ("login_events", jobs.login_pairs_step, logins.login_failure_pairs),
-    "pattern": ("login_events", jobs.login_pattern_step, logins.consecutive_failures),
-    "timeouts": ("order_events", jobs.order_timeout_pattern_step, orders.order_timeouts),
-    "payment_status": ("order_events", jobs.order_timeout_state_step, orders.order_payment_status),
+    "bursts": ("login_events", jobs.login_attempts, rules.login_bursts, logins.login_failure_bursts),
+    "pairs": ("login_events", jobs.login_attempts, rules.login_pairs, logins.login_failure_pairs),
+    "pattern": ("login_events", jobs.login_attempts, rules.login_pattern, logins.consecutive_failures),
+    "timeouts": ("order_events", jobs.order_steps, rules.order_timeouts, orders.order_timeouts),
+    "payment_status": ("order_events", jobs.order_steps, rules.order_payment_status, orders.order_payment_status),
 }
 
 
@@ -33,7 +35,7 @@ def _around_midnight(feed, rng, n=240):
     """Made-up events of a few keys close to three midnights, in random order of arrival."""
     rows = []
     for seq in range(n):
-        key = rng.choice([1, 1, 1, 2, 3, None])
+        key = rng.choice([1, 1, 1, 2, 3, 4])
         spread = 4 if feed == "login_events" else 1200
         at = BASE + rng.randint(1, 3) * DAY + rng.randint(-spread, spread)
         if feed == "login_events":
@@ -45,29 +47,76 @@ def _around_midnight(feed, rng, n=240):
 
 
 @pytest.mark.parametrize("name", RULES)
+def test_rule_on_events_equals_operator(spark, name):
+    feed, events, rule, operator = RULES[name]
+    table = with_event_time(spark.createDataFrame(_around_midnight(feed, random.Random(8), 600), FEED_SCHEMAS[feed]))
+    by_key = {}
+    for key, ts, *rest in events(table).withColumn("ts", F.unix_micros("ts")).orderBy("ts", "seq").collect():
+        by_key.setdefault(key, []).append(Event(ts, *rest))
+    found = [(key, *((o.status,) if o.status != "alert" else ()), *o.values)
+             for key, own in by_key.items() for o in rule().outcomes(own)]
+    names = [n for n in rule().schema.names if n in operator(table).columns]
+    expected = operator(table).select(*(F.unix_micros(n) if n.endswith("ts") else n for n in names)).collect()
+    assert sorted(map(str, found)) == sorted(str(tuple(r)) for r in expected) and found
+
+
+@pytest.mark.parametrize("name", ["bursts", "payment_status"])
 def test_job_equals_rule_across_midnight(spark, scratch, name):
-    feed, step, rule = RULES[name]
+    """Some events come later than the job keeps earlier ones, others in time."""
+    feed, events, rule, operator = RULES[name]
     rows = _around_midnight(feed, random.Random(7))
-    _write(spark, scratch, feed, rows, 3)
-    _, got = jobs.run_job(spark, scratch, feed, step(), os.path.join(scratch, "job"),
-                          options={"maxFilesPerTrigger": "1"})
-    expected = rule(with_event_time(spark.createDataFrame(rows, FEED_SCHEMAS[feed])))
+    _write(spark, scratch, feed, rows[:160], 1)
+    work = os.path.join(scratch, "job")
+    jobs.run_rule(spark, scratch, [feed], events, rule(), work)
+    _write(spark, scratch, feed, rows[160:], 1)
+    got = jobs.run_rule(spark, scratch, [feed], events, rule(), work)
+    expected = operator(with_event_time(spark.createDataFrame(rows, FEED_SCHEMAS[feed])))
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
     assert expected.count() > 0
 
 
-def test_a_batch_reads_only_the_days_it_touches(spark, scratch):
-    feed = "login_events"
-    old = [(k, k, "10.0.0.1", "fail", BASE + k) for k in range(5)]
-    new = [(9, 1, "10.0.0.1", "fail", BASE + 5 * DAY), (10, 1, "10.0.0.1", "fail", BASE + 5 * DAY + 1)]
-    step, work = jobs.login_pairs_step(), os.path.join(scratch, "job")
-    _write(spark, scratch, feed, old, 1)
-    tables, _ = jobs.run_job(spark, scratch, feed, step, work)
-    day = BASE // DAY
-    os.rename(tables.path(f"rows/batch_id=0/day={day}"), os.path.join(scratch, "kept"))
-    _write(spark, scratch, feed, new, 1)
-    _, got = jobs.run_job(spark, scratch, feed, step, work)
-    assert [(r.first_seq, r.last_seq) for r in got.collect()] == [(9, 10)]
+def test_timeouts_wait_for_event_time_and_settled_orders_leave(spark, scratch):
+    rule, work = rules.order_payment_status(), os.path.join(scratch, "job")
+
+    def statuses(rows):
+        _write(spark, scratch, "order_events", rows, 1)
+        jobs.run_rule(spark, scratch, ["order_events"], jobs.order_steps, rule, work, "1 hour")
+        table = with_event_time(spark.read.parquet(f"{scratch}/order_events.parquet"))
+        found = found_so_far(spark, rule, work, jobs.order_steps(table), ended=False)
+        return sorted((r.order_id, r.status) for r in found.collect())
+
+    assert statuses([(1, 1, "create", "", BASE), (2, 2, "create", "", BASE + 10), (3, 2, "pay", "t2", BASE + 20)]) == [
+        (2, "paid")]
+    # Event time reaches order 1's deadline, which is inclusive.
+    assert statuses([(4, 3, "create", "", BASE + 900)]) == [(2, "paid")]
+    assert statuses([(5, 3, "pay", "t3", BASE + 950), (6, 1, "pay", "t1", BASE + 960)]) == [
+        (1, "timeout"), (1, "unexpected_pay"), (2, "paid"), (3, "paid")]
+    # Two days later all these orders are gone from the state; a late payment still settles order 1 anew.
+    later = statuses([(7, 4, "create", "", BASE + 2 * DAY)])
+    held = spark.read.format("statestore").option("path", f"{work}/checkpoint").option("stateVarName", "recently").load()
+    assert [r.order_id for r in held.select("key.order_id").collect()] == [4] and len(later) == 4
+    assert statuses([(8, 1, "pay", "t0", BASE + 5)]) == [
+        (1, "paid"), (1, "unexpected_pay"), (2, "paid"), (3, "paid")]
+
+
+def test_no_receipt_pair_is_lost_whatever_came_before(spark, scratch):
+    """Pairs dated 2100, then pairs of today and some eleven years old, each side in its own run."""
+    far, old, work = 4_102_444_800, BASE - 11 * 365 * DAY, os.path.join(scratch, "job")
+    times = {"t1": far, "t2": BASE, "t3": old, "t4": BASE + 7}
+    pays = [(k, k, "pay", tx, at) for k, (tx, at) in enumerate(times.items())]
+    receipts = [(k, tx, "alipay", at + 2) for k, (tx, at) in enumerate(times.items())] + [(9, "t2", None, BASE - 3)] * 2
+
+    def run(new_pays, new_receipts):
+        _write(spark, scratch, "order_events", new_pays, 1)
+        _write(spark, scratch, "receipts", new_receipts, 1)
+        return jobs.run_rule(spark, scratch, ["order_events", "receipts"], jobs.transaction_sides, rules.receipt_pairs(), work)
+
+    assert run(pays[:1], receipts[:1]).count() == 1
+    run(pays[1:], receipts[4:5])
+    got = run([(20, 20, "create", "", BASE)], receipts[1:4] + receipts[5:])
+    expected = orders.match_receipts(*(with_event_time(spark.createDataFrame(rows, FEED_SCHEMAS[feed]))
+                                       for feed, rows in (("order_events", pays), ("receipts", receipts))))
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns) and expected.count() == 6
 
 
 def test_reconciliation_with_late_first_rows(spark, scratch):

@@ -8,7 +8,7 @@ import pytest
 from tidemark.operators import marketing
 from tidemark.plans import streams
 from tidemark.sources.tables import FEED_SCHEMAS, with_event_time
-from tidemark.streaming import jobs, joins
+from tidemark.streaming import jobs
 from tidemark.streaming.engine import JobTables, run_step
 from tidemark.testing import differences
 
@@ -21,11 +21,6 @@ STEPS = {
     "hot_urls": ("access_log", jobs.HotUrlsStep),
     "channel_behavior": ("market_events", jobs.channel_behavior_step),
     "ad_click_province": ("ad_clicks", jobs.AdClickProvinceStep),
-    "login_bursts": ("login_events", jobs.login_bursts_step),
-    "login_pairs": ("login_events", jobs.login_pairs_step),
-    "login_pattern": ("login_events", jobs.login_pattern_step),
-    "order_timeout_pattern": ("order_events", jobs.order_timeout_pattern_step),
-    "order_timeout_state": ("order_events", jobs.order_timeout_state_step),
 }
 
 
@@ -50,7 +45,7 @@ def test_resumed_job_equals_one_run(spark, data_root, scratch, name):
     add(whole, rows)
     _, once = jobs.run_job(spark, whole, feed, step(), os.path.join(scratch, "other"))
     assert _rows(resumed.select(once.columns)) == _rows(once)
-    assert once.count() > 0 or name.startswith("login")
+    assert once.count() > 0
 
 
 def test_late_click_displaces_a_counted_one(spark, scratch):
@@ -79,26 +74,6 @@ def test_lost_state_stops_the_job(spark, scratch):
         on_batch(rows, 1)
 
 
-def test_receipt_three_days_late_is_joined(spark, scratch):
-    day, base = 86_400, 1_772_409_600
-    data = os.path.join(scratch, "data")
-
-    def add(feed, rows):
-        spark.createDataFrame(rows, FEED_SCHEMAS[feed]).coalesce(1).write.mode("append").parquet(
-            os.path.join(data, f"{feed}.parquet"))
-
-    def run():
-        pays = jobs.feed_stream(spark, data, "order_events").where("tx_id != ''")
-        return joins.run_pairs(spark, pays, jobs.feed_stream(spark, data, "receipts"), os.path.join(scratch, "job"))
-
-    add("order_events", [(1, 1, "pay", "t1", base), (2, 2, "pay", "t2", base + 3 * day)])
-    add("receipts", [(1, "t2", "alipay", base + 3 * day)])
-    assert run().count() == 1
-    add("receipts", [(2, "t1", "wechat", base + 1)])
-    add("order_events", [(3, 3, "pay", "t3", base + 4 * day)])
-    assert sorted(r.tx_id for r in run().collect()) == ["t1", "t2"]
-
-
 @pytest.mark.parametrize("name", sorted(streams.REFERENCE_SQL))
 def test_job_equals_reference_sql(spark, data_root, name):
     folder = f"{data_root}/sf0.001"

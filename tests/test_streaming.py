@@ -5,7 +5,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import logins as login_rules
 from tidemark.operators import traffic
 from tidemark.sources.tables import FEED_SCHEMAS, with_event_time
 from tidemark.streaming import jobs
@@ -70,84 +69,6 @@ def test_hot_items_job_equals_batch_when_nothing_is_late(spark, scratch):
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_login_jobs_handle_late_rows_across_batches(spark, scratch):
-    rnd = random.Random(2)
-    rows, t = [], 1_000_000
-    for seq in range(300):
-        t += rnd.choice([0, 1, 1, 2, 3, 9])
-        late = rnd.choice([0, 0, 0, 0, 4, 40]) if seq % 3 == 0 else 0
-        rows.append((seq, rnd.randint(1, 5), "10.0.0.1",
-                     rnd.choice(["fail", "fail", "fail", "success", "FAIL"]), t - late))
-    data = os.path.join(scratch, "data")
-    _write_parts(spark, data, "login_events", rows, 5)
-    feed = with_event_time(spark.createDataFrame(rows, FEED_SCHEMAS["login_events"]))
-    for step, rule in [(jobs.login_bursts_step(), login_rules.login_failure_bursts),
-                       (jobs.login_pairs_step(), login_rules.login_failure_pairs)]:
-        _, result = jobs.run_job(spark, data, "login_events", step,
-                                 os.path.join(scratch, f"job-{id(step)}"),
-                                 options={"maxFilesPerTrigger": "1"})
-        assert sorted(map(tuple, result.collect())) == sorted(map(tuple, rule(feed).collect()))
-    assert feed.where(F.col("event_type") == "fail").count() > 0
-
-
-def test_timeouts_wait_for_event_time(spark, scratch):
-    from tidemark.streaming.engine import JobTables, run_step
-
-    base = 1_800_000_000
-    schema = FEED_SCHEMAS["order_events"]
-    tables = JobTables(spark, os.path.join(scratch, "job"))
-    step = jobs.order_timeout_state_step()
-    on_batch = run_step(tables, step)
-
-    def batch(rows):
-        return with_event_time(spark.createDataFrame(rows, schema))
-
-    def statuses():
-        return sorted((r.order_id, r.status) for r in step.result(tables).collect())
-
-    on_batch(batch([(1, 1, "create", "", base), (2, 2, "create", "", base + 10),
-                    (3, 2, "pay", "t2", base + 20)]), 0)
-    assert statuses() == [(2, "paid")]
-    # Event time reaches order 1's deadline (inclusive): still open.
-    on_batch(batch([(4, 3, "create", "", base + 900)]), 1)
-    assert statuses() == [(2, "paid")]
-    # Past the deadline: the timeout is final, and a late pay is unexpected.
-    on_batch(batch([(5, 3, "pay", "t3", base + 950), (6, 1, "pay", "t1", base + 960)]), 2)
-    assert statuses() == [(1, "timeout"), (1, "unexpected_pay"), (2, "paid"), (3, "paid")]
-
-
-def test_interval_join_over_several_batches(spark, scratch):
-    from tidemark.operators.orders import match_receipts
-    from tidemark.streaming import joins
-
-    rnd = random.Random(4)
-    base = 1_800_000_000
-    orders, receipts = [], []
-    for i in range(120):
-        t = base + 10 * i
-        orders.append((2 * i, i, "pay", f"tx{i % 90}", t))
-        orders.append((2 * i + 1, i, "create", "", t - 5))
-        for _ in range(rnd.choice([0, 1, 1, 2])):
-            receipts.append((i, f"tx{i % 90}", rnd.choice(["wechat", "alipay", None]),
-                             t + rnd.randint(-5, 7)))
-    data = os.path.join(scratch, "data")
-    _write_parts(spark, data, "order_events", orders, 3)
-    _write_parts(spark, data, "receipts", receipts, 3)
-    opts = {"maxFilesPerTrigger": "1"}
-    pays = jobs.feed_stream(spark, data, "order_events", opts).where(F.col("tx_id") != "")
-    recs = jobs.feed_stream(spark, data, "receipts", opts)
-    got = joins.run_pairs(spark, pays, recs, os.path.join(scratch, "job"))
-    batch = match_receipts(
-        with_event_time(spark.createDataFrame(orders, FEED_SCHEMAS["order_events"])),
-        with_event_time(spark.createDataFrame(receipts, FEED_SCHEMAS["receipts"])))
-
-    def rows(df):
-        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
-
-    assert rows(got) == rows(batch)
-    assert len(rows(got)) > 50
-
-
 def test_hot_urls_job_reranks_with_late_lines_across_batches(spark, scratch):
     from tidemark.operators.ranking import top_n
     from tidemark.operators.weblog import url_counts_with_lateness

@@ -22,7 +22,7 @@ from tidemark.plans.orders import (
 from tidemark.session import new_work_dir
 from tidemark.sources.ingest import FEED_KINDS
 from tidemark.sources.loading import read_loaded, stream_feeds
-from tidemark.streaming import joins, jobs
+from tidemark.streaming import jobs, rules
 
 
 def _run(spark: SparkSession, data_dir: str, feed: str, step, name: str):
@@ -230,43 +230,40 @@ REFERENCE_SQL = {
 }
 
 
-def _keyed(spark: SparkSession, data_dir: str, feed: str, step, name: str) -> DataFrame:
-    return jobs.run_job(spark, data_dir, feed, step, new_work_dir(spark, name))[1]
-
-
 def login_fail_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed-login bursts per account, kept exact as late attempts arrive."""
-    return _keyed(spark, data_dir, "login_events", jobs.login_bursts_step(), "login-bursts")
+    return jobs.run_rule(spark, data_dir, ["login_events"], jobs.login_attempts, rules.login_bursts(),
+                         new_work_dir(spark, "login-bursts")).drop("status")
 
 
 def login_fail_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close pairs of failed logins per account."""
-    return _keyed(spark, data_dir, "login_events", jobs.login_pairs_step(), "login-pairs")
+    return jobs.run_rule(spark, data_dir, ["login_events"], jobs.login_attempts, rules.login_pairs(),
+                         new_work_dir(spark, "login-pairs")).drop("status")
 
 
 def login_fail_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two successive failures of an account within five seconds."""
-    return _keyed(spark, data_dir, "login_events", jobs.login_pattern_step(), "login-pattern")
+    return jobs.run_rule(spark, data_dir, ["login_events"], jobs.login_attempts, rules.login_pattern(),
+                         new_work_dir(spark, "login-pattern")).drop("status")
 
 
 def order_timeout_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each created order as paid within fifteen minutes or timed out."""
-    return _keyed(spark, data_dir, "order_events", jobs.order_timeout_pattern_step(),
-                  "order-timeouts")
+    return jobs.run_rule(spark, data_dir, ["order_events"], jobs.order_steps, rules.order_timeouts(),
+                         new_work_dir(spark, "order-timeouts")).select("order_id", "create_ts", "status", "ts")
 
 
 def order_timeout_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment outcome, with unexpected payments."""
-    return _keyed(spark, data_dir, "order_events", jobs.order_timeout_state_step(),
-                  "order-status")
+    return jobs.run_rule(spark, data_dir, ["order_events"], jobs.order_steps, rules.order_payment_status(),
+                         new_work_dir(spark, "order-status"))
 
 
 def order_receipt_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments paired with receipts from 3 s before to 5 s after, joined as two
-    streams with join state bounded by event time."""
-    pays = jobs.feed_stream(spark, data_dir, "order_events").where(F.col("tx_id") != F.lit(""))
-    recs = jobs.feed_stream(spark, data_dir, "receipts")
-    return joins.run_pairs(spark, pays, recs, new_work_dir(spark, "receipt-join"))
+    """Payments paired with every receipt from 3 s before to 5 s after, however late either comes."""
+    return jobs.run_rule(spark, data_dir, ["order_events", "receipts"], jobs.transaction_sides, rules.receipt_pairs(),
+                         new_work_dir(spark, "receipt-join")).drop("status")
 
 
 def order_receipt_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,8 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
         "spark.sql.files.maxPartitionBytes": str(_PARTITION_BYTES),
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Keyed state asks the executor for each key's state; local sockets answer faster than TCP.
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -9,6 +9,8 @@ work folder they resume from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,25 +26,17 @@ from pyspark.sql.types import (
 from tidemark.functions.durations import to_micros
 from tidemark.functions.hashing import visitor_bit
 from tidemark.functions.timecols import epoch_micros, local_day
-from tidemark.operators.logins import (
-    consecutive_failures,
-    login_failure_bursts,
-    login_failure_pairs,
-)
 from tidemark.operators.marketing import not_uninstall, passing_limit, warning_number
-from tidemark.operators.orders import (
-    order_payment_status,
-    order_timeouts,
-    settle_transactions,
-)
+from tidemark.operators.orders import payments, settle_transactions
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sessions import merge_sessions, session_parts
 from tidemark.operators.traffic import is_page_view
 from tidemark.operators.weblog import is_get
 from tidemark.sources.ingest import parse_access_log, rejected_lines
-from tidemark.sources.tables import FEED_SCHEMAS, feed_path
+from tidemark.sources.tables import FEED_SCHEMAS, feed_path, with_event_time
 from tidemark.streaming.engine import END_OF_INPUT_US, JobTables, Step, run_to_end
-from tidemark.streaming.keyed import KeyedRecompute, KeyedResults, matching
+from tidemark.streaming.keyed import KeyedResults, matching
+from tidemark.streaming.keyed_state import KeyRule, follow, found_so_far
 from tidemark.streaming.windowed import (
     ClosingWindowCounts,
     DistinctPerWindow,
@@ -340,60 +334,33 @@ def run_job(spark: SparkSession, data_dir: str, feed: str, step: Step, work_dir:
 
 # Logins, orders and receipts -----------------------------------------------
 
-_LOGIN_ROWS = _schema(("seq", LongType), ("user_id", LongType), ("ip", StringType),
-                      ("event_type", StringType), ("epoch_s", LongType), ("ts", TimestampType))
-_ORDER_ROWS = _schema(("seq", LongType), ("order_id", LongType), ("event_type", StringType),
-                      ("tx_id", StringType), ("epoch_s", LongType), ("ts", TimestampType))
-_ALERT = _schema(("user_id", LongType), ("first_ts", TimestampType), ("last_ts", TimestampType),
-                 ("failures", LongType))
-
-
-def login_bursts_step(span: str = "2 seconds", min_failures: int = 2):
-    """Failed-login bursts per account, re-run for accounts a batch touches."""
-
-    span_us = to_micros(span)
-    return KeyedRecompute(
-        ["user_id"], _LOGIN_ROWS, _ALERT,
-        lambda rows: login_failure_bursts(rows, span, min_failures), reach=span, at="first_ts",
-        # A burst is final once event time has passed its deadline.
-        ready=lambda high: epoch_micros("first_ts") + F.lit(span_us) < F.unix_micros(high))
+def login_attempts(logins: DataFrame) -> DataFrame:
+    """Login rows as events of their account."""
+    return logins.select("user_id", "ts", "seq", F.col("event_type").alias("kind"), F.lit(None).cast("string").alias("label"))
 
 
-def login_pairs_step(max_gap: str = "2 seconds"):
-    """Close pairs of failed logins per account."""
+def order_steps(orders: DataFrame) -> DataFrame:
+    """Order rows as events of their order."""
+    return orders.select("order_id", "ts", "seq", F.col("event_type").alias("kind"), F.col("tx_id").alias("label"))
 
-    result = _schema(("user_id", LongType), ("first_seq", LongType), ("first_ts", TimestampType),
-                     ("last_seq", LongType), ("last_ts", TimestampType))
-    return KeyedRecompute(["user_id"], _LOGIN_ROWS, result,
-                          lambda rows: login_failure_pairs(rows, max_gap), reach=max_gap, at="first_ts")
 
+def transaction_sides(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments and receipts as events of their transaction."""
+    pays = payments(orders).select("tx_id", "ts", "seq", F.lit("pay").alias("kind"), F.col("order_id").cast("string").alias("label"))
+    return pays.unionByName(receipts.select("tx_id", "ts", "seq", F.lit("receipt").alias("kind"), F.col("pay_channel").alias("label")))
 
-def login_pattern_step(times: int = 2, within: str = "5 seconds"):
-    """Runs of ``times`` successive failures within ``within`` per account."""
 
-    return KeyedRecompute(["user_id"], _LOGIN_ROWS, _ALERT,
-                          lambda rows: consecutive_failures(rows, times, within), reach=within, at="first_ts")
+def run_rule(spark: SparkSession, data_dir: str, feeds: Sequence[str], events: Callable[..., DataFrame], rule: KeyRule,
+             work_dir: str, keep: str = "1 day", options: dict[str, str] | None = None) -> DataFrame:
+    """Follow ``rule`` over everything the feeds hold now and return all that it found.
 
-
-def order_timeout_pattern_step(within: str = "15 minutes"):
-    """Each order creation as paid within ``within`` or timed out."""
-
-    result = _schema(("order_id", LongType), ("create_ts", TimestampType), ("status", StringType),
-                     ("ts", TimestampType))
-    return KeyedRecompute(["order_id"], _ORDER_ROWS, result,
-                          lambda rows: order_timeouts(rows, within), reach=within, at="create_ts",
-                          ready=lambda high: (F.col("status") != "timeout") | (F.col("ts") < high),
-                          split_by="status")
-
-
-def order_timeout_state_step(within: str = "15 minutes"):
-    """Each order settled as paid or timed out, plus unexpected payments."""
-
-    result = _schema(("order_id", LongType), ("status", StringType), ("ts", TimestampType))
-    return KeyedRecompute(["order_id"], _ORDER_ROWS, result,
-                          lambda rows: order_payment_status(rows, within),
-                          ready=lambda high: (F.col("status") != "timeout") | (F.col("ts") < high),
-                          split_by="status")
+    ``events`` makes events of the feeds' rows. Run again with the same work folder, the
+    job goes on where it stopped.
+    """
+    query = follow(events(*(feed_stream(spark, data_dir, feed, options) for feed in feeds)), rule, work_dir, keep)
+    query.awaitTermination()
+    tables = (with_event_time(spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(data_dir, feed))) for feed in feeds)
+    return found_so_far(spark, rule, work_dir, events(*tables))
 
 
 def payments_and_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,10 @@
-"""Keyed pattern jobs on streams: results per key that stay exact under late rows.
-
-Pattern rules (failed-login alerts, order timeouts) order each key's rows by event
-time, so a late row can change results computed before it arrived. Each micro-batch
-lands its rows in the job's row log, in one folder per event day, and the rule is run
-again over the part of the log that the batch can have changed. The new results
-replace the earlier ones of that part.
-
-Most rules look only a short time ahead: no result spans a pause longer than their
-``reach``. Such a job works by key and day. A batch reads the days that its own rows
-fall on, and a neighbouring day only for keys that were active right across midnight;
-older days stay untouched on disk. A rule without ``reach`` may need a key's whole
-life. Its batches first look up on which days the keys they touch have rows, and read
-only those days.
-
-Some results wait for event time: a timeout is only known once the deadline
-has passed, an unmatched payment once its receipt window has closed. With a
-``ready`` rule such results are held back, their keys stay pending and are
-settled again with later batches, and the end of the input releases them all.
+"""Results per key that later batches of a stream replace.
+
+Each batch settles some keys and writes their results; of a key's results those of the
+latest such batch count. Some results wait for event time: an unmatched payment is only
+known once its receipt window has closed. With a ``ready`` rule such results are held
+back, their keys stay pending and are settled again with later batches, and the end of
+the input releases them all.
 """
 
 from __future__ import annotations
@@ -25,13 +13,13 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.durations import to_micros
 from tidemark.functions.timecols import epoch_micros, floor_div
-from tidemark.streaming.engine import END_OF_INPUT_US, JobTables, Step
+from tidemark.streaming.engine import JobTables, Step
 
 _DAY_US = to_micros("1 day")
 
@@ -87,86 +75,3 @@ class KeyedResults(Step):
                   .agg(F.max("batch_id").alias("batch_id")))
         results = self._dated(tables.read_all("results", self.result_schema))
         return matching(results, latest, [*self.units, "batch_id"]).select(*self.result_schema.fieldNames())
-
-
-class KeyedRecompute(KeyedResults):
-    """Land rows by event day, then run ``rule`` again over what a batch can have changed.
-
-    ``rule`` maps rows of ``row_schema``, which has ``ts``, to result rows that include
-    the key columns. With ``reach`` (less than a day) no result may depend on rows on both
-    sides of a longer pause of its key, and ``at`` must be the time of one of its rows.
-    """
-
-    def __init__(self, keys: Sequence[str], row_schema: StructType, result_schema: StructType,
-                 rule: Callable[[DataFrame], DataFrame], reach: str | None = None, at: str | None = None,
-                 **options):
-        if (reach is None) != (at is None):
-            raise ValueError("reach and at belong together")
-        key_schema = StructType([row_schema[k] for k in keys])
-        super().__init__(key_schema, result_schema, at, **options)
-        self.rule, self.reach_us = rule, to_micros(reach) if reach else None
-        self.names = row_schema.fieldNames()
-        day = StructField("day", LongType())
-        self.log_schema = StructType([*row_schema.fields, day])
-        self.active_schema = StructType([*key_schema.fields, day, StructField("first_us", LongType()),
-                                         StructField("last_us", LongType())])
-
-    def _active(self, rows: DataFrame) -> DataFrame:
-        """First and last time of each key and day; with ``reach``, only if one is that close to midnight."""
-        us = epoch_micros("ts")
-        active = rows.groupBy(*self.keys, "day").agg(F.min(us).alias("first_us"), F.max(us).alias("last_us"))
-        if self.reach_us is None:
-            return active
-        begin, reach = F.col("day") * F.lit(_DAY_US), F.lit(self.reach_us)
-        return active.where((F.col("first_us") <= begin + reach)
-                            | (F.col("last_us") >= begin + F.lit(_DAY_US) - reach))
-
-    def _affected(self, asked: DataFrame, active: DataFrame) -> DataFrame:
-        """Keys and days whose rows the rule needs to settle those in ``asked``."""
-        known = (matching(active, asked, self.keys).groupBy(*self.keys, "day")
-                 .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")))
-        if self.reach_us is None:
-            return known.select(*self.keys, "day")
-        # Days of a key without a pause at midnight belong together.
-        by_day = Window.partitionBy(*self.keys).orderBy("day")
-        pause = F.col("first_us") - F.lag("last_us").over(by_day)
-        pieces = (known.withColumn("apart", F.coalesce(pause > self.reach_us, F.lit(True)).cast("int"))
-                  .withColumn("piece", F.sum("apart").over(by_day)))
-        hit = matching(pieces, asked, self.units).select(*self.keys, "piece").distinct()
-        joined = matching(pieces, hit, [*self.keys, "piece"]).select(*self.units)
-        return asked.unionByName(joined).distinct()
-
-    def _settle(self, tables: JobTables, batch_id: int, asked: DataFrame, active: DataFrame,
-                fresh: DataFrame | None, high_us: int | None) -> None:
-        affected = self._affected(asked, active).persist()
-        try:
-            history = tables.read_days("rows", self.log_schema, batch_id, affected.select("day").distinct(),
-                                       newest=False)
-            if fresh is not None:
-                history = history.unionByName(fresh)
-            # Rules read their rows several times.
-            rows = matching(history, affected, self.units).select(*self.names).persist()
-            try:
-                self.publish(tables, batch_id, affected.select(*self.units).distinct(), self.rule(rows), high_us)
-            finally:
-                rows.unpersist()
-        finally:
-            affected.unpersist()
-
-    def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
-        fresh = batch.select(*self.names, day_number("ts").alias("day"))
-        tables.write_days("rows", batch_id, fresh)
-        tables.write("active", batch_id, self._active(fresh))
-        asked = fresh.select(*self.units)
-        if self.ready is not None:
-            asked = asked.unionByName(tables.read_batch("pending", prev_id, self.unit_schema))
-        active = (tables.read_all("active", self.active_schema, before=batch_id).drop("batch_id")
-                  .unionByName(tables.read_batch("active", batch_id, self.active_schema)))
-        self._settle(tables, batch_id, asked.distinct(), active, fresh, high_after)
-
-    def finish(self, tables, batch_id, prev_id, high_before):
-        if self.ready is None:
-            return
-        pending = tables.read_batch("pending", prev_id, self.unit_schema)
-        active = tables.read_all("active", self.active_schema, before=batch_id).drop("batch_id")
-        self._settle(tables, batch_id, pending.distinct(), active, None, END_OF_INPUT_US)
