@@ -79,7 +79,7 @@ class WordTokens:
         if len(self._known) > _REMEMBERED:
             self._known, self._earlier = {}, self._known
         new = words.difference(self._known)
-        again = new.intersection(self._earlier)
+        again = {w for w in new if w in self._earlier}
         self._known.update((w, self._earlier[w]) for w in again)
         new -= again
         # Letters with a full stop or comma behind them are two tokenizer words, unless the
