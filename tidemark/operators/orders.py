@@ -110,10 +110,20 @@ def match_receipts(orders: DataFrame, receipts: DataFrame, before: str = "3 seco
                    after: str = "5 seconds") -> DataFrame:
     """Every (payment, receipt) pair of a transaction with the receipt from
     ``before`` the payment to ``after`` it, both inclusive:
-    tx_id, order_id, pay_ts, pay_channel, receipt_ts."""
+    tx_id, order_id, pay_ts, pay_channel, receipt_ts.
+
+    Rows are joined by transaction and time bin, so a transaction id that very many rows
+    share, such as a placeholder, spreads over its bins.
+    """
     pays = payments(orders).select("tx_id", "order_id", F.col("ts").alias("pay_ts"))
     recs = receipts.select("tx_id", "pay_channel", F.col("ts").alias("receipt_ts"))
-    return (pays.join(recs, "tx_id").where(_band("pay_ts", "receipt_ts", before, after))
+    # The bins in which a payment's receipts can lie are two at most.
+    before_us, after_us = to_micros(before), to_micros(after)
+    width, paid = max(1, before_us + after_us), F.unix_micros("pay_ts")
+    pays = pays.withColumn("bin", F.explode(F.sequence(
+        floor_div(paid - F.lit(before_us), width), floor_div(paid + F.lit(after_us), width))))
+    recs = recs.withColumn("bin", floor_div(F.unix_micros("receipt_ts"), width))
+    return (pays.join(recs, ["tx_id", "bin"]).where(_band("pay_ts", "receipt_ts", before, after))
             .select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts"))
 
 

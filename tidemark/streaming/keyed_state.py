@@ -21,13 +21,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.types import LongType, StructType, TimestampType
 
 from tidemark.functions.durations import to_micros
 
 #: Recent events in order, and the event time up to which results are published.
 _STATE = "events array<struct<us:long,seq:long,kind:string,label:string>>, shown long"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: The status of a change that marks its key.
 MARK = "from_feed"
 
@@ -128,7 +130,8 @@ class _RecentEvents(StatefulProcessor):
         pass
 
 
-def follow(events: DataFrame, rule: KeyRule, folder: str, keep: str = "1 day", trigger: dict | None = None):
+def follow(events: DataFrame, rule: KeyRule, folder: str, keep: str = "1 day",
+           trigger: dict | None = None) -> StreamingQuery:
     """Start the stream that appends what ``rule`` finds in ``events`` to ``folder``/changes.
 
     ``events`` has the rule's key, ts, seq, kind and label. Events without a key
@@ -144,9 +147,17 @@ def follow(events: DataFrame, rule: KeyRule, folder: str, keep: str = "1 day", t
                        F.explode(F.array(F.lit(None).cast("timestamp"), "ts")).alias("clock"))
                .withWatermark("clock", "0 seconds").where("clock IS NULL").groupBy(key)
                .transformWithState(_RecentEvents(rule, keep), sent, "Append", "EventTime"))
-    return (changes.select(*(F.timestamp_micros(c).alias(c) if c in times else c for c in changes.columns))
+    writer = (changes.select(*(F.timestamp_micros(c).alias(c) if c in times else c for c in changes.columns))
             .writeStream.format("parquet").partitionBy("status").option("path", f"{folder}/changes")
-            .option("checkpointLocation", f"{folder}/checkpoint").trigger(**(trigger or {"availableNow": True})).start())
+            .option("checkpointLocation", f"{folder}/checkpoint").trigger(**(trigger or {"availableNow": True})))
+    # Keyed state needs RocksDB. A query keeps the settings it starts with, so the session gets its own back.
+    conf = events.sparkSession.conf
+    earlier = conf.get(_PROVIDER)
+    conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(_PROVIDER, earlier)
 
 
 def found_so_far(spark: SparkSession, rule: KeyRule, folder: str, feed: DataFrame, ended: bool = True) -> DataFrame:
