@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import marketing
+from tidemark.operators import marketing, summaries
 from tidemark.sources.tables import ad_clicks, behavior_events, market_events
 
 
@@ -33,6 +33,11 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.purchase_attribution(behavior_events(spark, data_dir), market_events(spark, data_dir))
 
 
+def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users each two marketing channels share."""
+    return summaries.audience_overlap(summaries.audience_summaries(market_events(spark, data_dir)))
+
+
 def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five provinces with most passing clicks in every window."""
     return marketing.top_provinces(ad_clicks(spark, data_dir))

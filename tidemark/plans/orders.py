@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import utc_day
 from tidemark.operators import orders as ops
+from tidemark.operators import summaries
 from tidemark.sinks.routing import write_by_status
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import order_events, receipts
@@ -32,6 +33,12 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reconcile_payments(order_events(spark, data_dir), receipts(spark, data_dir))
 
 
+def payment_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and payment channel, how long customers take from order to payment."""
+    delays = summaries.payment_delays(order_events(spark, data_dir), receipts(spark, data_dir))
+    return summaries.delay_percentiles(summaries.delay_summaries(delays), "hour_start", "pay_channel")
+
+
 def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the payment status report per UTC day and status."""
     status = ops.order_payment_status(order_events(spark, data_dir))
