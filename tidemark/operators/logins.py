@@ -204,6 +204,21 @@ def login_bursts_by_ip(logins: DataFrame, span: str = "2 seconds", min_failures:
                     F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts")))
 
 
+def burst_accounts(logins: DataFrame, span: str = "2 seconds", min_failures: int = 2,
+                   chunk: str = "1 hour") -> DataFrame:
+    """Each address with each account that failures of its reported bursts name: ip, user_id.
+
+    The bursts are those of :func:`login_bursts_by_ip`.
+    """
+    span_us = to_micros(span)
+    rows = _segmented_failures(logins.where("ip != ''"), "ip", span_us, chunk, "user_id")
+    times = _with_burst_start(rows, "ip", span_us)
+    reported = _bursts(times, "ip", span_us, min_failures).select("ip", "segment", "first_us")
+    return (rows.where("user_id IS NOT NULL").select("ip", "segment", "us", "user_id").distinct()
+            .join(times.select("ip", "segment", "us", "first_us"), ["ip", "segment", "us"])
+            .join(reported, ["ip", "segment", "first_us"], "left_semi").select("ip", "user_id").distinct())
+
+
 def login_alert_comparison(logins: DataFrame) -> DataFrame:
     """Per account, alerts raised by each rule at its defaults:
     user_id, bursts, pairs, matches."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import logins as rules
+from tidemark.operators import rings
 from tidemark.sources.tables import edge_logins, logins
 
 
@@ -18,6 +19,11 @@ def login_bursts_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.login_bursts_by_ip(edge_logins(spark, data_dir))
 
 
+def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses and accounts that bursts of failed logins connect, ring by ring."""
+    return rings.login_attack_rings(edge_logins(spark, data_dir))
+
+
 def login_failure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent failures of an account at most two seconds apart."""
     return rules.login_failure_pairs(logins(spark, data_dir))
