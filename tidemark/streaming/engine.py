@@ -99,24 +99,20 @@ class JobTables:
         return rows
 
     def write_days(self, name: str, batch_id: int, rows: DataFrame) -> None:
-        """Write versions of (or additions to) the days in ``rows``, which are read more than once."""
+        """Write new versions of the days in ``rows``, which are read more than once."""
         self.write(name, batch_id, rows, "day")
         self.write(f"{name}_days", batch_id, rows.select("day").distinct())
 
     def read_days(self, name: str, schema: StructType, before: int | None = None,
-                  days: DataFrame | None = None, newest: bool = True) -> DataFrame:
+                  days: DataFrame | None = None) -> DataFrame:
         """The newest version of each day that batches wrote with :meth:`write_days`, or of ``days`` only.
 
-        With ``newest=False`` batches added to the days instead of replacing them, and all
-        that they wrote is returned. The driver holds one row per day (or addition to it);
-        only the folders asked for are read.
+        The driver holds one row per day; only the folders asked for are read.
         """
         versions = self.read_all(f"{name}_days", StructType([schema["day"]]), before)
         if days is not None:
             versions = versions.join(days, "day", "left_semi")
-        if newest:
-            versions = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-        found = versions.collect()
+        found = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id")).collect()
         if not found:
             return empty(self.spark, schema)
         return self._kept(name, schema, [f"{v.batch_id}/day={v.day}" for v in found])
