@@ -101,3 +101,17 @@ def test_feeds_load_each_line_once_over_restarts(spark, scratch):
     assert [r.user_id for r in read_loaded(spark, tables, "ad_clicks").collect()] == [1]
     assert read_loaded(spark, tables, "access_log").count() == 1
     assert sorted(r.seq for r in spark.read.parquet(refused).collect()) == [3, 4, 6]
+
+
+def test_quarantine_report_counts_refused_lines(spark):
+    """Made-up lines: the first refused one by arrival number stands for its feed and day."""
+    from tidemark.sources.ingest import quarantine_report
+
+    day = 86_400
+    rows = [(1, "receipts", 0, "t1,alipay,1772409600"), (5, "receipts", 10, ""), (4, "receipts", 20, "t1;alipay;1772409600\r"),
+            (4, "receipts", 20, "t1;alipay;1772409600\r"), (6, "receipts", day, "t2,wechat,1772409600"),
+            (7, "unknown", day, "t2,wechat,1772409600")]
+    lines = spark.createDataFrame(rows, "seq long, feed string, arrived_s long, line string")
+    found = {(r.feed, str(r.day)): tuple(r)[2:] for r in quarantine_report(lines).collect()}
+    assert found == {("receipts", "1970-01-01"): (4, 3, "t1;alipay;1772409600\r"), ("receipts", "1970-01-02"): (1, 0, None),
+                     ("unknown", "1970-01-02"): (1, 1, "t2,wechat,1772409600")}

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tidemark.operators import summaries
-from tidemark.plans import ads, orders
+from tidemark.plans import ads, behavior, orders
 from tidemark.sources.tables import market_events
 
 
@@ -65,3 +65,9 @@ def test_summaries_of_one_day_answer_for_that_day(spark, folder):
     expected = exact.where("channel IN ('web', 'weibo')").select("user_id").distinct().count()
     found = summaries.audience_overlap(day).where("channel_a = 'web' AND channel_b = 'weibo'").first()
     assert abs(found.either - expected) <= 0.05 * expected
+
+
+def test_visitor_sketch_is_near_exact_counts(spark, folder):
+    exact = {r.window_end: r.uv for r in behavior.unique_visitors(spark, folder).collect()}
+    found = {r.window_end: r.uv_estimate for r in behavior.unique_visitors_approx(spark, folder).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
