@@ -78,3 +78,20 @@ def test_lost_state_stops_the_job(spark, scratch):
 def test_job_equals_reference_sql(spark, data_root, name):
     folder = f"{data_root}/sf0.001"
     assert differences(getattr(streams, name)(spark, folder), streams.REFERENCE_SQL[name], folder) is None
+
+
+@pytest.mark.parametrize("name", ["channel_behavior", "ad_click_province", "visitor_sessions"])
+def test_results_are_current_before_the_input_ends(spark, data_root, scratch, name):
+    feed, make = STEPS[name]
+    rows = spark.read.parquet(f"{data_root}/sf0.001/{feed}.parquet").orderBy("seq").limit(400).collect()
+    time = "timestamp_millis(epoch_ms)" if feed == "market_events" else "timestamp_seconds(epoch_s)"
+    parts = [spark.createDataFrame(r, FEED_SCHEMAS[feed]).selectExpr("*", f"{time} AS ts") for r in (rows[:250], rows[250:])]
+    step, tables = make(), JobTables(spark, os.path.join(scratch, "job"))
+    on_batch = run_step(tables, step)
+    seen = None
+    for batch_id, part in enumerate(parts):
+        on_batch(part, batch_id)
+        seen = part if seen is None else seen.unionByName(part)
+        whole, other = make(), JobTables(spark, os.path.join(scratch, f"whole-{batch_id}"))
+        run_step(other, whole)(seen, 0)
+        assert _rows(step.result(tables)) == _rows(whole.result(other)) != []

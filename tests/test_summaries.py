@@ -71,3 +71,17 @@ def test_visitor_sketch_is_near_exact_counts(spark, folder):
     exact = {r.window_end: r.uv for r in behavior.unique_visitors(spark, folder).collect()}
     found = {r.window_end: r.uv_estimate for r in behavior.unique_visitors_approx(spark, folder).collect()}
     assert found.keys() == exact.keys() and all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
+
+
+def test_top_urls_of_a_busy_hour_stay_within_their_error(spark):
+    # Made-up requests: six busy pages among 3,000 pages that are asked for once or twice.
+    urls = [f"/busy/{i}" for i in range(6) for _ in range(300 + 40 * i)] + [f"/page/{i}" for i in range(3000)] * 2
+    rows = [(i, url, "GET", 1_772_409_600 + 7200 * (i % 2)) for i, url in enumerate(urls)]
+    requests = spark.createDataFrame(rows, "seq long, url string, method string, s long").selectExpr(
+        "*", "timestamp_seconds(s) AS ts")
+    hours = summaries.url_summaries(requests)
+    assert {r["count"] for r in hours.groupBy("hour").count().collect()} == {1000}
+    day = summaries.top_urls(hours).collect()
+    assert [(r.rank, r.url, r.cnt) for r in day] == [(i + 1, f"/busy/{5 - i}", 500 - 40 * i) for i in range(5)]
+    one = summaries.top_urls(hours.where(f"hour = {1_772_409_600 // 3600}"), hours=1, n=1).first()
+    assert (one.url, one.cnt) == ("/busy/5", 250)

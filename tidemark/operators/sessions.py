@@ -39,3 +39,16 @@ def merge_sessions(parts: DataFrame, gap: str = "30 minutes", *within: str) -> D
             .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
                  *(F.sum(c).alias(c) for c in _COUNTS))
             .drop("visit"))
+
+
+def join_days(parts: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Whole visits from the parts of all days, as :func:`session_parts` cuts them.
+
+    Only parts at most ``gap`` away from midnight can go on in another day; no other part is shuffled.
+    """
+    day_us, gap_us = to_micros("1 day"), to_micros(gap)
+    midnight = F.unix_date("day").cast("long") * day_us
+    near = ((F.unix_micros("session_start") - midnight <= gap_us)
+            | (midnight + day_us - F.unix_micros("session_end") <= gap_us))
+    columns = ["user_id", "session_start", "session_end", *_COUNTS]
+    return parts.where(~near).select(*columns).unionByName(merge_sessions(parts.where(near), gap).select(*columns))

@@ -1,4 +1,4 @@
-"""Reports answered from small summaries that merge: payment delays and shared audiences.
+"""Reports answered from small summaries that merge: payment delays, shared audiences and top URLs.
 
 A summary has a bounded size however many rows it stands for. Kept as a table per hour or
 day, summaries answer questions about any span of time without reading the events again.
@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timecols import epoch_micros, floor_div
 from tidemark.operators.marketing import not_uninstall
+from tidemark.operators.ranking import top_n
+from tidemark.operators.weblog import is_get
 
 #: Quantile sketches of this size are off by less than half a percent of the ranks.
 _DELAY_SIZE = 800
 #: Sketches of 2**14 users are off by less than one percent in two of three cases.
 _USER_BITS = 14
+#: URLs kept per hour. A URL left out has at most one in 1,001 of the hour's requests.
+_URLS_PER_HOUR = 1000
 
 
 def payment_delays(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -65,3 +70,23 @@ def audience_overlap(summaries: DataFrame) -> DataFrame:
     return pairs.join(whole.withColumnRenamed("channel", "channel_b"), "channel_b").select(
         "channel_a", "channel_b", F.theta_sketch_estimate(F.theta_intersection("users_a", "users")).cast("double").alias("shared"),
         F.theta_sketch_estimate(F.theta_union("users_a", "users", _USER_BITS)).cast("double").alias("either"))
+
+
+def url_summaries(requests: DataFrame) -> DataFrame:
+    """The most requested URLs of each UTC hour: hour (since the epoch), url, cnt. GET requests count.
+
+    An hour gives at most 1,000 rows. Summed over any hours, a URL's count is too low by less than
+    0.1 % of their requests, and exact if no hour had more URLs.
+    """
+    hour = floor_div(epoch_micros("ts"), 3_600_000_000)
+    counts = requests.where(is_get()).groupBy(hour.alias("hour"), "url").agg(F.count("*").alias("cnt"))
+    return top_n(counts, [F.col("cnt").desc(), F.col("url")], _URLS_PER_HOUR, by="hour").drop("rank")
+
+
+def top_urls(summaries: DataFrame, hours: int = 24, n: int = 5) -> DataFrame:
+    """The ``n`` most requested URLs of each period of ``hours`` hours since the epoch:
+    period_start, rank, url, cnt. For one span of hours, keep only its summaries first."""
+    start = F.timestamp_seconds(floor_div(F.col("hour"), hours) * (hours * 3600))
+    counts = summaries.groupBy(start.alias("period_start"), "url").agg(F.sum("cnt").alias("cnt"))
+    ranked = top_n(counts, [F.col("cnt").desc(), F.col("url")], n, by="period_start")
+    return ranked.select("period_start", "rank", "url", "cnt")

@@ -54,34 +54,50 @@ def window_positions(ts: str | Column, size: str | int, slide: str | int) -> tup
     return pane + 1, pane + size_us // slide_us
 
 
-def range_count(df: DataFrame, keys: Sequence[str], first: Column, last: Column,
-                slide: str | int, weight: Column | None = None,
-                out: str = "cnt") -> DataFrame:
-    """Count rows per key and window end when each row covers window-end positions
-    ``first .. last`` (inclusive; window end = position * slide).
+def window_edges(df: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """Where counts per key change: keys..., pos, d, with at most one row per key and position.
+
+    Each row covers the window-end positions ``first .. last`` (inclusive); rows with
+    ``first > last`` count nowhere. The count at a position is the sum of ``d`` up to it, so
+    edges of several inputs can be added up.
+    """
+    one = F.lit(1).cast("long")
+    return (df.select(*_cols(keys), first.alias("_first"), last.alias("_last"))
+            .where(F.col("_first") <= F.col("_last"))
+            .select(*_cols(keys), F.explode(F.array(
+                F.struct(F.col("_first").alias("pos"), one.alias("d")),
+                F.struct((F.col("_last") + 1).alias("pos"), (-one).alias("d")))).alias("x"))
+            .select(*_cols(keys), "x.pos", "x.d")
+            .groupBy(*keys, "pos").agg(F.sum("d").alias("d")))
+
+
+def counts_from_edges(edges: DataFrame, keys: Sequence[str], slide: str | int, out: str = "cnt",
+                      until: int | None = None) -> DataFrame:
+    """Every positive count that ``edges`` describe: keys..., window_end, out.
 
-    Rows with ``first > last`` count nowhere. Returns keys..., window_end, out for
-    every position with a positive count.
+    ``until`` ends the last run of each key at that position, for edges that were cut there.
     """
-    slide_us = to_micros(slide)
-    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    deltas = (df.select(*_cols(keys), first.alias("_first"), last.alias("_last"), w.alias("_w"))
-              .where(F.col("_first") <= F.col("_last"))
-              .select(*_cols(keys), F.explode(F.array(
-                  F.struct(F.col("_first").alias("pos"), F.col("_w").alias("d")),
-                  F.struct((F.col("_last") + 1).alias("pos"), (-F.col("_w")).alias("d")))).alias("x"))
-              .select(*_cols(keys), "x.pos", "x.d")
-              .groupBy(*keys, "pos").agg(F.sum("d").alias("d")))
     order = Window.partitionBy(*keys).orderBy("pos")
-    runs = deltas.select(
+    following = F.lead("pos").over(order)
+    runs = edges.select(
         *_cols(keys), "pos",
         F.sum("d").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("c"),
-        F.lead("pos").over(order).alias("nxt"))
+        (following if until is None else F.coalesce(following, F.lit(until + 1))).alias("nxt"))
+    end = F.timestamp_micros(F.col("e") * F.lit(to_micros(slide)))
     return (runs.where((F.col("c") > 0) & F.col("nxt").isNotNull())
             .select(*_cols(keys), F.explode(F.sequence(F.col("pos"), F.col("nxt") - 1)).alias("e"),
                     F.col("c"))
-            .select(*_cols(keys), F.timestamp_micros(F.col("e") * F.lit(slide_us)).alias("window_end"),
-                    F.col("c").alias(out)))
+            .select(*_cols(keys), end.alias("window_end"), F.col("c").alias(out)))
+
+
+def range_count(df: DataFrame, keys: Sequence[str], first: Column, last: Column,
+                slide: str | int, out: str = "cnt") -> DataFrame:
+    """Count rows per key and window end when each row covers window-end positions
+    ``first .. last`` (inclusive; window end = position * slide).
+
+    Returns keys..., window_end, out for every position with a positive count.
+    """
+    return counts_from_edges(window_edges(df, keys, first, last), keys, slide, out)
 
 
 def sliding_count(df: DataFrame, keys: Sequence[str], size: str | int, slide: str | int,

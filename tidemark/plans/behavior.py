@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import traffic
+from tidemark.operators import paths, traffic
 from tidemark.sources.tables import behavior_events
 
 
@@ -23,6 +23,11 @@ def hot_items_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hot_items_by_category(behavior_events(spark, data_dir))
 
 
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that many buyers looked through, in this order, before they bought."""
+    return paths.purchase_paths(behavior_events(spark, data_dir))
+
+
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of first visit, how many of its users come back on each later day."""
     return traffic.visitor_retention(behavior_events(spark, data_dir))
@@ -252,7 +257,35 @@ SELECT item_id, rank, other_item_id, buyers FROM (
 WHERE rank <= 5
 """
 
+PURCHASE_PATHS_SQL = """
+WITH b AS (SELECT DISTINCT ON (seq) seq, user_id, category_id, behavior, epoch_s FROM behavior_log),
+o AS (
+  SELECT *, coalesce(epoch_s - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) > 1800, true) AS opens
+  FROM b),
+v AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY epoch_s, seq ROWS UNBOUNDED PRECEDING) AS visit FROM o),
+n AS (
+  SELECT user_id, visit, category_id AS c, behavior,
+         row_number() OVER (PARTITION BY user_id, visit ORDER BY epoch_s, seq) AS step FROM v),
+p AS (
+  SELECT user_id, visit, c, step FROM n
+  JOIN (SELECT user_id, visit, min(step) AS bought FROM n WHERE behavior = 'buy' GROUP BY ALL) USING (user_id, visit)
+  WHERE step < bought AND c IS NOT NULL),
+found AS (
+  SELECT DISTINCT user_id, visit, c::VARCHAR AS pattern, 1 AS length FROM p
+  UNION ALL SELECT DISTINCT x.user_id, x.visit, x.c || '>' || y.c, 2
+  FROM p AS x JOIN p AS y ON x.user_id = y.user_id AND x.visit = y.visit AND x.step < y.step
+  UNION ALL SELECT DISTINCT x.user_id, x.visit, x.c || '>' || y.c || '>' || z.c, 3
+  FROM p AS x JOIN p AS y ON x.user_id = y.user_id AND x.visit = y.visit AND x.step < y.step
+  JOIN p AS z ON x.user_id = z.user_id AND x.visit = z.visit AND y.step < z.step),
+total AS (SELECT count(*) AS visits FROM (SELECT DISTINCT user_id, visit FROM p))
+SELECT pattern, length, count(*) AS sessions, count(*) / any_value(visits) AS share
+FROM found CROSS JOIN total GROUP BY pattern, length
+HAVING count(*) >= 2 AND count(*) / any_value(visits) >= 0.01
+"""
+
 REFERENCE_SQL |= {
+    "purchase_paths": PURCHASE_PATHS_SQL,
     "hot_items_by_category": HOT_ITEMS_BY_CATEGORY_SQL,
     "visitor_retention": VISITOR_RETENTION_SQL,
     "bought_together": BOUGHT_TOGETHER_SQL,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import weblog
+from tidemark.functions.timecols import utc_day
+from tidemark.operators import summaries, weblog
 from tidemark.sources import ingest
 from tidemark.sources.ingest import parse_access_log
 from tidemark.sources.tables import access_lines, read_feed
@@ -55,6 +56,12 @@ def late_share_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.late_share_by_url(requests(spark, data_dir))
 
 
+def top_urls_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most requested URLs of each UTC day, from summaries of its hours."""
+    days = summaries.top_urls(summaries.url_summaries(requests(spark, data_dir)), hours=24)
+    return days.select(utc_day("period_start").alias("day"), "rank", "url", "cnt")
+
+
 # Reference SQL (DuckDB dialect) over the feeds registered as views under their
 # own names. Tests compare the reports with these on small data.
 
@@ -116,6 +123,18 @@ SELECT url, count(*) AS get_lines,
 FROM ({_JUDGED_SQL}) WHERE method = 'GET' GROUP BY url
 """
 
+TOP_URLS_ANY_PERIOD_SQL = f"""
+WITH hourly AS (
+  SELECT es // 3600 AS hour, url, count(*) AS cnt FROM ({REQUESTS_SQL}) WHERE method = 'GET' GROUP BY ALL),
+kept AS (
+  SELECT * FROM hourly QUALIFY row_number() OVER (PARTITION BY hour ORDER BY cnt DESC, url) <= 1000),
+daily AS (
+  SELECT CAST(make_timestamp(hour // 24 * 86400 * 1000000) AS DATE) AS day, url, sum(cnt)::BIGINT AS cnt
+  FROM kept GROUP BY ALL)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY cnt DESC, url) AS rank, url, cnt
+FROM daily QUALIFY rank <= 5
+"""
+
 REFERENCE_SQL = {
     "ingest_access_log": INGEST_ACCESS_LOG_SQL,
     "url_view_counts": URL_VIEW_COUNTS_SQL,
@@ -124,4 +143,5 @@ REFERENCE_SQL = {
     "url_counts_with_lateness": URL_COUNTS_WITH_LATENESS_SQL,
     "late_events": LATE_EVENTS_SQL,
     "late_share_by_url": LATE_SHARE_BY_URL_SQL,
+    "top_urls_any_period": TOP_URLS_ANY_PERIOD_SQL,
 }

@@ -98,24 +98,24 @@ class JobTables:
                 rows = rows.unionByName(end.withColumn("batch_id", F.lit(last + 1).cast("long")))
         return rows
 
-    def write_days(self, name: str, batch_id: int, rows: DataFrame) -> None:
-        """Write new versions of the days in ``rows``, which are read more than once."""
-        self.write(name, batch_id, rows, "day")
-        self.write(f"{name}_days", batch_id, rows.select("day").distinct())
+    def write_parts(self, name: str, batch_id: int, rows: DataFrame, by: str = "day") -> None:
+        """Write new versions of the parts (values of ``by``) in ``rows``, which are read more than once."""
+        self.write(name, batch_id, rows.hint("rebalance", by), by)
+        self.write(f"{name}_parts", batch_id, rows.select(by).distinct())
 
-    def read_days(self, name: str, schema: StructType, before: int | None = None,
-                  days: DataFrame | None = None) -> DataFrame:
-        """The newest version of each day that batches wrote with :meth:`write_days`, or of ``days`` only.
+    def read_parts(self, name: str, schema: StructType, by: str = "day", before: int | None = None,
+                   parts: DataFrame | None = None) -> DataFrame:
+        """The newest version of each part that batches wrote with :meth:`write_parts`, or of ``parts`` only.
 
-        The driver holds one row per day; only the folders asked for are read.
+        The driver holds one row per day or hour; only the folders asked for are read.
         """
-        versions = self.read_all(f"{name}_days", StructType([schema["day"]]), before)
-        if days is not None:
-            versions = versions.join(days, "day", "left_semi")
-        found = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id")).collect()
+        versions = self.read_all(f"{name}_parts", StructType([schema[by]]), before)
+        if parts is not None:
+            versions = versions.join(parts, by, "left_semi")
+        found = versions.groupBy(by).agg(F.max("batch_id").alias("batch_id")).collect()
         if not found:
             return empty(self.spark, schema)
-        return self._kept(name, schema, [f"{v.batch_id}/day={v.day}" for v in found])
+        return self._kept(name, schema, [f"{v.batch_id}/{by}={v[by]}" for v in found])
 
     def _done(self, before: int | None = None) -> list[tuple[int, int | None]]:
         """Id and high mark of each done batch, in order."""

@@ -29,9 +29,10 @@ from tidemark.functions.timecols import epoch_micros, local_day
 from tidemark.operators.marketing import not_uninstall, passing_limit, warning_number
 from tidemark.operators.orders import payments, settle_transactions
 from tidemark.operators.ranking import top_n
-from tidemark.operators.sessions import merge_sessions, session_parts
+from tidemark.operators.sessions import join_days, merge_sessions, session_parts
 from tidemark.operators.traffic import is_page_view
 from tidemark.operators.weblog import is_get
+from tidemark.operators.windows import counts_from_edges, window_edges
 from tidemark.sources.ingest import parse_access_log, rejected_lines
 from tidemark.sources.tables import FEED_SCHEMAS, feed_path, with_event_time
 from tidemark.streaming.engine import END_OF_INPUT_US, JobTables, Step, run_to_end
@@ -40,12 +41,17 @@ from tidemark.streaming.keyed_state import KeyRule, follow, found_so_far
 from tidemark.streaming.windowed import (
     ClosingWindowCounts,
     DistinctPerWindow,
-    PaneCounts,
-    accepted_counts,
+    PublishedCounts,
+    RunningWindowCounts,
+    accepted_positions,
     count_schema,
-    is_closed,
+    edge_schema,
+    last_closed,
     latest_per_key,
     merge_counts,
+    merge_edges,
+    open_edges,
+    signed_counts,
     stamp_latest_before,
 )
 
@@ -134,7 +140,7 @@ class HotUrlsStep(Step):
                  delay: str = "1 second", lateness: str = "60 seconds"):
         self.n, self.size, self.slide = n, size, slide
         self.margin_us = to_micros(delay) + to_micros(lateness)
-        self.state_schema = count_schema({"url": StringType()})
+        self.state_schema = edge_schema({"url": StringType()})
         self.rank_schema = _schema(("window_end", TimestampType), ("rank", IntegerType),
                                    ("url", StringType), ("cnt", LongType))
         self.late_schema = _schema(("seq", LongType), ("ts", TimestampType), ("url", StringType),
@@ -149,20 +155,23 @@ class HotUrlsStep(Step):
         judged = stamp_latest_before(parsed, high_before).persist()
         try:
             gets = judged.where(is_get())
-            partial = accepted_counts(gets, ["url"], self.size, self.slide, self.margin_us)
+            first, last = accepted_positions(self.size, self.slide, self.margin_us)
             previous = None if prev_id is None else tables.read_batch("open", prev_id,
                                                                         self.state_schema)
-            merged = merge_counts(previous, partial, ["url"]).persist()
+            merged = merge_edges(previous, window_edges(gets, ["url"], first, last), ["url"]).persist()
             us = epoch_micros("ts")
             last_end = us - F.pmod(us, F.lit(to_micros(self.slide))) + F.lit(to_micros(self.size))
             late = gets.where(epoch_micros("latest_before") >= last_end + F.lit(self.margin_us))
             tables.write("late", batch_id, late.select("seq", "ts", "url", "latest_before"))
-            touched = partial.select("window_end").distinct()
-            ranking = top_n(merged.join(touched, "window_end", "left_semi"),
+            ranges = gets.select(first.alias("first"), last.alias("last")).where("first <= last").distinct()
+            touched = (ranges.select(F.explode(F.sequence("first", "last")).alias("pos")).distinct()
+                       .select(F.timestamp_micros(F.col("pos") * to_micros(self.slide)).alias("window_end")))
+            counts = counts_from_edges(merged, ["url"], self.slide)
+            ranking = top_n(counts.join(touched, "window_end", "left_semi"),
                             [F.col("cnt").desc(), F.col("url").asc()], self.n)
             tables.write("rankings", batch_id, ranking.select("window_end", "rank", "url", "cnt"))
             tables.write("open", batch_id,
-                         merged.where(~is_closed(self.margin_us, high_after)))
+                         open_edges(merged, ["url"], last_closed(self.margin_us, high_after, self.slide)))
             merged.unpersist()
         finally:
             judged.unpersist()
@@ -179,11 +188,11 @@ class HotUrlsStep(Step):
 
 # Marketing and ads ---------------------------------------------------------
 
-def channel_behavior_step() -> PaneCounts:
+def channel_behavior_step() -> RunningWindowCounts:
     """Events other than uninstalls per channel and behaviour over 1 h windows
-    sliding by 5 s; no row is refused as late, so pane counts are the state."""
-    return PaneCounts({"channel": StringType(), "behavior": StringType()}, "1 hour", "5 seconds",
-                      rows=lambda df: df.where(not_uninstall()))
+    sliding by 5 s, current after every batch; no row is refused as late."""
+    return RunningWindowCounts({"channel": StringType(), "behavior": StringType()}, "1 hour", "5 seconds",
+                               rows=lambda df: df.where(not_uninstall()))
 
 
 class ProcessingTimeChannelCounts(Step):
@@ -227,8 +236,7 @@ class AdClickProvinceStep(Step):
     ``max_clicks`` clicks of each key and day, in one version per day: a batch reads
     and writes only the days that its clicks fall on, so quotas of past days are out
     of the way but still hold for late clicks. A late click that displaces a counted
-    one takes that one's windows back. Each batch appends its changes of the counts;
-    they are summed when the input ends.
+    one takes that one's windows back. The counts are published with every batch.
     """
 
     KEYS = ["user_id", "ad_id", "day"]
@@ -241,7 +249,7 @@ class AdClickProvinceStep(Step):
             ("n", IntegerType))
         self.warn_schema = _schema(("user_id", LongType), ("ad_id", LongType), ("day", DateType),
                                    ("ts", TimestampType), ("message", StringType))
-        self.count_schema = count_schema({"province": StringType()})
+        self.counts = PublishedCounts({"province": StringType()})
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
         fields = self.click_schema.fieldNames()
@@ -253,18 +261,17 @@ class AdClickProvinceStep(Step):
         # New clicks after a key's first ``limit`` new ones can't count or displace any. Old ones all stay,
         # as each may have to be taken back.
         first = clicks.withColumn("now", F.row_number().over(order)).where(F.col("now") <= limit).drop("now")
-        earlier = tables.read_days("clicks", self.click_schema, batch_id, days)
+        earlier = tables.read_parts("clicks", self.click_schema, "day", batch_id, days)
         numbered = first.unionByName(earlier).withColumn("now", F.row_number().over(order)).persist()
         try:
             def counts(rows, sign):
-                found = accepted_counts(rows, ["province"], "1 hour", "5 seconds", 0)
-                return found.select("province", "window_end", (F.col("cnt") * sign).cast("long").alias("cnt"))
+                return signed_counts(rows, ["province"], "1 hour", "5 seconds", sign)
 
             added = numbered.where(F.col("n").isNull() & (F.col("now") <= passing))
             displaced = numbered.where((F.col("n") <= passing) & (F.col("now") > passing))
-            tables.write("changes", batch_id, counts(added, 1).unionByName(counts(displaced, -1)))
+            self.counts.add(tables, batch_id, counts(added, 1).unionByName(counts(displaced, -1)))
             kept = numbered.where(F.col("now") <= limit).withColumn("n", F.col("now")).select(*fields)
-            tables.write_days("clicks", batch_id, kept)
+            tables.write_parts("clicks", batch_id, kept)
             tables.write("blacklist", batch_id, kept.where(F.col("n") == limit).select(
                 *self.KEYS, "ts", F.format_string(
                     "user %d clicked ad %d more than %d times in one day and is blacklisted for it",
@@ -273,13 +280,8 @@ class AdClickProvinceStep(Step):
             numbered.unpersist()
             clicks.unpersist()
 
-    def finish(self, tables, batch_id, prev_id, high_before):
-        changes = tables.read_all("changes", self.count_schema, before=batch_id)
-        tables.write("counts", batch_id, changes.groupBy("province", "window_end").agg(
-            F.sum("cnt").cast("long").alias("cnt")).where("cnt > 0"))
-
     def result(self, tables):
-        return tables.read_end("counts", self.count_schema)
+        return self.counts.read(tables)
 
     def blacklist(self, tables):
         """The warnings as they stand after the last batch."""
@@ -291,7 +293,8 @@ class VisitorSessionsStep(Step):
 
     The state holds visits cut at midnight, one version per day: a batch merges its events
     into the days they fall on and replaces those days. A late event may so extend a visit
-    or join two. The end of the input joins visits across midnight into the published table.
+    or join two. The published table is current after every batch: only parts near midnight
+    are left to be joined when it is read, all others are whole visits.
     """
 
     def __init__(self, gap: str = "30 minutes"):
@@ -303,20 +306,16 @@ class VisitorSessionsStep(Step):
 
     def apply(self, tables, batch, batch_id, prev_id, high_before, high_after):
         fresh = session_parts(batch, self.gap).persist()
-        earlier = tables.read_days("parts", self.part_schema, batch_id, fresh.select("day").distinct())
+        earlier = tables.read_parts("visits", self.part_schema, "day", batch_id, fresh.select("day").distinct())
         merged = merge_sessions(fresh.unionByName(earlier), self.gap, "day").persist()
         try:
-            tables.write_days("parts", batch_id, merged)
+            tables.write_parts("visits", batch_id, merged)
         finally:
             merged.unpersist()
             fresh.unpersist()
 
-    def finish(self, tables, batch_id, prev_id, high_before):
-        parts = tables.read_days("parts", self.part_schema, before=batch_id)
-        tables.write("sessions", batch_id, merge_sessions(parts, self.gap).select(*self.schema.fieldNames()))
-
     def result(self, tables):
-        return tables.read_end("sessions", self.schema)
+        return join_days(tables.read_parts("visits", self.part_schema), self.gap)
 
 
 def run_job(spark: SparkSession, data_dir: str, feed: str, step: Step, work_dir: str,
