@@ -219,6 +219,28 @@ def burst_accounts(logins: DataFrame, span: str = "2 seconds", min_failures: int
             .join(reported, ["ip", "segment", "first_us"], "left_semi").select("ip", "user_id").distinct())
 
 
+def broken_into_accounts(logins: DataFrame, behavior: DataFrame, min_accounts: int = 2,
+                         span: str = "2 seconds", min_failures: int = 2) -> DataFrame:
+    """Accounts that an attacking address logged into: user_id, ts, ip, addresses, purchases.
+
+    An address attacks from its first reported burst that tries at least ``min_accounts``
+    accounts. ``ts`` and ``ip`` are those of the first break-in, ``addresses`` counts the
+    addresses that got in, ``purchases`` what was bought on the account since then.
+    """
+    attacks = (login_bursts_by_ip(logins, span, min_failures).where(F.col("accounts") >= min_accounts)
+               .groupBy("ip").agg(F.min("first_ts").alias("since")))
+    entries = (logins.where("event_type = 'success' AND user_id IS NOT NULL").join(attacks, "ip")
+               .where("ts >= since"))
+    # An address that got in very often combines to one row per account before the shuffle.
+    broken = (entries.groupBy("user_id", "ip").agg(F.min(F.struct("ts", "seq", "ip")).alias("first"))
+              .groupBy("user_id").agg(F.min("first").alias("first"), F.count("*").alias("addresses")))
+    bought = (behavior.where("behavior = 'buy'").join(broken.select("user_id", F.col("first.ts").alias("since")), "user_id")
+              .where("ts >= since").select("user_id", "seq").distinct()
+              .groupBy("user_id").agg(F.count("*").alias("purchases")))
+    return (broken.join(bought, "user_id", "left")
+            .select("user_id", "first.ts", "first.ip", "addresses", F.coalesce("purchases", F.lit(0)).cast("long").alias("purchases")))
+
+
 def login_alert_comparison(logins: DataFrame) -> DataFrame:
     """Per account, alerts raised by each rule at its defaults:
     user_id, bursts, pairs, matches."""

@@ -254,3 +254,19 @@ def bought_together(behavior: DataFrame, n: int = 5) -> DataFrame:
               .groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("buyers")))
     ranked = top_n(counts, [F.col("buyers").desc(), F.col("other_item_id").asc()], n, by="item_id")
     return ranked.select("item_id", "rank", "other_item_id", "buyers")
+
+
+def recommended_items(behavior: DataFrame, n: int = 5) -> DataFrame:
+    """For each buyer the ``n`` items not yet bought that go best with all that the buyer has bought:
+    user_id, rank, item_id, score.
+
+    ``score`` adds up the common buyers of the item with each bought item that lists it among
+    its own ``n`` best companions (:func:`bought_together`). An item brings at most ``n``
+    candidates per buyer, and they are added up before the shuffle.
+    """
+    bought = behavior.where("behavior = 'buy'").select("user_id", "item_id").distinct()
+    scores = (bought.join(bought_together(behavior, n), "item_id")
+              .groupBy("user_id", F.col("other_item_id").alias("item_id")).agg(F.sum("buyers").alias("score"))
+              .join(bought, ["user_id", "item_id"], "left_anti"))
+    ranked = top_n(scores, [F.col("score").desc(), F.col("item_id").asc()], n, by="user_id")
+    return ranked.select("user_id", "rank", "item_id", "score")

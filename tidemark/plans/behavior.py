@@ -23,6 +23,11 @@ def hot_items_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hot_items_by_category(behavior_events(spark, data_dir))
 
 
+def recommended_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each buyer, the five items not yet bought that go best with the buyer's purchases."""
+    return traffic.recommended_items(behavior_events(spark, data_dir))
+
+
 def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that many buyers looked through, in this order, before they bought."""
     return paths.purchase_paths(behavior_events(spark, data_dir))
@@ -257,6 +262,15 @@ SELECT item_id, rank, other_item_id, buyers FROM (
 WHERE rank <= 5
 """
 
+RECOMMENDED_ITEMS_SQL = f"""
+WITH bought AS (SELECT DISTINCT user_id, item_id FROM behavior_log WHERE behavior = 'buy'),
+scores AS (
+  SELECT user_id, other_item_id AS item_id, sum(buyers)::BIGINT AS score
+  FROM bought JOIN ({BOUGHT_TOGETHER_SQL}) USING (item_id) GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank, item_id, score
+FROM scores ANTI JOIN bought USING (user_id, item_id) QUALIFY rank <= 5
+"""
+
 PURCHASE_PATHS_SQL = """
 WITH b AS (SELECT DISTINCT ON (seq) seq, user_id, category_id, behavior, epoch_s FROM behavior_log),
 o AS (
@@ -286,6 +300,7 @@ HAVING count(*) >= 2 AND count(*) / any_value(visits) >= 0.01
 
 REFERENCE_SQL |= {
     "purchase_paths": PURCHASE_PATHS_SQL,
+    "recommended_items": RECOMMENDED_ITEMS_SQL,
     "hot_items_by_category": HOT_ITEMS_BY_CATEGORY_SQL,
     "visitor_retention": VISITOR_RETENTION_SQL,
     "bought_together": BOUGHT_TOGETHER_SQL,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import logins as rules
 from tidemark.operators import rings
-from tidemark.sources.tables import edge_logins, logins
+from tidemark.sources.tables import behavior_events, edge_logins, logins
 
 
 def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.login_attack_rings(edge_logins(spark, data_dir))
 
 
+def broken_into_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that an attacking address logged into, with the purchases made on them since."""
+    return rules.broken_into_accounts(edge_logins(spark, data_dir), behavior_events(spark, data_dir))
+
+
 def login_failure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent failures of an account at most two seconds apart."""
     return rules.login_failure_pairs(logins(spark, data_dir))
