@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import carts
 from tidemark.plans.logins import CONSECUTIVE_FAILURES_SQL, LOGIN_FAILURE_PAIRS_SQL
 from tidemark.plans.orders import (
     MATCH_RECEIPTS_SQL,
@@ -22,6 +23,7 @@ from tidemark.plans.orders import (
 from tidemark.session import new_work_dir
 from tidemark.sources.ingest import FEED_KINDS
 from tidemark.sources.loading import read_loaded, stream_feeds
+from tidemark.sources.tables import behavior_events
 from tidemark.streaming import jobs, rules
 
 
@@ -248,6 +250,13 @@ def login_fail_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          new_work_dir(spark, "login-pattern")).drop("status")
 
 
+def abandoned_carts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that a user put into the cart but did not buy within a day."""
+    found = jobs.run_rule(spark, data_dir, ["behavior_log"], carts.cart_events, rules.abandoned_carts(),
+                          new_work_dir(spark, "abandoned-carts"), keep="2 days")
+    return carts.fallen_due(found, behavior_events(spark, data_dir))
+
+
 def order_timeout_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each created order as paid within fifteen minutes or timed out."""
     return jobs.run_rule(spark, data_dir, ["order_events"], jobs.order_steps, rules.order_timeouts(),

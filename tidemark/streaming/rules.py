@@ -1,4 +1,4 @@
-"""Failed-login, order and receipt rules on the events of one key, for keyed streams.
+"""Failed-login, cart, order and receipt rules on the events of one key, for keyed streams.
 
 Each rule states in a few lines of Python what the batch operator of the same name finds,
 for the short lists of recent events that a stream holds per key.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.durations import to_micros
-from tidemark.operators import logins, orders
+from tidemark.operators import carts, logins, orders
 from tidemark.streaming.keyed_state import Event, KeyRule, Outcome
 
 _ALERT = "first_ts timestamp, last_ts timestamp, failures long"
@@ -46,6 +46,12 @@ def _bursts(events: list[Event], span: int, least: int) -> Iterator[Outcome]:
             burst = []
 
 
+def _unanswered(events: list[Event], wait: int) -> Iterator[Outcome]:
+    carts = [e._replace(kind="fail" if e.kind == "cart" else "success") for e in events]
+    for burst in _bursts(carts, wait, 1):
+        yield Outcome("abandoned", (burst.values[0], burst.due), burst.due)
+
+
 def _timeouts(events: list[Event], within: int) -> Iterator[Outcome]:
     paid = None
     for event in reversed(events):
@@ -108,6 +114,12 @@ def login_bursts(span: str = "2 seconds", min_failures: int = 2) -> KeyRule:
                    reach=span)
 
 
+def abandoned_carts(wait: str = "24 hours") -> KeyRule:
+    """Carts of a user and item without a purchase within ``wait``, published once that is over."""
+    return KeyRule("pair string", "cart_ts timestamp, due_ts timestamp", partial(_unanswered, wait=to_micros(wait)),
+                   lambda rows: carts.unanswered_carts(rows, wait).withColumn("status", F.lit("abandoned")), reach=wait)
+
+
 def order_timeouts(within: str = "15 minutes") -> KeyRule:
     """Each order creation as paid within ``within`` or timed out."""
     return KeyRule("order_id long", "create_ts timestamp, ts timestamp", partial(_timeouts, within=to_micros(within)),
