@@ -17,10 +17,12 @@ def paths_before_purchase(behavior: DataFrame, gap: str = "30 minutes") -> DataF
     """The events with a category before the first purchase of each visit: user_id, session_start, at, category_id.
 
     ``at`` (time and seq) orders a visit's events. Rows equal in seq count once. Visits without a
-    purchase are left out before their events are looked at.
+    purchase are left out before their events are looked at. Both these visits and the result are
+    read several times, so they are settled in the shared checkpoint folder.
     """
+    checkpoint_root(behavior.sparkSession)
     events = behavior.dropDuplicates(["seq"])
-    buying = join_days(session_parts(events, gap), gap).where("purchases > 0")
+    buying = join_days(session_parts(events, gap), gap).where("purchases > 0").checkpoint()
     days = buying.select(*_SESSION, "session_end", F.explode(
         F.sequence(utc_day("session_start"), utc_day("session_end"))).alias("day"))
     within = (events.select("user_id", utc_day("ts").alias("day"), "ts", F.struct("ts", "seq").alias("at"),
@@ -28,7 +30,7 @@ def paths_before_purchase(behavior: DataFrame, gap: str = "30 minutes") -> DataF
               .join(days, ["user_id", "day"]).where("ts BETWEEN session_start AND session_end"))
     bought = within.where("behavior = 'buy'").groupBy(*_SESSION).agg(F.min("at").alias("bought"))
     return (within.where("category_id IS NOT NULL").join(bought, _SESSION).where("at < bought")
-            .select(*_SESSION, "at", "category_id"))
+            .select(*_SESSION, "at", "category_id").checkpoint())
 
 
 def shortened(paths: DataFrame) -> DataFrame:
@@ -61,7 +63,6 @@ def purchase_paths(behavior: DataFrame, max_length: int = 3, min_share: float =
     path = F.transform(F.array_sort(F.collect_list(F.struct("at", "category_id"))), lambda e: F.array(e["category_id"]))
     sequences = shortened(paths_before_purchase(behavior, gap)).groupBy(*_SESSION).agg(path.alias("sequence"))
     # The search reads the sequences several times, its last part only when the result is read.
-    checkpoint_root(behavior.sparkSession)
     sequences = sequences.select("sequence").checkpoint()
     total = sequences.count()
     # The share is compared exactly below; rounding must not cost a pattern here.
