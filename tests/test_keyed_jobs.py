@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import logins, orders
 from tidemark.sources.tables import FEED_SCHEMAS, with_event_time
 from tidemark.streaming import jobs, rules
-from tidemark.streaming.keyed_state import Event, found_so_far
+from tidemark.streaming.keyed_state import _GROUPS, Event, found_so_far
 
 DAY, BASE = 86_400, 1_772_409_600
 RULES = {
@@ -99,6 +99,29 @@ def test_timeouts_wait_for_event_time_and_settled_orders_leave(spark, scratch):
         (1, "paid"), (1, "unexpected_pay"), (2, "paid"), (3, "paid")]
 
 
+#: Jobs whose keys are numbers, with the kinds of events that they follow.
+NUMBERED = {"payment_status": ["create", "pay"]}
+
+
+@pytest.mark.parametrize("name", NUMBERED)
+def test_keys_share_state_and_keep_their_own_results(spark, scratch, name):
+    """Keys of one group take one row of state, also when later events reach only some of them."""
+    feed, events, rule, operator = RULES[name]
+    first, second = NUMBERED[name]
+    work, keys, rows = os.path.join(scratch, "job"), [5 + k * _GROUPS for k in range(20)], []
+    for kind, some, at in ((first, keys, BASE), (second, keys[::2], BASE + 1)):
+        new = [(len(rows) + k, key, "10.0.0.1", kind, at) if feed == "login_events" else
+               (len(rows) + k, key, kind, f"t{key}" if kind == "pay" else "", at) for k, key in enumerate(some)]
+        rows += new
+        _write(spark, scratch, feed, new, 1)
+        got = jobs.run_rule(spark, scratch, [feed], events, rule(), work)
+        expected = operator(with_event_time(spark.createDataFrame(rows, FEED_SCHEMAS[feed])))
+        assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+    assert expected.count() >= 10
+    held = spark.read.format("statestore").option("path", f"{work}/checkpoint").option("stateVarName", "recently").load()
+    assert held.count() == 1
+
+
 def test_no_receipt_pair_is_lost_whatever_came_before(spark, scratch):
     """Pairs dated 2100, then pairs of today and some eleven years old, each side in its own run."""
     far, old, work = 4_102_444_800, BASE - 11 * 365 * DAY, os.path.join(scratch, "job")

@@ -1,11 +1,15 @@
 """Rules over the events of one key on streams, exact however late events come.
 
 Spark's keyed state holds each key's recent events. A micro-batch touches only the keys
-it has events of: the rule runs over such a key's events with and without the new ones,
+it has events of, and their groups: the rule runs over a key's events with and without the new ones,
 and the difference is appended to the job's folder of changes, one sub-folder per
 status. Results that wait for event time, such as a timeout, are published by a timer.
 Another timer clears a key's events once it has been quiet for ``keep``.
 
+Every key that Spark keeps state for costs several calls between Python and the executor and
+an Arrow batch of its own, far more than a rule over a handful of events. So keys share
+state in a fixed number of groups, and those calls are made once per group.
+
 An event older than that may belong to events that are gone. It marks its key, and the
 results of marked keys are worked out from the feed itself by the batch operator.
 
@@ -15,7 +19,7 @@ follows a column of its own, ``clock``, which is null in the rows that reach the
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,9 +29,15 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.types import LongType, StructType, TimestampType
 
 from tidemark.functions.durations import to_micros
-
-#: Recent events in order, and the event time up to which results are published.
-_STATE = "events array<struct<us:long,seq:long,kind:string,label:string>>, shown long"
+from tidemark.session import checkpoint_root
+
+#: A group's recent events, in order for each key, and the event time up to which results are published.
+_EVENTS = ["member", "us", "seq", "kind", "label"]
+_STATE = ("member array<{}>, us array<long>, seq array<long>, kind array<string>, label array<string>, "
+          "shown long")
+#: Number of groups that keys are dealt to by remainder. It is prime, so that evenly spaced keys spread
+#: too, and part of every checkpoint: a job can't go on with another number.
+_GROUPS = 65_521
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: The status of a change that marks its key.
@@ -73,43 +83,56 @@ class KeyRule(NamedTuple):
 
 
 class _RecentEvents(StatefulProcessor):
-    """Runs a rule over each key's recent events and yields what changes."""
+    """Runs a rule over the recent events of each key in a group and yields what changes."""
 
     def __init__(self, rule: KeyRule, keep: str):
         self._outcomes, self._keep = rule.outcomes, to_micros(keep)
         self._row = Row(*rule.schema.names, "change")
         self._reach = to_micros(rule.reach) if rule.reach else None
+        self._state = _STATE.format(rule.schema[0].dataType.simpleString())
 
     def init(self, handle) -> None:
         self._handle = handle
-        self._recently = handle.getValueState("recently", _STATE)
+        self._recently = handle.getValueState("recently", self._state)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        yield from self._move(key, [Event(r.us, r.seq, r.kind, r.label) for r in rows], timerValues)
+        new = defaultdict(list)
+        for _, member, us, seq, kind, label, _ in rows:
+            new[member].append(Event(us, seq, kind, label))
+        yield from self._move(new, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._move(key, [], timerValues)
+        yield from self._move({}, timerValues)
 
-    def _move(self, key, new: list[Event], timer) -> Iterator[Row]:
+    def _move(self, new: dict[object, list[Event]], timer) -> Iterator[Row]:
         now = 1000 * timer.getCurrentWatermarkInMs()
-        stored, shown = self._recently.get() or ((), 0)
-        known = [Event(*e) for e in stored]
-        if any(e.us < now - self._keep for e in new):
-            yield self._row(*key, MARK, *(None,) * (len(self._row) - 3), 1)
-        events = sorted(known + new, key=lambda e: (e.us, e.seq))
-        every = list(self._outcomes(events))
-        before = self._visible(self._outcomes(known) if new else every, shown)
-        after = self._visible(every, now)
-        for outcomes, change in ((before - after, -1), (after - before, 1)):
-            for outcome, times in outcomes.items():
-                yield self._row(*key, outcome.status, *outcome.values, change * times)
-        events = self._recent(events, now)
-        if not events:
-            self._recently.clear()
+        *stored, shown = self._recently.get() or (*((),) * len(_EVENTS), 0)
+        if not new and shown == now:
             return
-        self._recently.update(([tuple(e) for e in events], now))
-        waiting = [o.due for o in every if o.due >= now]
-        self._handle.registerTimer(min([*waiting, events[-1].us + self._keep]) // 1000 + 1)
+        known = defaultdict(list)
+        for member, *event in zip(*stored):
+            known[member].append(Event(*event))
+        kept, times = [], []
+        for member in {**known, **new}:
+            old, fresh = known.get(member, []), new.get(member, [])
+            if any(e.us < now - self._keep for e in fresh):
+                yield self._row(member, MARK, *(None,) * (len(self._row) - 3), 1)
+            events = sorted(old + fresh, key=lambda e: (e.us, e.seq)) if fresh else old
+            every = list(self._outcomes(events))
+            before = self._visible(self._outcomes(old) if fresh else every, shown)
+            after = self._visible(every, now)
+            for outcomes, change in ((before - after, -1), (after - before, 1)):
+                for outcome, count in outcomes.items():
+                    yield self._row(member, outcome.status, *outcome.values, change * count)
+            events = self._recent(events, now)
+            if events:
+                kept += [(member, *e) for e in events]
+                times += [*(o.due for o in every if o.due >= now), events[-1].us + self._keep]
+        if kept:
+            self._recently.update((*map(list, zip(*kept)), now))
+            self._handle.registerTimer(min(times) // 1000 + 1)
+        else:
+            self._recently.clear()
 
     @staticmethod
     def _visible(outcomes: Iterable[Outcome], now: int) -> Counter:
@@ -142,8 +165,10 @@ def follow(events: DataFrame, rule: KeyRule, folder: str, keep: str = "1 day",
     for field in sent:
         field.dataType = LongType() if field.name in times else field.dataType
     key = rule.schema.names[0]
+    number = F.col(key) if isinstance(rule.schema[0].dataType, LongType) else F.xxhash64(key)
     changes = (events.where(F.col("ts").isNotNull() & F.col(key).isNotNull())
-               .select(key, F.unix_micros("ts").alias("us"), "seq", "kind", "label",
+               .select(F.pmod(number, F.lit(_GROUPS)).alias(key), F.col(key).alias("member"),
+                       F.unix_micros("ts").alias("us"), "seq", "kind", "label",
                        F.explode(F.array(F.lit(None).cast("timestamp"), "ts")).alias("clock"))
                .withWatermark("clock", "0 seconds").where("clock IS NULL").groupBy(key)
                .transformWithState(_RecentEvents(rule, keep), sent, "Append", "EventTime"))
@@ -174,7 +199,8 @@ def found_so_far(spark: SparkSession, rule: KeyRule, folder: str, feed: DataFram
     if ended:
         state = (spark.read.format("statestore").option("path", f"{folder}/checkpoint")
                  .option("stateVarName", "recently").load())
-        held = state.select(f"key.{key}", F.inline("value.events")).withColumn("ts", F.timestamp_micros("us"))
+        held = (state.select("value.*").select(F.inline(F.arrays_zip(*_EVENTS))).withColumnRenamed("member", key)
+                .withColumn("ts", F.timestamp_micros("us")))
         live = rule.batch(held).groupBy(*columns).agg(F.count("*").alias("times"))
         counts = counts.unionByName(live).groupBy(*columns).agg(F.max("times").alias("times"))
     found = counts.where("times > 0").select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "times"))).drop("col")
@@ -182,7 +208,11 @@ def found_so_far(spark: SparkSession, rule: KeyRule, folder: str, feed: DataFram
     if rule.once:
         settled = found.where(F.col("status").isin(*rule.once)).groupBy(F.col(key).alias("marked")).count()
         marked = marked.unionByName(settled.where("count > 1").select("marked"))
-    marked = marked.distinct()
+    # The marks are settled once, and without any neither the feed nor the results are gone through again.
+    checkpoint_root(spark)
+    marked = marked.distinct().checkpoint()
+    if marked.isEmpty():
+        return found
     same = F.col(key).eqNullSafe(F.col("marked"))
     return found.join(marked, same, "left_anti").unionByName(
         rule.batch(feed.join(marked, same, "left_semi")).select(*columns))
