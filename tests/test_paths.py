@@ -51,3 +51,12 @@ def test_no_purchase_gives_no_path(spark):
     assert paths.purchase_paths(frame(spark, [(1, 1, 1, 1, "pv", BASE)], BEHAVIOR_COLS)).count() == 0
     with pytest.raises(ValueError, match="max_length"):
         paths.purchase_paths(frame(spark, [(1, 1, 1, 1, "pv", BASE)], BEHAVIOR_COLS), max_length=4)
+
+
+def test_visits_are_formed_of_buyers_only(spark, monkeypatch):
+    seen, form = [], paths.session_parts
+    monkeypatch.setattr(paths, "session_parts", lambda events, gap: seen.append(events) or form(events, gap))
+    rows = [(1, 1, 1, 7, "pv", BASE), (2, 1, 1, 7, "buy", BASE + 9), (3, 2, 1, 8, "pv", BASE), (4, 2, 1, 8, "cart", BASE + 5)]
+    found = paths.paths_before_purchase(frame(spark, rows, BEHAVIOR_COLS)).collect()
+    assert [(r.user_id, r.category_id) for r in found] == [(1, 7)]
+    assert {r.user_id for r in seen[0].collect()} == {1}

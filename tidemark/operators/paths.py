@@ -17,20 +17,22 @@ def paths_before_purchase(behavior: DataFrame, gap: str = "30 minutes") -> DataF
     """The events with a category before the first purchase of each visit: user_id, session_start, at, category_id.
 
     ``at`` (time and seq) orders a visit's events. Rows equal in seq count once. Visits without a
-    purchase are left out before their events are looked at. Both these visits and the result are
-    read several times, so they are settled in the shared checkpoint folder.
+    purchase are left out before their events are looked at, and users without one before visits are
+    formed. Both these visits and the result are read several times, so they are settled in the shared
+    checkpoint folder.
     """
     checkpoint_root(behavior.sparkSession)
-    events = behavior.dropDuplicates(["seq"])
-    buying = join_days(session_parts(events, gap), gap).where("purchases > 0").checkpoint()
-    days = buying.select(*_SESSION, "session_end", F.explode(
-        F.sequence(utc_day("session_start"), utc_day("session_end"))).alias("day"))
-    within = (events.select("user_id", utc_day("ts").alias("day"), "ts", F.struct("ts", "seq").alias("at"),
-                            "category_id", "behavior")
+    buyers = behavior.where("behavior = 'buy'").select("user_id").distinct()
+    # Copies of a row neither move the bounds of a visit nor make it a buying one.
+    events = behavior.select("user_id", "ts", "behavior").join(buyers, "user_id", "left_semi")
+    buying = join_days(session_parts(events, gap), gap).where("purchases > 0").select(*_SESSION, "session_end").checkpoint()
+    days = buying.withColumn("day", F.explode(F.sequence(utc_day("session_start"), utc_day("session_end"))))
+    within = (behavior.select("user_id", utc_day("ts").alias("day"), "ts", F.struct("ts", "seq").alias("at"),
+                              "category_id", "behavior")
               .join(days, ["user_id", "day"]).where("ts BETWEEN session_start AND session_end"))
     bought = within.where("behavior = 'buy'").groupBy(*_SESSION).agg(F.min("at").alias("bought"))
     return (within.where("category_id IS NOT NULL").join(bought, _SESSION).where("at < bought")
-            .select(*_SESSION, "at", "category_id").checkpoint())
+            .groupBy(*_SESSION, "at").agg(F.first("category_id").alias("category_id")).checkpoint())
 
 
 def shortened(paths: DataFrame) -> DataFrame:
