@@ -8,7 +8,7 @@ import pytest
 from tidemark.operators import carts
 from tidemark.plans import streams
 from tidemark.sources.tables import FEED_SCHEMAS, behavior_events, with_event_time
-from tidemark.streaming import jobs, rules
+from tidemark.streaming import jobs, keyed_state, rules
 
 DAY, BASE = 86_400, 1_772_409_600
 
@@ -56,6 +56,18 @@ def test_late_purchases_correct_the_stream(spark, scratch):
     assert _found(carts.fallen_due(found, behavior_events(spark, scratch))) == _by_hand(rows)
 
 
+def test_pairs_of_user_and_item_share_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_state, "_GROUPS", 2)
+    events = _random_rows(spark, 200)
+    events.write.parquet(f"{scratch}/behavior_log.parquet")
+    found = jobs.run_rule(spark, scratch, ["behavior_log"], carts.cart_events, rules.abandoned_carts(),
+                          f"{scratch}/job", keep="2 days")
+    assert _found(carts.fallen_due(found, behavior_events(spark, scratch))) == _by_hand(events.collect())
+    held = (spark.read.format("statestore").option("path", f"{scratch}/job/checkpoint")
+            .option("stateVarName", "recently").load())
+    assert held.count() == 2
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_job_on_a_whole_table(spark, data_root, name):
     folder = os.path.join(data_root, name)
