@@ -100,7 +100,10 @@ def test_timeouts_wait_for_event_time_and_settled_orders_leave(spark, scratch):
 
 
 #: Jobs whose keys are numbers, with the kinds of events that they follow.
-NUMBERED = {"payment_status": ["create", "pay"]}
+NUMBERED = {
+    "payment_status": ["create", "pay"],
+    "timeouts": ["create", "pay"],
+}
 
 
 @pytest.mark.parametrize("name", NUMBERED)
