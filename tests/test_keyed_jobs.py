@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import logins, orders
 from tidemark.sources.tables import FEED_SCHEMAS, with_event_time
-from tidemark.streaming import jobs, rules
+from tidemark.streaming import jobs, keyed_state, rules
 from tidemark.streaming.keyed_state import _GROUPS, Event, found_so_far
 
 DAY, BASE = 86_400, 1_772_409_600
@@ -145,6 +145,18 @@ def test_no_receipt_pair_is_lost_whatever_came_before(spark, scratch):
     assert _rows(got, expected.columns) == _rows(expected, expected.columns) and expected.count() == 6
 
 
+def test_transactions_share_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_state, "_GROUPS", 2)
+    work, pays = os.path.join(scratch, "job"), [(k, k, "pay", f"t{k}", BASE + k) for k in range(30)]
+    receipts = [(k, f"t{k}", "alipay", BASE + k + k % 8) for k in range(30)]
+    _write(spark, scratch, "order_events", pays, 1)
+    _write(spark, scratch, "receipts", receipts, 1)
+    got = jobs.run_rule(spark, scratch, ["order_events", "receipts"], jobs.transaction_sides, rules.receipt_pairs(), work)
+    assert sorted(r.order_id for r in got.collect()) == [k for k in range(30) if k % 8 <= 5]
+    held = spark.read.format("statestore").option("path", f"{work}/checkpoint").option("stateVarName", "recently").load()
+    assert held.count() == 2
+
+
 def test_reconciliation_with_late_first_rows(spark, scratch):
     rng = random.Random(3)
     pays = [(k, k, "pay", f"t{rng.randint(0, 30)}", BASE + rng.randint(0, 40)) for k in range(60)]
