@@ -103,6 +103,7 @@ def test_timeouts_wait_for_event_time_and_settled_orders_leave(spark, scratch):
 NUMBERED = {
     "payment_status": ["create", "pay"],
     "timeouts": ["create", "pay"],
+    "pairs": ["fail", "fail"],
 }
 
 
