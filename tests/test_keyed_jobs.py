@@ -104,6 +104,7 @@ NUMBERED = {
     "payment_status": ["create", "pay"],
     "timeouts": ["create", "pay"],
     "pairs": ["fail", "fail"],
+    "pattern": ["fail", "fail"],
 }
 
 
