@@ -1,5 +1,6 @@
 """Keyed streaming jobs equal their batch rules when rows come late and keys are active across midnight."""
 
+import json
 import os
 import random
 
@@ -159,6 +160,31 @@ def test_transactions_share_state(spark, scratch, monkeypatch):
     assert held.count() == 2
 
 
+def test_events_reach_the_state_in_bundles(spark, monkeypatch):
+    """The state gets a row per group, not per event, and one row that carries the latest time."""
+    monkeypatch.setattr(keyed_state, "_GROUPS", 3)
+    events = spark.range(0, 5000, 1, 1).selectExpr("id % 700 AS user_id", "timestamp_seconds(id) AS ts", "id AS seq",
+                                                    "'fail' AS kind", "CAST(NULL AS STRING) AS label")
+    rows = keyed_state.in_bundles(events, rules.login_pairs()).collect()
+    assert sorted(r.part for r in rows if r.latest is None) == [0, 1, 2]
+    assert [(r.events, r.latest) for r in rows if r.latest is not None] == [(None, 4999 * 1_000_000)]
+    held = [event for r in rows if r.events for event in zip(*json.loads(r.events).values())]
+    assert sorted(held, key=lambda e: e[2]) == [(k % 700, k * 1_000_000, k, "fail", None) for k in range(5000)]
+
+
+def test_any_text_passes_through_the_state(spark, scratch):
+    """Transaction ids and channels made up of quotes, escapes and signs beyond ASCII."""
+    texts = ['"', "\\", "a\nb\t", "é\U0001f600", "null", "[1]", " x "]
+    pays = [(k, k, "pay", tx, BASE + k) for k, tx in enumerate(texts)]
+    receipts = [(k, tx, None if tx == "null" else tx, BASE + k) for k, tx in enumerate(texts)]
+    _write(spark, scratch, "order_events", pays, 1)
+    _write(spark, scratch, "receipts", receipts, 1)
+    got = jobs.run_rule(spark, scratch, ["order_events", "receipts"], jobs.transaction_sides, rules.receipt_pairs(),
+                        os.path.join(scratch, "job"))
+    assert sorted((r.order_id, r.tx_id, r.pay_channel) for r in got.collect()) == [
+        (k, tx, channel) for k, tx, channel, _ in receipts]
+
+
 def test_reconciliation_with_late_first_rows(spark, scratch):
     rng = random.Random(3)
     pays = [(k, k, "pay", f"t{rng.randint(0, 30)}", BASE + rng.randint(0, 40)) for k in range(60)]
