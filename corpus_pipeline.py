@@ -19,22 +19,25 @@ from tidemark.llm.packing import packed
 from tidemark.llm.personal_data import fit_field, redacted
 from tidemark.llm.queries import default_tokenizer
 from tidemark.llm.toxicity import fit_severity, severity
-from tidemark.session import new_work_dir
+from tidemark.session import limit_batches, new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose expected severity is not that of a toxic text."""
+    limit_batches(spark)
     model = fit_severity(docs, read_table(spark, data_dir, "labels"))
     return severity(docs, model).where("NOT toxic").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    limit_batches(spark)
     return first_of_each(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    limit_batches(spark)
     return redacted(docs, fit_field(docs))
 
 
@@ -45,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token sequences of power-of-two lengths."""
+    limit_batches(spark)
     return packed(docs, default_tokenizer())
 
 

@@ -61,6 +61,16 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
     return builder.getOrCreate()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, let this session hand rows to Python in batches of at most 4 MiB.
+
+    An executor holds each batch several times, once more in every Python worker. Spark's own
+    limit is 10,000 rows or 64 MiB, which for whole documents takes hundreds of megabytes.
+    Results do not depend on it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
